@@ -4,19 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_DEFAULTS = {
+    T.StringType: F.lit(""),
+    T.BooleanType: F.lit(False),
+    T.DateType: F.lit("0001-01-01").cast("date"),
+}
+
+
+def null_smallest_key(df: DataFrame, cols: Sequence[str]) -> list[Column]:
+    """Sort key parts ordering each column with NULL below every value, holding no NULL."""
+    parts = []
+    for c in cols:
+        dtype = df.schema[c].dataType
+        default = _DEFAULTS.get(type(dtype), F.lit(0).cast(dtype))
+        parts += [F.col(c).isNotNull(), F.coalesce(F.col(c), default)]
+    return parts
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key (NULL a value), the row with the greatest ``order``; exact repeats count once.
 
-    Ties on ``order`` between different rows are broken by the remaining
-    columns, so the choice is deterministic.
+    When the newest version holds several different rows, the greatest by the
+    remaining columns in table order (NULL lowest) is kept, so the choice is
+    deterministic.
     """
     others = [c for c in df.columns if c not in keys]
     rest = [c for c in others if c != order]
     picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.struct(F.col(order), *[F.col(c) for c in rest]))
+        F.max_by(F.struct(*others), F.struct(*null_smallest_key(df, [order] + rest)))
         .alias("_row"))
     return picked.select(*keys, "_row.*").select(*df.columns)
