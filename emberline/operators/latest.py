@@ -8,19 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DEFAULTS = {
-    T.StringType: F.lit(""),
-    T.BooleanType: F.lit(False),
-    T.DateType: F.lit("0001-01-01").cast("date"),
-}
+
+
+def _default(dtype: T.DataType) -> Column:
+    """A non-NULL stand-in value of the type, used only inside sort keys."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.DateType):
+        return F.lit("0001-01-01").cast("date")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit("0001-01-01 00:00:00").cast(dtype)
+    return F.lit(0).cast(dtype)
 
 
 def null_smallest_key(df: DataFrame, cols: Sequence[str]) -> list[Column]:
     """Sort key parts ordering each column with NULL below every value, holding no NULL."""
     parts = []
     for c in cols:
-        dtype = df.schema[c].dataType
-        default = _DEFAULTS.get(type(dtype), F.lit(0).cast(dtype))
+        default = _default(df.schema[c].dataType)
         parts += [F.col(c).isNotNull(), F.coalesce(F.col(c), default)]
     return parts
 
