@@ -162,29 +162,24 @@ def high_impact_fire_days(spark, tables_dir, as_of=AS_OF):
 
 
 def aqi_increment(spark, tables_dir):
-    """Append each fetch's peak current observation to the stored AQI table."""
+    """The stored AQI table with each fetch's peak current observation appended."""
     t = _t(spark, tables_dir)
-    store = TableStore(spark)
-    rows = ingest.aqi_increment_rows(t.aqi_observation_payloads)
-    return store.append(RAW_AQI, rows, initial=t.aqi_days)
+    merged = ingest.append_aqi(t.aqi_days, t.aqi_observation_payloads)
+    return TableStore(spark).overwrite(RAW_AQI, merged)
 
 
 def weather_increment(spark, tables_dir):
-    """Upsert the newest two days of every weather fetch into the stored weather table."""
+    """The stored weather table with the newest two days of every fetch upserted."""
     t = _t(spark, tables_dir)
-    store = TableStore(spark)
-    stored = store.read(RAW_WEATHER) if store.exists(RAW_WEATHER) else t.weather_days
-    merged = ingest.weather_increment(stored, t.weather_payloads, t.locations)
-    return store.overwrite(RAW_WEATHER, merged)
+    merged = ingest.weather_increment(t.weather_days, t.weather_payloads, t.locations)
+    return TableStore(spark).overwrite(RAW_WEATHER, merged)
 
 
 def fire_increment(spark, tables_dir):
-    """Replace the recomputed city-days of the stored fire table from current-fire fetches."""
+    """The stored fire table with the city-days of the newest successful fetches replaced."""
     t = _t(spark, tables_dir)
-    store = TableStore(spark)
-    stored = store.read(RAW_FIRE) if store.exists(RAW_FIRE) else t.fire_days
-    merged = ingest.fire_increment(stored, t.fire_current_pages)
-    return store.overwrite(RAW_FIRE, merged)
+    merged = ingest.fire_increment(t.fire_days, t.fire_current_pages)
+    return TableStore(spark).overwrite(RAW_FIRE, merged)
 
 
 # ---------------------------------------------------------------- forecasts
