@@ -51,16 +51,21 @@ def aqi_backfill(lines: DataFrame, locations: DataFrame, as_of: _dt.date,
     return peaks.select(*schemas.AQI_DAYS.fieldNames())
 
 
-def aqi_increment_rows(payloads: DataFrame) -> DataFrame:
+def aqi_increment_rows(payloads: DataFrame, keep_fetch_id: bool = False) -> DataFrame:
     """Rows to append: one per fetch with a peak observation, other fields NULL."""
     peaks = peak_observations(payloads)
     return peaks.select(
-        "date", "city", F.lit(None).cast("string").alias("site_name"), "parameter", "aqi",
+        *(["fetch_id"] if keep_fetch_id else []), "date", "city", F.lit(None).cast("string").alias("site_name"), "parameter", "aqi",
         *[F.lit(None).cast(t).alias(c) for c, t in
           (("latitude", "double"), ("longitude", "double"), ("distance_km", "double"),
            ("aqsid", "string"))])
 
 
+def peak_fetch_rows(payloads: DataFrame) -> DataFrame:
+    """Rows to append with their ``fetch_id``, so a stream can append each fetch once."""
+    return aqi_increment_rows(payloads, keep_fetch_id=True)
+
+
 def append_aqi(stored: DataFrame, payloads: DataFrame) -> DataFrame:
     """Stored AQI rows unchanged plus each fetch's peak observation."""
     return stored.unionByName(aqi_increment_rows(payloads), allowMissingColumns=True) \
@@ -162,11 +167,12 @@ def failed_fire_fetches(pages: DataFrame) -> DataFrame:
                                            F.col("failed_fetches").cast("long"), "last_error")
 
 
-def fire_increment_rows(pages: DataFrame, places: int = 3) -> DataFrame:
+def fire_increment_rows_with_owner(pages: DataFrame, places: int = 3) -> DataFrame:
     """Recomputed rows for yesterday and today of each city's newest successful fetch.
 
     A city-day covered by two fetch dates takes the later one. Both days of a
-    fetch always get a row (count 0, total 0 when it had no features).
+    fetch always get a row (count 0, total 0 when it had no features). Each
+    row keeps the ``fetch_date`` and ``fetched_at`` of the fetch it came from.
     """
     fetches = fire_fetches(pages).where(~F.col("failed") & F.col("complete"))
     newest = fetches.groupBy("city", "fetch_date").agg(F.max("fetched_at").alias("fetched_at"))
@@ -183,12 +189,17 @@ def fire_increment_rows(pages: DataFrame, places: int = 3) -> DataFrame:
         owner, ["city", "date", "fetch_date", "fetched_at"], "inner")
     daily = daily_fire_totals(feats, "incident_name", "acres", "incident_name", "agency",
                               "incident_type", places=places, keys=("city", "date"))
-    filled = owner.select("city", "date").join(daily, ["city", "date"], "left")
+    filled = owner.join(daily, ["city", "date"], "left")
     filled = filled.withColumns({
         "incident_count": F.coalesce("incident_count", F.lit(0).cast("long")),
         "total_acres": F.coalesce("total_acres", F.lit(0.0)),
     })
-    return filled.select(*schemas.FIRE_DAYS.fieldNames())
+    return filled.select("fetch_date", "fetched_at", *schemas.FIRE_DAYS.fieldNames())
+
+
+def fire_increment_rows(pages: DataFrame, places: int = 3) -> DataFrame:
+    """The recomputed fire rows, without their fetch provenance."""
+    return fire_increment_rows_with_owner(pages, places).drop("fetch_date", "fetched_at")
 
 
 def fire_increment(stored: DataFrame, pages: DataFrame, places: int = 3) -> DataFrame:

@@ -27,6 +27,7 @@ from emberline.plans import ingest, models, snapshots
 from emberline.settings import DEFAULT_AS_OF, FIRE_MODE_COLUMNS
 from emberline.sources import payloads as src
 from emberline.sources.tables import Tables
+from emberline.streaming import increments as streams
 
 AS_OF = DEFAULT_AS_OF
 
@@ -182,6 +183,33 @@ def fire_increment(spark, tables_dir):
     return TableStore(spark).overwrite(RAW_FIRE, merged)
 
 
+def weather_increment_stream(spark, tables_dir):
+    """The weather upsert run as a stream over the landed weather payload files."""
+    t = _t(spark, tables_dir)
+    source = streams.landed_stream(spark, tables_dir, schemas.WEATHER_PAYLOADS,
+                                   glob="weather_payloads.parquet")
+    checkpoint = streams.fresh_checkpoint(spark, "weather_increment")
+    return streams.run_weather_stream(spark, source, t.weather_days, t.locations, checkpoint)
+
+
+def fire_increment_stream(spark, tables_dir):
+    """The current-fire refresh run as a stream over the landed fetch page files."""
+    t = _t(spark, tables_dir)
+    source = streams.landed_stream(spark, tables_dir, schemas.FIRE_CURRENT_PAGES,
+                                   glob="fire_current_pages.parquet")
+    checkpoint = streams.fresh_checkpoint(spark, "fire_increment")
+    return streams.run_fire_stream(spark, source, t.fire_days, checkpoint)
+
+
+def aqi_increment_stream(spark, tables_dir):
+    """The AQI append run as a stream over the landed observation payload files."""
+    t = _t(spark, tables_dir)
+    source = streams.landed_stream(spark, tables_dir, schemas.AQI_OBSERVATION_PAYLOADS,
+                                   glob="aqi_observation_payloads.parquet")
+    checkpoint = streams.fresh_checkpoint(spark, "aqi_increment")
+    return streams.run_aqi_stream(spark, source, t.aqi_days, checkpoint)
+
+
 # ---------------------------------------------------------------- forecasts
 
 
