@@ -23,7 +23,12 @@ from emberline.operators.running import running_totals, sort_nulls_last
 from emberline.operators.spatial import box_match, radius_match
 from emberline.operators.store import TableStore
 from emberline.plans import forecast as fc
-from emberline.plans import ingest, models, snapshots
+from emberline.plans import ingest, models, nightly, snapshots
+from emberline.plans.nightly import (
+    AQI_FORECAST, AQI_FORECAST_WITH_POLLUTANT, FIRE_ACTUAL_AND_FORECAST_VIEW, FIRE_FORECAST,
+    FORECAST_ANALYTICS, HISTORICAL_ANALYTICS, RAW_AQI, RAW_FIRE, RAW_WEATHER, REALTIME_ANALYTICS,
+    SNAPSHOT_FORECAST, SNAPSHOT_HISTORICAL, SNAPSHOT_REALTIME,
+)
 from emberline.settings import DEFAULT_AS_OF, FIRE_MODE_COLUMNS
 from emberline.sources import payloads as src
 from emberline.sources.tables import Tables
@@ -31,20 +36,6 @@ from emberline.streaming import increments as streams
 
 AS_OF = DEFAULT_AS_OF
 
-# Stored table names.
-RAW_WEATHER = "raw.weather_days"
-RAW_AQI = "raw.aqi_days"
-RAW_FIRE = "raw.fire_days"
-FIRE_FORECAST = "analytics.fire_forecast"
-FIRE_ACTUAL_AND_FORECAST_VIEW = "fire_actual_and_forecast"
-AQI_FORECAST = "analytics.aqi_forecast"
-AQI_FORECAST_WITH_POLLUTANT = "analytics.aqi_forecast_with_pollutant"
-HISTORICAL_ANALYTICS = "analytics.historical_analytics"
-REALTIME_ANALYTICS = "analytics.realtime_analytics"
-FORECAST_ANALYTICS = "analytics.forecast_analytics"
-SNAPSHOT_HISTORICAL = "snapshot.historical_analytics"
-SNAPSHOT_REALTIME = "snapshot.realtime_analytics"
-SNAPSHOT_FORECAST = "snapshot.forecast_analytics"
 
 BACKTEST_CUTOFFS = tuple(_dt.date(2025 + (5 + i) // 12, (5 + i) % 12 + 1, 1) for i in range(12))
 
@@ -532,3 +523,21 @@ def snapshot_forecast_analytics(spark, tables_dir):
     hist = snapshots.replay([(run1, _ts(_dt.date(2026, 6, 30))), (run2, _ts(_dt.date(2026, 7, 1)))],
                             snapshots.forecast_key())
     return TableStore(spark).overwrite(SNAPSHOT_FORECAST, hist)
+
+
+# ------------------------------------------------------------ orchestration
+
+
+def analytics_build(spark, tables_dir, as_of=AS_OF):
+    """Write the three analytics tables, check the five models, snapshot only if all pass."""
+    t = _t(spark, tables_dir)
+    report = nightly.Report([])
+    nightly.build_analytics(spark, TableStore(spark), t.weather_days, t.aqi_days, t.fire_days,
+                            t.fire_forecast_runs, t.aqi_forecast_runs, as_of,
+                            nightly.nightly_run_ts(as_of), report)
+    return report.frame(spark)
+
+
+def nightly_run(spark, tables_dir, as_of=AS_OF):
+    """Increments, fire and AQI forecasts, models, checks and snapshots for one run date."""
+    return nightly.nightly(spark, TableStore(spark), _t(spark, tables_dir), as_of)
