@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 _NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# White space removed around text values: space, tab, newline, carriage return,
+# form feed and vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def parse_number(col: Column) -> Column:
     """Text to double; anything that is not a finite decimal number is NULL.
 
     ``' 42'`` gives 42.0; ``N/A``, ``NaN``, ``inf``, ``4x7``, ``1d`` and empty text
-    give NULL.
+    give NULL. The pattern admits plain decimals only, so the cast can
+    overflow to infinity but never yields NaN; overflow is mapped to NULL.
     """
     text = strip_space(col)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_PATTERN) & ~F.isnan(value)
-                  & (F.abs(value) < F.lit(float("inf"))), value)
+    value = F.when(text.rlike(_NUMBER_PATTERN), text).try_cast("double")
+    return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
 def nan_to_null(col: Column) -> Column:
