@@ -139,7 +139,8 @@ def high_impact_fire_days(spark, tables_dir, as_of=AS_OF):
     t = _t(spark, tables_dir)
     daily = ingest.fire_history_backfill(t.fire_history_pages, t.locations, as_of)
     running = running_totals(daily, ["city"], "date", [F.col("incident_count")],
-                             sums={"cumulative_wildfire_area": F.col("total_acres")})
+                             sums={"cumulative_wildfire_area": F.col("total_acres")},
+                             materialize=True)
     tier = X.daily_impact_tier(F.col("incident_count"), F.col("total_acres"))
     out = running.withColumns({
         "wildfire_risk_score": X.wildfire_risk_score(

@@ -100,11 +100,13 @@ def historical_transform(weather_days: DataFrame, aqi_days: DataFrame,
     return joined.select(*HISTORICAL_TRANSFORM_COLUMNS)
 
 
-def historical_analytics(transform: DataFrame) -> DataFrame:
+def historical_analytics(transform: DataFrame, materialize: bool = True) -> DataFrame:
     """Daily flags, running fire totals, running pollutant-day counts, tiers and scores.
 
     Running values follow each city's rows by date, site name and pollutant
-    (NULLs last); the pollutant count restarts per (city, pollutant).
+    (NULLs last); the pollutant count restarts per (city, pollutant). With
+    ``materialize`` each of the two running-total stages is checkpointed once
+    (see :func:`~emberline.operators.running.running_totals`).
     """
     df = transform.withColumnRenamed("parameter", "aqi_parameter")
     df = df.withColumns({
@@ -119,10 +121,13 @@ def historical_analytics(transform: DataFrame) -> DataFrame:
     within = sort_nulls_last(["site_name", "aqi_parameter"] + tie_break)
     df = running_totals(df, ["city"], "date", within,
                         sums={"cumulative_incidents": F.col("incident_count"),
-                              "cumulative_wildfire_area": F.col("total_acres")})
-    within_param = sort_nulls_last(["site_name"] + tie_break)
+                              "cumulative_wildfire_area": F.col("total_acres")},
+                        materialize=materialize)
+    # Identical rows pair their lower running sums with their lower counts.
+    within_param = sort_nulls_last(["site_name"] + tie_break
+                                   + ["cumulative_incidents", "cumulative_wildfire_area"])
     df = running_totals(df, ["city", "aqi_parameter"], "date", within_param,
-                        sums={}, counts=["days_in_aqi_parameter_type"])
+                        sums={}, counts=["days_in_aqi_parameter_type"], materialize=materialize)
     df = df.withColumn("cumulative_high_impact_area", X.cumulative_high_impact_area(
         F.col("cumulative_incidents"), F.col("cumulative_wildfire_area")))
     return df.select(*HISTORICAL_ANALYTICS_COLUMNS)
