@@ -36,7 +36,8 @@ def snapshot_merge(history: DataFrame, source: DataFrame, key: Column,
     * an open key missing from the source is closed at ``run_ts``.
     """
     ts_expr = updated_at if updated_at is not None else F.col("date").cast("timestamp_ntz")
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    # From text, so the value never depends on the session or process time zone.
+    run = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
     src = (source.withColumn("updated_at_ts", ts_expr)
            .withColumn("_key", key)
            .withColumn("updated_at", F.col("updated_at_ts")))

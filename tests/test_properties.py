@@ -107,3 +107,31 @@ def test_filters_reach_the_parquet_scan(spark, data_root):
     plan = _plan(df)
     assert "GreaterThanOrEqual(date,2021-07-01)" in plan
     assert "ReadSchema: struct<date:date,city:string,parameter:string,aqi:double>" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from emberline.plans import ingest
+    from emberline.plans.snapshots import daily_key, replay
+    from emberline.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/odd")
+
+    def results():
+        weather = ingest.weather_increment_batch(t.weather_payloads, t.locations).drop("fetched_at")
+        fire = ingest.fire_increment_rows(t.fire_current_pages)
+        dates = t.fire_history_pages.selectExpr("inline(features)").selectExpr("attributes.DATE_CUR AS d")
+        from emberline.functions.parsing import fire_date_text
+        parsed = dates.select(fire_date_text(F.col("d")).alias("p"))
+        src = spark.createDataFrame([("A", dt.date(2024, 1, 1))], "city string, date date")
+        snap = replay([(src, dt.datetime(2024, 1, 2, 4, 20)),
+                       (src.limit(0), dt.datetime(2024, 1, 3, 4, 20))], daily_key())
+        return [_rows(df, df.columns) for df in (weather, fire, parsed, snap)]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = results()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = results()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
