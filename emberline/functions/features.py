@@ -34,6 +34,11 @@ def calendar_parts(date: Column) -> dict[str, Column]:
     }
 
 
+def one_year_ago(date: Column) -> Column:
+    """The same day a year earlier; 29 February becomes 28 February."""
+    return F.add_months(date, -12)
+
+
 def season(date: Column) -> Column:
     """Meteorological season of a date's month."""
     m = F.month(date)

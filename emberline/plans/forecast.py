@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.features import fire_adjusted_aqi
+from emberline.functions.features import fire_adjusted_aqi, one_year_ago
 from emberline.functions.numeric import clip, positive_part, round_half_even
 from emberline.functions.parsing import strip_space
 from emberline.operators.daily import most_common
@@ -73,7 +73,7 @@ def _scale(cur: Column, prev: Column) -> Column:
 def city_profiles(history: DataFrame, metrics: Sequence[str] = FIRE_METRICS,
                   window: int = YOY_WINDOW_DAYS) -> DataFrame:
     """Per run and city: overall means, and last-``window``-days means now and a year earlier."""
-    year_ago = F.add_months(F.col("as_of"), -12)
+    year_ago = one_year_ago(F.col("as_of"))
     return history.groupBy("as_of", "city").agg(
         *[F.avg(m).alias(f"overall_{m}") for m in metrics],
         *[_window_mean(m, F.col("as_of"), window).alias(f"cur_{m}") for m in metrics],

@@ -8,6 +8,7 @@ filters into the Parquet reader.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,11 @@ class Tables:
         if name not in schemas.TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def concat_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate batches (cities, yearly chunks, pages) by column name, keeping repeats.
+
+    Columns missing from a batch are NULL.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
