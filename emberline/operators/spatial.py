@@ -29,6 +29,14 @@ def _cell_range(lo: Column, hi: Column, size: float) -> Column:
     return F.sequence(_cell(lo, size), _cell(hi, size))
 
 
+# Cell held by every city, for rows the grid cannot key.
+_EVERY_CITY = -(2 ** 62)
+
+
+def _with_every_city_cell(cells: Column) -> Column:
+    return F.concat(cells, F.array(F.lit(_EVERY_CITY)))
+
+
 # ------------------------------------------------------------------ radius
 
 
@@ -67,27 +75,24 @@ def radius_match(points: DataFrame, locations: DataFrame, km: float = AQI_RADIUS
     )
     lon_cells = F.array_distinct(F.flatten(F.transform(
         intervals, lambda iv: _cell_range(iv[0], iv[1], size))))
+    lat_cells = _cell_range(F.greatest(lat_lo, F.lit(-90.0)), F.least(lat_hi, F.lit(90.0)), size)
     city_cells = (locs
-                  .withColumn("_cy", F.explode(_cell_range(F.greatest(lat_lo, F.lit(-90.0)),
-                                                           F.least(lat_hi, F.lit(90.0)), size)))
-                  .withColumn("_cx", F.explode(lon_cells)))
+                  .withColumn("_cy", F.explode(_with_every_city_cell(lat_cells)))
+                  .withColumn("_cx", F.explode(F.when(F.col("_cy") == _EVERY_CITY,
+                                                      F.array(F.lit(_EVERY_CITY)))
+                                               .otherwise(lon_cells))))
 
+    # Points outside the usual coordinate ranges are compared with every city.
     in_range = (F.col(lat).between(-90.0, 90.0) & F.col(lon).between(-180.0, 180.0))
-    keyed = (points.where(in_range)
-             .withColumn("_cy", _cell(F.col(lat), size))
-             .withColumn("_cx", _cell(F.col(lon), size)))
+    every = F.lit(_EVERY_CITY).cast("long")
+    keyed = (points
+             .withColumn("_cy", F.when(in_range, _cell(F.col(lat), size)).otherwise(every))
+             .withColumn("_cx", F.when(in_range, _cell(F.col(lon), size)).otherwise(every)))
     dist = haversine_km(F.col(lat), F.col(lon), F.col("_clat"), F.col("_clon"), radius_km)
-    grid = (keyed.join(city_cells, ["_cy", "_cx"], "inner")
-            .withColumn("distance_km", dist)
-            .where(F.col("distance_km") <= km)
-            .drop("_cy", "_cx"))
-
-    # Points outside the usual coordinate ranges: exact comparison with every city.
-    odd = points.where(~in_range)
-    rest = (odd.join(locs, haversine_km(F.col(lat), F.col(lon), F.col("_clat"),
-                                        F.col("_clon"), radius_km) <= km, "inner")
-            .withColumn("distance_km", dist))
-    return grid.unionByName(rest).drop("_clat", "_clon")
+    matched = (keyed.join(city_cells, ["_cy", "_cx"], "inner")
+               .withColumn("distance_km", dist)
+               .where(F.col("distance_km") <= km))
+    return matched.drop("_cy", "_cx", "_clat", "_clon")
 
 
 def radius_match_brute_force(points: DataFrame, locations: DataFrame,
@@ -120,24 +125,28 @@ def box_match(features: DataFrame, locations: DataFrame, degrees: float = FIRE_B
                & (F.col("ymax") >= F.col("_clat") - degrees)
                & (F.col("xmin") <= F.col("_clon") + degrees)
                & (F.col("xmax") >= F.col("_clon") - degrees))
+    lat_cells = _cell_range(F.col("_clat") - (degrees + max_extent), F.col("_clat") + degrees,
+                            size)
+    lon_cells = _cell_range(F.col("_clon") - (degrees + max_extent), F.col("_clon") + degrees,
+                            size)
     city_cells = (locs
-                  .withColumn("_cy", F.explode(_cell_range(
-                      F.col("_clat") - (degrees + max_extent), F.col("_clat") + degrees, size)))
-                  .withColumn("_cx", F.explode(_cell_range(
-                      F.col("_clon") - (degrees + max_extent), F.col("_clon") + degrees, size))))
+                  .withColumn("_cy", F.explode(_with_every_city_cell(lat_cells)))
+                  .withColumn("_cx", F.explode(F.when(F.col("_cy") == _EVERY_CITY,
+                                                      F.array(F.lit(_EVERY_CITY)))
+                                               .otherwise(lon_cells))))
 
     extent_ok = (F.col("xmin").isNotNull() & F.col("ymin").isNotNull()
                  & F.col("xmax").isNotNull() & F.col("ymax").isNotNull())
     small = (extent_ok & (F.col("xmax") - F.col("xmin") <= max_extent)
              & (F.col("ymax") - F.col("ymin") <= max_extent)
              & F.col("xmin").between(-1.0e6, 1.0e6) & F.col("ymin").between(-1.0e6, 1.0e6))
-    keyed = (features.where(small)
-             .withColumn("_cy", _cell(F.col("ymin"), size))
-             .withColumn("_cx", _cell(F.col("xmin"), size)))
-    grid = keyed.join(city_cells, ["_cy", "_cx"], "inner").where(touches).drop("_cy", "_cx")
-    large = features.where(extent_ok & ~small)
-    rest = large.join(locs, touches, "inner")
-    return grid.unionByName(rest).drop("_clat", "_clon")
+    # Large extents (and out-of-range ones) are compared with every city.
+    every = F.lit(_EVERY_CITY).cast("long")
+    keyed = (features.where(extent_ok)
+             .withColumn("_cy", F.when(small, _cell(F.col("ymin"), size)).otherwise(every))
+             .withColumn("_cx", F.when(small, _cell(F.col("xmin"), size)).otherwise(every)))
+    matched = keyed.join(city_cells, ["_cy", "_cx"], "inner").where(touches)
+    return matched.drop("_cy", "_cx", "_clat", "_clon")
 
 
 def box_match_brute_force(features: DataFrame, locations: DataFrame,

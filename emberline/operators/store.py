@@ -98,14 +98,32 @@ class TableStore:
         return self.overwrite(name, df)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Largest batch, in rows, whose keys are broadcast to every task of an upsert.
+BROADCAST_KEY_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting is an action: pass a materialized (checkpointed or written) frame.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+           broadcast_keys: bool = False) -> DataFrame:
     """Target rows whose key is not in ``batch``, plus every batch row (NULLs included).
 
     Matched rows take all values from the batch; nothing is deleted. Keys are
-    compared NULL-safely.
+    compared NULL-safely. With ``broadcast_keys`` the batch keys are broadcast
+    when their count is under :data:`BROADCAST_KEY_ROWS` (the batch should then
+    be materialized), so the large target is filtered in place, not shuffled.
     """
-    cond = [target[k].eqNullSafe(batch[k]) for k in keys]
-    kept = target.join(batch.select(*keys), cond, "left_anti")
+    batch_keys = batch.select(*keys)
+    if broadcast_keys:
+        batch_keys = broadcast_if_small(batch_keys)
+    cond = [target[k].eqNullSafe(batch_keys[k]) for k in keys]
+    kept = target.join(batch_keys, cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -103,12 +103,20 @@ def weather_increment_batch(payloads: DataFrame, locations: DataFrame) -> DataFr
     return newest
 
 
-def weather_increment(stored: DataFrame, payloads: DataFrame, locations: DataFrame) -> DataFrame:
-    """Upsert the increment batch into the stored weather table on its declared key."""
+def weather_increment(stored: DataFrame, payloads: DataFrame, locations: DataFrame,
+                      materialize: bool = True) -> DataFrame:
+    """Upsert the increment batch into the stored weather table on its declared key.
+
+    The batch feeds both sides of the upsert; with ``materialize`` it is
+    checkpointed so the payloads are read once.
+    """
     batch = reject_repeated_keys(
         weather_increment_batch(payloads, locations).select(*schemas.WEATHER_COLUMNS),
         list(schemas.WEATHER_KEY))
-    return upsert(stored.select(*schemas.WEATHER_COLUMNS), batch, list(schemas.WEATHER_KEY))
+    if materialize:
+        batch = batch.checkpoint(eager=True)
+    return upsert(stored.select(*schemas.WEATHER_COLUMNS), batch, list(schemas.WEATHER_KEY),
+                  broadcast_keys=materialize)
 
 
 # -------------------------------------------------------------------- fire
@@ -126,11 +134,19 @@ def matched_fire_features(pages: DataFrame, locations: DataFrame, as_of: _dt.dat
 
 def fire_history_backfill(pages: DataFrame, locations: DataFrame, as_of: _dt.date,
                           days: int = BACKFILL_DAYS, degrees: float = FIRE_BOX_DEGREES,
-                          year_lookback: int = FIRE_YEAR_LOOKBACK) -> DataFrame:
-    """Gap-free raw fire table: per city and day totals; cities with a matched fire get every day."""
+                          year_lookback: int = FIRE_YEAR_LOOKBACK,
+                          materialize: bool = True) -> DataFrame:
+    """Gap-free raw fire table: per city and day totals; cities with a matched fire get every day.
+
+    The daily totals (one row per matched city-day) give both the values and
+    the list of cities; with ``materialize`` they are checkpointed so the
+    perimeter feed is read and matched once.
+    """
     matched = matched_fire_features(pages, locations, as_of, days, degrees, year_lookback)
     daily = daily_fire_totals(matched, "irwin_id", "gis_acres", "incident", "agency", "source")
-    cities = matched.select("city").distinct()
+    if materialize:
+        daily = daily.checkpoint(eager=True)
+    cities = daily.select("city").distinct()
     start, end = as_of - _dt.timedelta(days=days), as_of - _dt.timedelta(days=1)
     filled = fill_calendar(daily, cities, start, end)
     return filled.select(*schemas.FIRE_DAYS.fieldNames())
@@ -202,7 +218,15 @@ def fire_increment_rows(pages: DataFrame, places: int = 3) -> DataFrame:
     return fire_increment_rows_with_owner(pages, places).drop("fetch_date", "fetched_at")
 
 
-def fire_increment(stored: DataFrame, pages: DataFrame, places: int = 3) -> DataFrame:
-    """Replace the recomputed city-days in the stored fire table; other rows stay as stored."""
+def fire_increment(stored: DataFrame, pages: DataFrame, places: int = 3,
+                   materialize: bool = True) -> DataFrame:
+    """Replace the recomputed city-days in the stored fire table; other rows stay as stored.
+
+    With ``materialize`` the recomputed rows are checkpointed, so the pages
+    are read once for both sides of the upsert.
+    """
     rows = fire_increment_rows(pages, places)
-    return upsert(stored.select(*schemas.FIRE_DAYS.fieldNames()), rows, list(schemas.FIRE_KEY))
+    if materialize:
+        rows = rows.checkpoint(eager=True)
+    return upsert(stored.select(*schemas.FIRE_DAYS.fieldNames()), rows, list(schemas.FIRE_KEY),
+                  broadcast_keys=materialize)
