@@ -51,18 +51,43 @@ def forecast_history(rows: DataFrame, days: int = FORECAST_HISTORY_DAYS) -> Data
     return rows.where(F.col("date").between(F.date_sub(F.col("as_of"), days), F.col("as_of")))
 
 
-def month_profiles(history: DataFrame, metrics: Sequence[str] = FIRE_METRICS) -> DataFrame:
-    """Per run, city and month: all-years mean and the previous calendar year's mean."""
-    prev_year = F.year("date") == F.year("as_of") - 1
-    return history.groupBy("as_of", "city", F.month("date").alias("month")).agg(
-        *[F.avg(m).alias(f"month_{m}") for m in metrics],
-        *[F.avg(F.when(prev_year, F.col(m))).alias(f"prev_{m}") for m in metrics],
-    )
+def _in_window(end: Column, days: int) -> Column:
+    return (F.col("date") > F.date_sub(end, days)) & (F.col("date") <= end)
+
+
+def history_cells(history: DataFrame, metrics: Sequence[str] = FIRE_METRICS,
+                  window: int = YOY_WINDOW_DAYS, materialize: bool = True) -> DataFrame:
+    """Reduce history rows to counts and sums per run, city, month, day of year and flags.
+
+    The flags mark the previous calendar year and the recent and year-earlier
+    windows. Every profile below is a sum over these cells, so with
+    ``materialize`` (a reliable checkpoint of the cells) the history is read
+    and shuffled once; the cells grow with cities, not with history rows.
+    """
+    keys = [
+        F.col("as_of"), F.col("city"), F.month("date").alias("month"),
+        F.dayofyear("date").alias("day_of_year"),
+        (F.year("date") == F.year("as_of") - 1).alias("prev_year"),
+        _in_window(F.col("as_of"), window).alias("in_cur"),
+        _in_window(one_year_ago(F.col("as_of")), window).alias("in_prevwin"),
+    ]
+    cells = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                       *[F.sum(m).alias(f"s_{m}") for m in metrics])
+    return cells.checkpoint(eager=True) if materialize else cells
 
 
-def _window_mean(m: str, end: Column, days: int) -> Column:
-    inside = (F.col("date") > F.date_sub(end, days)) & (F.col("date") <= end)
-    return F.coalesce(F.avg(F.when(inside, F.col(m))), F.lit(0.0))
+def _mean(total: Column, count: Column) -> Column:
+    return total / F.nullif(count, F.lit(0))
+
+
+def month_profiles(cells: DataFrame, metrics: Sequence[str] = FIRE_METRICS) -> DataFrame:
+    """Per run, city and month: all-years mean and the previous calendar year's mean."""
+    prev = F.col("prev_year")
+    return cells.groupBy("as_of", "city", "month").agg(
+        *[_mean(F.sum(f"s_{m}"), F.sum("n")).alias(f"month_{m}") for m in metrics],
+        *[_mean(F.sum(F.when(prev, F.col(f"s_{m}"))), F.sum(F.when(prev, F.col("n"))))
+          .alias(f"prev_{m}") for m in metrics],
+    )
 
 
 def _scale(cur: Column, prev: Column) -> Column:
@@ -70,28 +95,33 @@ def _scale(cur: Column, prev: Column) -> Column:
             .when(cur > 0, F.lit(1.15)).otherwise(F.lit(1.0)))
 
 
-def city_profiles(history: DataFrame, metrics: Sequence[str] = FIRE_METRICS,
-                  window: int = YOY_WINDOW_DAYS) -> DataFrame:
-    """Per run and city: overall means, and last-``window``-days means now and a year earlier."""
-    year_ago = one_year_ago(F.col("as_of"))
-    return history.groupBy("as_of", "city").agg(
-        *[F.avg(m).alias(f"overall_{m}") for m in metrics],
-        *[_window_mean(m, F.col("as_of"), window).alias(f"cur_{m}") for m in metrics],
-        *[_window_mean(m, year_ago, window).alias(f"prevwin_{m}") for m in metrics],
+def city_profiles(cells: DataFrame, metrics: Sequence[str] = FIRE_METRICS) -> DataFrame:
+    """Per run and city: overall means, and the recent and year-earlier window means (0 if empty)."""
+    def window_mean(flag: str, m: str) -> Column:
+        inside = F.col(flag)
+        return F.coalesce(_mean(F.sum(F.when(inside, F.col(f"s_{m}"))),
+                                F.sum(F.when(inside, F.col("n")))), F.lit(0.0))
+    return cells.groupBy("as_of", "city").agg(
+        *[_mean(F.sum(f"s_{m}"), F.sum("n")).alias(f"overall_{m}") for m in metrics],
+        *[window_mean("in_cur", m).alias(f"cur_{m}") for m in metrics],
+        *[window_mean("in_prevwin", m).alias(f"prevwin_{m}") for m in metrics],
     )
 
 
-def day_profiles(history: DataFrame, months: DataFrame,
+def day_profiles(cells: DataFrame, months: DataFrame,
                  metrics: Sequence[str] = FIRE_METRICS) -> DataFrame:
-    """Per run, city and day of year: the mean, and the mean ratio to the row's month mean."""
-    rows = history.withColumn("month", F.month("date")).join(
-        months.select("as_of", "city", "month", *[f"month_{m}" for m in metrics]),
-        ["as_of", "city", "month"], "inner")
-    ratio = {m: F.when(F.col(f"month_{m}") <= _TINY_MONTH_MEAN, F.lit(1.0))
-             .otherwise(F.col(m) / F.col(f"month_{m}")) for m in metrics}
-    return rows.groupBy("as_of", "city", F.dayofyear("date").alias("day_of_year")).agg(
-        *[F.avg(m).alias(f"doy_{m}") for m in metrics],
-        *[F.avg(ratio[m]).alias(f"rel_{m}") for m in metrics],
+    """Per run, city and day of year: the mean, and the mean ratio to each row's month mean.
+
+    A row's ratio is 1 when its month mean is at most 1e-9; otherwise the
+    ratios of a cell's rows add up to the cell's sum over the month mean.
+    """
+    rows = cells.join(months.select("as_of", "city", "month", *[f"month_{m}" for m in metrics]),
+                      ["as_of", "city", "month"], "inner")
+    ratio_sum = {m: F.when(F.col(f"month_{m}") <= _TINY_MONTH_MEAN, F.col("n").cast("double"))
+                 .otherwise(F.col(f"s_{m}") / F.col(f"month_{m}")) for m in metrics}
+    return rows.groupBy("as_of", "city", "day_of_year").agg(
+        *[_mean(F.sum(f"s_{m}"), F.sum("n")).alias(f"doy_{m}") for m in metrics],
+        *[_mean(F.sum(ratio_sum[m]), F.sum("n")).alias(f"rel_{m}") for m in metrics],
     )
 
 
@@ -106,10 +136,10 @@ def _numeric_grid(fire_days: DataFrame, as_of, days: int, truncate: bool,
                   metrics: Sequence[str], history_days: int) -> DataFrame:
     rows = _metric_values(_with_runs(fire_days, as_of, truncate), metrics)
     cities = rows.select("as_of", "city").distinct()
-    hist = forecast_history(rows, history_days)
-    months = month_profiles(hist, metrics)
-    doys = day_profiles(hist, months, metrics)
-    overall = city_profiles(hist, metrics)
+    cells = history_cells(forecast_history(rows, history_days), metrics)
+    months = month_profiles(cells, metrics)
+    doys = day_profiles(cells, months, metrics)
+    overall = city_profiles(cells, metrics)
 
     grid = horizon(cities, days).withColumns({
         "month": F.month("date"), "day_of_year": F.dayofyear("date")})
@@ -148,7 +178,7 @@ def yoy_scale(fire_days: DataFrame, as_of: _dt.date, metrics: Sequence[str] = YO
               window: int = YOY_WINDOW_DAYS) -> DataFrame:
     """Per city: recent mean, the same window a year earlier, and their clipped ratio."""
     rows = _metric_values(_with_runs(fire_days, as_of, False), metrics)
-    prof = city_profiles(rows, metrics, window)
+    prof = city_profiles(history_cells(rows, metrics, window), metrics)
     out = prof.select("city", *[c for m in metrics for c in (
         F.col(f"cur_{m}").alias(f"cur_{m}"), F.col(f"prevwin_{m}").alias(f"prev_{m}"),
         _scale(F.col(f"cur_{m}"), F.col(f"prevwin_{m}")).alias(f"scale_{m}"))])
@@ -161,8 +191,9 @@ def seasonal_profiles(fire_days: DataFrame, as_of: _dt.date,
     """Per city and month in the history window: month, previous-year and overall means."""
     hist = forecast_history(_metric_values(_with_runs(fire_days, as_of, False), metrics),
                             history_days)
-    months = month_profiles(hist, metrics)
-    overall = hist.groupBy("as_of", "city").agg(*[F.avg(m).alias(f"overall_{m}") for m in metrics])
+    cells = history_cells(hist, metrics)
+    months = month_profiles(cells, metrics)
+    overall = city_profiles(cells, metrics)
     joined = months.join(overall, ["as_of", "city"], "inner")
     return joined.select("city", "month", *[c for m in metrics for c in
                                             (f"month_{m}", f"prev_{m}", f"overall_{m}")])
@@ -174,7 +205,8 @@ def relative_day_shape(fire_days: DataFrame, as_of: _dt.date,
     """Per city and day of year in the history window: mean and mean ratio to the month mean."""
     hist = forecast_history(_metric_values(_with_runs(fire_days, as_of, False), metrics),
                             history_days)
-    doys = day_profiles(hist, month_profiles(hist, metrics), metrics)
+    cells = history_cells(hist, metrics)
+    doys = day_profiles(cells, month_profiles(cells, metrics), metrics)
     return doys.select("city", "day_of_year",
                        *[c for m in metrics for c in (f"doy_{m}", f"rel_{m}")])
 
