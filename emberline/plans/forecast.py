@@ -420,3 +420,47 @@ def aqi_forecast_with_pollutant(aqi_days: DataFrame, weather_days: DataFrame,
     return rows.select("date", "city", round_half_even(clip(aqi, 0.0, 500.0), 2).alias("aqi"),
                        "parameter", F.lit(True).alias("is_forecast"),
                        F.lit(as_of).alias("forecast_generated_at"))
+
+
+# ------------------------------------------------------- forecast run error
+
+
+def fire_forecast_run_error(runs: DataFrame, fire_days: DataFrame) -> DataFrame:
+    """Error of each stored fire forecast run on the days whose actuals have landed.
+
+    Per run and city-day the forecast is the mean of the run's distinct rows
+    and the actual the mean of the stored rows (NULL as 0). One row per city
+    and run with at least one compared day: days, mean absolute error of the
+    incident count and acreage, and the mean acreage bias (forecast - actual).
+    """
+    fc_days = _metric_values(runs.distinct(), YOY_METRICS).groupBy(
+        "city", "forecast_generated_at", "date").agg(
+        *[F.avg(m).alias(f"f_{m}") for m in YOY_METRICS])
+    actual = _metric_values(fire_days, YOY_METRICS).groupBy("city", "date").agg(
+        *[F.avg(m).alias(f"a_{m}") for m in YOY_METRICS])
+    joined = fc_days.join(actual, ["city", "date"], "inner")
+    return joined.groupBy("city", "forecast_generated_at").agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.avg(F.abs(F.col(f"f_{m}") - F.col(f"a_{m}"))).alias(f"mae_{m}") for m in YOY_METRICS],
+        F.avg(F.col("f_total_acres") - F.col("a_total_acres")).alias("bias_total_acres"),
+    )
+
+
+def aqi_forecast_run_error(runs: DataFrame, aqi_days: DataFrame) -> DataFrame:
+    """Error of each stored AQI forecast run against the landed daily AQI.
+
+    A day's AQI is its highest pollutant value: the maximum non-NULL forecast
+    over the run's pollutants, and the maximum stored reading of the city-day.
+    One row per city and run with at least one compared day: days, mean
+    absolute error and mean bias (forecast - actual).
+    """
+    fc_days = runs.where(F.col("aqi").isNotNull()).groupBy(
+        "city", "forecast_generated_at", "date").agg(F.max("aqi").alias("f_aqi"))
+    actual = aqi_days.where(F.col("aqi").isNotNull()).groupBy("city", "date").agg(
+        F.max("aqi").alias("a_aqi"))
+    joined = fc_days.join(actual, ["city", "date"], "inner")
+    return joined.groupBy("city", "forecast_generated_at").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("f_aqi") - F.col("a_aqi"))).alias("mae_aqi"),
+        F.avg(F.col("f_aqi") - F.col("a_aqi")).alias("bias_aqi"),
+    )

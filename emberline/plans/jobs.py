@@ -236,6 +236,18 @@ def fire_forecast_backtest(spark, tables_dir, cutoffs=BACKTEST_CUTOFFS):
     return fc.backtest(_t(spark, tables_dir).fire_days, cutoffs)
 
 
+def fire_forecast_run_error(spark, tables_dir):
+    """Error of each stored fire forecast run on the days whose actuals have landed."""
+    t = _t(spark, tables_dir)
+    return fc.fire_forecast_run_error(t.fire_forecast_runs, t.fire_days)
+
+
+def aqi_forecast_run_error(spark, tables_dir):
+    """Error of each stored AQI forecast run on the days whose actuals have landed."""
+    t = _t(spark, tables_dir)
+    return fc.aqi_forecast_run_error(t.aqi_forecast_runs, t.aqi_days)
+
+
 def _publish_actual_and_forecast(spark, fire_days: DataFrame, forecast: DataFrame) -> DataFrame:
     fc.actual_and_forecast(fire_days, forecast).createOrReplaceTempView(
         FIRE_ACTUAL_AND_FORECAST_VIEW)
