@@ -14,7 +14,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.session import warehouse_root
@@ -58,6 +58,8 @@ class TableStore:
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {_quote(name)}")
         self.spark.catalog.createTable(name, path=path, source="parquet")
+        if self.partition_columns(name):
+            self.spark.catalog.recoverPartitions(name)
 
     def _new_path(self, name: str) -> str:
         return posixpath.join(self.root, *name.split("."), _version())
@@ -97,6 +99,53 @@ class TableStore:
         """Write a new version computed from the current one (upsert, snapshot)."""
         return self.overwrite(name, df)
 
+    # ------------------------------------------------- partitioned tables
+
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
+
+    def upsert_partitions(self, name: str, batch: DataFrame, keys: Sequence[str],
+                          partition_name: str, partition_value: Column,
+                          initial: DataFrame | None = None,
+                          columns: Sequence[str] | None = None) -> DataFrame:
+        """Upsert ``batch`` into a partitioned table, rewriting only the partitions it touches.
+
+        The table is stored partitioned by ``partition_name`` = ``partition_value``,
+        an expression of key columns (for example the month of ``date``), so
+        all rows of a key share a partition. Only the partitions holding batch
+        keys are read (partition pruning), merged with :func:`upsert`,
+        materialized, and written back with dynamic partition overwrite; the
+        rest of the table is not rewritten. A table not yet stored this way is
+        laid out once, from its current rows or from ``initial``. Returns the
+        table's ``columns``, without the partition column.
+        """
+        cols = list(columns or batch.columns)
+        part = {partition_name: partition_value}
+        if not self.exists(name) or self.partition_columns(name) != [partition_name]:
+            source = self.read(name) if self.exists(name) else \
+                (initial if initial is not None else batch.limit(0))
+            path = self._new_path(name)
+            source.select(*cols).withColumns(part).write.partitionBy(partition_name).parquet(path)
+            self._register(name, path)
+        location = self.location(name)
+        staged = batch.select(*cols).withColumns(part).checkpoint(eager=True)
+        # The touched partitions: the batch's distinct partition values (a few months).
+        touched = [r[0] for r in staged.select(partition_name).distinct().collect()]
+        if not touched:
+            return self.read(name).select(*cols)
+        current = self.read(name)
+        in_touched = F.col(partition_name).isin([v for v in touched if v is not None])
+        if any(v is None for v in touched):
+            in_touched = in_touched | F.col(partition_name).isNull()
+        merged = upsert(current.where(in_touched).select(*cols, partition_name),
+                        staged.select(*cols, partition_name), keys, broadcast_keys=True)
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_name).parquet(location))
+        self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+        return self.read(name).select(*cols)
+
 
 # Largest batch, in rows, whose keys are broadcast to every task of an upsert.
 BROADCAST_KEY_ROWS = 2_000_000

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from emberline.operators.quality import check_not_null, check_unique
 from emberline.operators.snapshot import empty_history, snapshot_merge
-from emberline.operators.store import TableStore
+from emberline import schemas
+from emberline.operators.store import TableStore, reject_repeated_keys
 from emberline.plans import forecast as fc
 from emberline.plans import ingest, models, snapshots
 
@@ -128,12 +129,21 @@ def nightly(spark: SparkSession, store: TableStore, tables, as_of: _dt.date,
     _stored_or(store, RAW_AQI, tables.aqi_days)
     aqi = store.append(RAW_AQI, ingest.aqi_increment_rows(tables.aqi_observation_payloads))
     report.add("append", RAW_AQI, _count(aqi), None)
-    weather = _stored_or(store, RAW_WEATHER, tables.weather_days)
-    weather = store.overwrite(RAW_WEATHER, ingest.weather_increment(
-        weather, tables.weather_payloads, tables.locations))
+    # Raw weather and fire tables are partitioned by month; an upsert rewrites
+    # only the months its batch touches.
+    month = {"partition_name": "month_start",
+             "partition_value": F.trunc(F.col("date"), "month")}
+    weather_batch = reject_repeated_keys(
+        ingest.weather_increment_batch(tables.weather_payloads, tables.locations)
+        .select(*schemas.WEATHER_COLUMNS), list(schemas.WEATHER_KEY))
+    weather = store.upsert_partitions(RAW_WEATHER, weather_batch, list(schemas.WEATHER_KEY),
+                                      **month, initial=tables.weather_days,
+                                      columns=schemas.WEATHER_COLUMNS)
     report.add("upsert", RAW_WEATHER, _count(weather), None)
-    fire = _stored_or(store, RAW_FIRE, tables.fire_days)
-    fire = store.overwrite(RAW_FIRE, ingest.fire_increment(fire, tables.fire_current_pages))
+    fire_rows = ingest.fire_increment_rows(tables.fire_current_pages)
+    fire = store.upsert_partitions(RAW_FIRE, fire_rows, list(schemas.FIRE_KEY), **month,
+                                   initial=tables.fire_days,
+                                   columns=schemas.FIRE_DAYS.fieldNames())
     report.add("upsert", RAW_FIRE, _count(fire), None)
 
     # Forecasts: fire first, then AQI from the newest fire forecast.

@@ -74,3 +74,29 @@ def test_store_replace_keeps_old_when_empty_and_append_aligns(spark):
     store.overwrite("raw.test_table", first)
     appended = store.append("raw.test_table", spark.createDataFrame([(2,)], "id int"))
     assert sorted(map(tuple, appended.collect()), key=repr) == [(1, "x"), (2, None)]
+
+
+def test_partition_scoped_upsert_equals_full_upsert(spark, data_root):
+    import os
+
+    from emberline import schemas
+    from emberline.operators.store import reject_repeated_keys, upsert
+    from emberline.plans import ingest
+    from emberline.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    store = TableStore(spark)
+    key = list(schemas.WEATHER_KEY)
+    batch = reject_repeated_keys(ingest.weather_increment_batch(
+        t.weather_payloads, t.locations).select(*schemas.WEATHER_COLUMNS), key)
+    # A non-partitioned table first, as a backfill leaves it; the upsert lays it out by month.
+    store.overwrite("raw.test_weather", t.weather_days)
+    month = {"partition_name": "month_start",
+             "partition_value": F.trunc(F.col("date"), "month")}
+    got = store.upsert_partitions("raw.test_weather", batch, key, **month,
+                                  columns=schemas.WEATHER_COLUMNS)
+    want = upsert(t.weather_days.select(*schemas.WEATHER_COLUMNS), batch, key)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    again = store.upsert_partitions("raw.test_weather", batch, key, **month,
+                                    columns=schemas.WEATHER_COLUMNS)
+    assert again.count() == want.count()
