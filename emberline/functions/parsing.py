@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number, optionally signed, with an optional exponent.
-_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters of a plain decimal number: digits, signs, the point and the exponent mark.
+_NUMBER_CHARACTERS = "0123456789+-.eE"
 
 
 # White space removed around text values: space, tab, newline, carriage return,
@@ -22,12 +22,14 @@ def strip_space(col: Column) -> Column:
 def parse_number(col: Column) -> Column:
     """Text to double; anything that is not a finite decimal number is NULL.
 
-    ``' 42'`` gives 42.0; ``N/A``, ``NaN``, ``inf``, ``4x7``, ``1d`` and empty text
-    give NULL. The pattern admits plain decimals only, so the cast can
-    overflow to infinity but never yields NaN; overflow is mapped to NULL.
+    ``' 42'`` gives 42.0; ``N/A``, ``NaN``, ``inf``, ``4x7``, ``1d``, ``0x1p3`` and
+    empty text give NULL. Text made only of digits, signs, points and exponent
+    marks that the cast accepts is exactly a plain decimal number; such a
+    number can overflow to infinity but never yields NaN, and overflow is NULL.
     """
     text = strip_space(col)
-    value = F.when(text.rlike(_NUMBER_PATTERN), text).try_cast("double")
+    plain = F.translate(text, _NUMBER_CHARACTERS, "") == F.lit("")
+    value = F.when(plain, text).try_cast("double")
     return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
@@ -39,7 +41,7 @@ def nan_to_null(col: Column) -> Column:
 def file_day(path: Column) -> Column:
     """The ``YYYYMMDD`` directory holding a landed file, as a date; NULL if absent."""
     digits = F.regexp_extract(path, r"(?:^|/)([0-9]{8})/[^/]*$", 1)
-    return F.try_to_date(F.when(digits != "", digits), "yyyyMMdd")
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def fire_date_text(col: Column) -> Column:

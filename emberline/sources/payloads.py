@@ -40,12 +40,15 @@ def read_aqi_daily_files(lines: DataFrame) -> DataFrame:
 def valid_aqi_readings(lines: DataFrame) -> DataFrame:
     """Typed readings with a finite, non-negative AQI and finite coordinates.
 
-    The three numbers are parsed once per line inside a one-element array that
-    is filtered and unpacked in place. A plain ``where`` on the parsed columns
-    would be pushed below the projection by the optimizer and parse every
-    value again for each condition, on the largest input of the pipeline.
+    The file day and the three numbers are parsed once per line inside a
+    one-element array that is filtered and unpacked in place. A plain
+    ``where`` on the parsed columns would be pushed below the projection by
+    the optimizer and parse every value again for each condition, on the
+    largest input of the pipeline; filters on ``date`` applied to the result
+    stay above the unpacking for the same reason.
     """
     parsed = F.struct(
+        file_day(F.col("source_file")).alias("date"),
         parse_number(F.col("aqi")).alias("aqi"),
         parse_number(F.col("latitude")).alias("latitude"),
         parse_number(F.col("longitude")).alias("longitude"),
@@ -53,7 +56,6 @@ def valid_aqi_readings(lines: DataFrame) -> DataFrame:
     usable = F.filter(F.array(parsed), lambda r: r["aqi"].isNotNull() & (r["aqi"] >= 0)
                       & r["latitude"].isNotNull() & r["longitude"].isNotNull())
     typed = lines.select(
-        file_day(F.col("source_file")).alias("date"),
         "aqsid", "site_name", F.col("parameter_name").alias("parameter"),
         F.inline(usable),
     )
