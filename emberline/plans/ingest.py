@@ -17,6 +17,7 @@ from emberline import schemas
 from emberline.functions.numeric import round_half_even
 from emberline.functions.parsing import fire_date_text, utc_date
 from emberline.operators.daily import daily_fire_totals, daily_peak_reading, fill_calendar
+from emberline.operators.latest import latest_version
 from emberline.operators.spatial import box_match, radius_match
 from emberline.operators.store import reject_repeated_keys, upsert
 from emberline.settings import (
@@ -83,10 +84,14 @@ def newest_fetch_per_key(rows: DataFrame, keys, order=("fetched_at", "fetch_id")
 
 def weather_backfill(payloads: DataFrame, locations: DataFrame, as_of: _dt.date,
                      days: int = BACKFILL_DAYS) -> DataFrame:
-    """Raw weather table: one row per (city, date) from the newest fetch holding it."""
+    """Raw weather table: one row per (city, date) from the newest fetch holding it.
+
+    The newest fetch is the latest ``fetched_at``, then the larger
+    ``fetch_id``; one aggregation per key, combined map-side.
+    """
     flat = read_weather_payloads(payloads, locations).where(backfill_window("date", as_of, days))
-    newest = newest_fetch_per_key(flat, ["city", "date"])
-    return reject_repeated_keys(newest.select(*schemas.WEATHER_COLUMNS), ["city", "date"])
+    newest = latest_version(flat, ["city", "date"], "fetched_at")
+    return newest.select(*schemas.WEATHER_COLUMNS)
 
 
 def weather_increment_batch(payloads: DataFrame, locations: DataFrame) -> DataFrame:
