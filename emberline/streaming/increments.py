@@ -7,8 +7,9 @@ winning fire fetch per city-day, AQI fetches already appended) is kept as
 Parquet folders named by batch id under the stream's checkpoint folder:
 batch ``n`` reads the state of batch ``n-1`` and writes its own, so a batch
 replayed after a failure rewrites the same folder with the same rows, and a
-restart resumes from the last committed batch. The published table of each
-batch is written to its own folder as well, so every batch commits atomically.
+restart resumes from the last committed batch. Each batch commits only its
+state (a few rows per touched key), never the whole table: the published
+table is the stored base table merged with the newest committed state.
 """
 
 from __future__ import annotations
@@ -59,6 +60,15 @@ def _latest_epoch(spark: SparkSession, root: str, name: str, epoch: int) -> Data
     return None
 
 
+def _newest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The folder of the newest committed batch under ``root/name``, or None."""
+    every = _read_or_none(spark, posixpath.join(root, name))
+    if every is None:
+        return None
+    last = every.agg(F.max("batch")).first()[0]
+    return None if last is None else spark.read.parquet(_epoch_path(root, name, last))
+
+
 def _run(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool = True):
     query = (stream.writeStream.foreachBatch(batch_fn)
@@ -76,9 +86,9 @@ def fresh_checkpoint(spark: SparkSession, name: str) -> str:
 WEATHER_STATE_COLUMNS = ["fetch_id", "fetched_at"] + list(schemas.WEATHER_COLUMNS)
 
 
-def weather_stream_batch(spark: SparkSession, base: DataFrame, locations: DataFrame,
+def weather_stream_batch(spark: SparkSession, locations: DataFrame,
                          checkpoint: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: merge the batch's newest rows per key into the state and publish."""
+    """``foreachBatch`` function: merge the batch's newest rows per key into the state."""
     key = list(schemas.WEATHER_KEY)
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -87,24 +97,28 @@ def weather_stream_batch(spark: SparkSession, base: DataFrame, locations: DataFr
         merged = fresh if prev is None else prev.select(*WEATHER_STATE_COLUMNS).unionByName(fresh)
         winners = ingest.newest_fetch_per_key(merged, key)
         winners = reject_repeated_keys(winners, key)
-        state_path = _epoch_path(checkpoint, "state", epoch)
-        winners.write.mode("overwrite").parquet(state_path)
-        state = spark.read.parquet(state_path)
-        table = upsert(base.select(*schemas.WEATHER_COLUMNS),
-                       state.select(*schemas.WEATHER_COLUMNS), key)
-        table.write.mode("overwrite").parquet(_epoch_path(checkpoint, "table", epoch))
+        winners.write.mode("overwrite").parquet(_epoch_path(checkpoint, "state", epoch))
 
     return process
 
 
+def weather_stream_table(spark: SparkSession, base: DataFrame, checkpoint: str) -> DataFrame:
+    """The stored weather table upserted with the newest committed stream state."""
+    state = _newest(spark, checkpoint, "state")
+    base = base.select(*schemas.WEATHER_COLUMNS)
+    if state is None:
+        return base
+    return upsert(base, state.select(*schemas.WEATHER_COLUMNS), list(schemas.WEATHER_KEY),
+                  broadcast_keys=True)
+
+
 # --------------------------------------------------------------------- fire
 
 FIRE_OWNER_COLUMNS = ["fetch_date", "fetched_at"] + list(schemas.FIRE_DAYS.fieldNames())
 
 
-def fire_stream_batch(spark: SparkSession, base: DataFrame,
-                      checkpoint: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: settle complete fetches, keep the newest per city-day, publish."""
+def fire_stream_batch(spark: SparkSession, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function: settle complete fetches and keep the newest per city-day."""
     fetch_key = ["city", "fetch_date", "fetched_at"]
     page_cols = schemas.FIRE_CURRENT_PAGES.fieldNames()
 
@@ -126,16 +140,21 @@ def fire_stream_batch(spark: SparkSession, base: DataFrame,
             .alias("_o")).select("_o.*")
 
         waiting.write.mode("overwrite").parquet(_epoch_path(checkpoint, "pending", epoch))
-        owners_path = _epoch_path(checkpoint, "owners", epoch)
-        owners.write.mode("overwrite").parquet(owners_path)
-        settled_rows = spark.read.parquet(owners_path).select(*schemas.FIRE_DAYS.fieldNames())
-        table = upsert(base.select(*schemas.FIRE_DAYS.fieldNames()), settled_rows,
-                       list(schemas.FIRE_KEY))
-        table.write.mode("overwrite").parquet(_epoch_path(checkpoint, "table", epoch))
+        owners.write.mode("overwrite").parquet(_epoch_path(checkpoint, "owners", epoch))
 
     return process
 
 
+def fire_stream_table(spark: SparkSession, base: DataFrame, checkpoint: str) -> DataFrame:
+    """The stored fire table with the city-days settled by the stream replaced."""
+    owners = _newest(spark, checkpoint, "owners")
+    base = base.select(*schemas.FIRE_DAYS.fieldNames())
+    if owners is None:
+        return base
+    return upsert(base, owners.select(*schemas.FIRE_DAYS.fieldNames()), list(schemas.FIRE_KEY),
+                  broadcast_keys=True)
+
+
 # ---------------------------------------------------------------------- AQI
 
 
@@ -157,29 +176,20 @@ def aqi_stream_batch(spark: SparkSession, checkpoint: str) -> Callable[[DataFram
 # ---------------------------------------------------------------- run jobs
 
 
-def _final(spark: SparkSession, checkpoint: str, name: str, query) -> DataFrame | None:
-    last = query.lastProgress
-    if last is None:
-        return None
-    return _latest_epoch(spark, checkpoint, name, int(last["batchId"]) + 1)
-
-
 def run_weather_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
                        locations: DataFrame, checkpoint: str) -> DataFrame:
     """Process all landed weather payloads; returns the published table (``base`` if none landed)."""
-    query = _run(source, weather_stream_batch(spark, base, locations, checkpoint), checkpoint)
+    query = _run(source, weather_stream_batch(spark, locations, checkpoint), checkpoint)
     query.awaitTermination()
-    table = _final(spark, checkpoint, "table", query)
-    return table.select(*schemas.WEATHER_COLUMNS) if table is not None else base
+    return weather_stream_table(spark, base, checkpoint)
 
 
 def run_fire_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
                     checkpoint: str) -> DataFrame:
     """Process all landed current-fire pages; returns the published table."""
-    query = _run(source, fire_stream_batch(spark, base, checkpoint), checkpoint)
+    query = _run(source, fire_stream_batch(spark, checkpoint), checkpoint)
     query.awaitTermination()
-    table = _final(spark, checkpoint, "table", query)
-    return table.select(*schemas.FIRE_DAYS.fieldNames()) if table is not None else base
+    return fire_stream_table(spark, base, checkpoint)
 
 
 def aqi_stream_table(spark: SparkSession, base: DataFrame, checkpoint: str) -> DataFrame:
