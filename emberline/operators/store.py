@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.session import warehouse_root
+from emberline.session import checkpointed, warehouse_root
 
 
 def _version() -> str:
@@ -128,7 +128,7 @@ class TableStore:
             source.select(*cols).withColumns(part).write.partitionBy(partition_name).parquet(path)
             self._register(name, path)
         location = self.location(name)
-        staged = batch.select(*cols).withColumns(part).checkpoint(eager=True)
+        staged = checkpointed(batch.select(*cols).withColumns(part))
         # The touched partitions: the batch's distinct partition values (a few months).
         touched = [r[0] for r in staged.select(partition_name).distinct().collect()]
         if not touched:
@@ -139,7 +139,7 @@ class TableStore:
             in_touched = in_touched | F.col(partition_name).isNull()
         merged = upsert(current.where(in_touched).select(*cols, partition_name),
                         staged.select(*cols, partition_name), keys, broadcast_keys=True)
-        merged = merged.checkpoint(eager=True)
+        merged = checkpointed(merged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_name).parquet(location))
         self.spark.catalog.recoverPartitions(name)

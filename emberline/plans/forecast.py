@@ -20,6 +20,7 @@ from emberline.functions.numeric import clip, positive_part, round_half_even
 from emberline.functions.parsing import strip_space
 from emberline.operators.daily import most_common
 from emberline.operators.latest import latest_version
+from emberline.session import checkpointed
 from emberline.settings import (
     AQI_HISTORY_MONTHS, FIRE_METRICS, FIRE_MODE_COLUMNS, FORECAST_HISTORY_DAYS,
     FORECAST_HORIZON_DAYS, YOY_WINDOW_DAYS,
@@ -73,7 +74,7 @@ def history_cells(history: DataFrame, metrics: Sequence[str] = FIRE_METRICS,
     ]
     cells = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                        *[F.sum(m).alias(f"s_{m}") for m in metrics])
-    return cells.checkpoint(eager=True) if materialize else cells
+    return checkpointed(cells) if materialize else cells
 
 
 def _mean(total: Column, count: Column) -> Column:

@@ -20,6 +20,7 @@ from emberline.operators.daily import daily_fire_totals, daily_peak_reading, fil
 from emberline.operators.latest import latest_version
 from emberline.operators.spatial import box_match, radius_match
 from emberline.operators.store import reject_repeated_keys, upsert
+from emberline.session import checkpointed
 from emberline.settings import (
     AQI_RADIUS_KM, BACKFILL_DAYS, FIRE_BOX_DEGREES, FIRE_YEAR_LOOKBACK,
 )
@@ -119,7 +120,7 @@ def weather_increment(stored: DataFrame, payloads: DataFrame, locations: DataFra
         weather_increment_batch(payloads, locations).select(*schemas.WEATHER_COLUMNS),
         list(schemas.WEATHER_KEY))
     if materialize:
-        batch = batch.checkpoint(eager=True)
+        batch = checkpointed(batch)
     return upsert(stored.select(*schemas.WEATHER_COLUMNS), batch, list(schemas.WEATHER_KEY),
                   broadcast_keys=materialize)
 
@@ -150,7 +151,7 @@ def fire_history_backfill(pages: DataFrame, locations: DataFrame, as_of: _dt.dat
     matched = matched_fire_features(pages, locations, as_of, days, degrees, year_lookback)
     daily = daily_fire_totals(matched, "irwin_id", "gis_acres", "incident", "agency", "source")
     if materialize:
-        daily = daily.checkpoint(eager=True)
+        daily = checkpointed(daily)
     cities = daily.select("city").distinct()
     start, end = as_of - _dt.timedelta(days=days), as_of - _dt.timedelta(days=1)
     filled = fill_calendar(daily, cities, start, end)
@@ -232,6 +233,6 @@ def fire_increment(stored: DataFrame, pages: DataFrame, places: int = 3,
     """
     rows = fire_increment_rows(pages, places)
     if materialize:
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
     return upsert(stored.select(*schemas.FIRE_DAYS.fieldNames()), rows, list(schemas.FIRE_KEY),
                   broadcast_keys=materialize)

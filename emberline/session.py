@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,14 @@ def streams_root(spark: SparkSession) -> str:
     """Folder for streaming-query checkpoints: ``spark.emberline.streams`` or under the checkpoints."""
     configured = spark.conf.get("spark.emberline.streams", None)
     return configured or posixpath.join(checkpoint_root(spark), "streams")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint and continue from the written rows.
+
+    Cuts the lineage, so a plan that reads ``df`` twice does not evaluate it
+    twice and a lost executor recomputes from the checkpoint, not from the
+    sources. The checkpoint goes to the session's checkpoint folder.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
