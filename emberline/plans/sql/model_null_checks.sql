@@ -75,6 +75,12 @@ SELECT w.city, w.date, w.latitude, w.longitude, year(w.date)::INTEGER AS year, m
        WHEN w.uv_index_clear_sky_max >= 7 THEN 'Sunny' ELSE 'Clear Skies' END AS weather_type
 FROM w LEFT JOIN a ON w.city = a.city AND w.date = a.date
 LEFT JOIN f ON w.city = f.city AND w.date = f.date
+), c AS (
+  SELECT ht.*,
+    (sum(coalesce(incident_count, 0)) OVER w)::BIGINT AS cumulative_incidents,
+    sum(coalesce(total_acres, 0.0)) OVER w AS cumulative_wildfire_area
+  FROM ht
+  WINDOW w AS (PARTITION BY city ORDER BY date NULLS LAST, site_name NULLS LAST, parameter NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, year NULLS LAST, month NULLS LAST, day NULLS LAST, temp_max NULLS LAST, temp_mean NULLS LAST, temp_min NULLS LAST, apparent_temp_max NULLS LAST, apparent_temp_mean NULLS LAST, apparent_temp_min NULLS LAST, precipitation_sum NULLS LAST, rain_sum NULLS LAST, precipitation_hours NULLS LAST, precipitation_probability_max NULLS LAST, precipitation_probability_mean NULLS LAST, precipitation_probability_min NULLS LAST, weather_code NULLS LAST, uv_index_max NULLS LAST, uv_index_clear_sky_max NULLS LAST, wind_speed_10m_max NULLS LAST, season NULLS LAST, is_rainy_day NULLS LAST, is_heavy_rain_day NULLS LAST, comfort_score NULLS LAST, avg_aqi NULLS LAST, aqi_label NULLS LAST, incident_count NULLS LAST, total_acres NULLS LAST, avg_acres NULLS LAST, max_acres NULLS LAST, most_common_incident NULLS LAST, most_common_agency NULLS LAST, most_common_source NULLS LAST, wildfire_risk_score NULLS LAST, weather_type NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
 SELECT city,
   date,
@@ -92,7 +98,7 @@ SELECT city,
   comfort_score,
   avg_aqi,
   parameter AS aqi_parameter,
-  count(*) OVER (PARTITION BY city, parameter ORDER BY date NULLS LAST, site_name NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, year NULLS LAST, month NULLS LAST, day NULLS LAST, temp_max NULLS LAST, temp_mean NULLS LAST, temp_min NULLS LAST, apparent_temp_max NULLS LAST, apparent_temp_mean NULLS LAST, apparent_temp_min NULLS LAST, precipitation_sum NULLS LAST, rain_sum NULLS LAST, precipitation_hours NULLS LAST, precipitation_probability_max NULLS LAST, precipitation_probability_mean NULLS LAST, precipitation_probability_min NULLS LAST, weather_code NULLS LAST, uv_index_max NULLS LAST, uv_index_clear_sky_max NULLS LAST, wind_speed_10m_max NULLS LAST, season NULLS LAST, is_rainy_day NULLS LAST, is_heavy_rain_day NULLS LAST, comfort_score NULLS LAST, avg_aqi NULLS LAST, aqi_label NULLS LAST, incident_count NULLS LAST, total_acres NULLS LAST, avg_acres NULLS LAST, max_acres NULLS LAST, most_common_incident NULLS LAST, most_common_agency NULLS LAST, most_common_source NULLS LAST, wildfire_risk_score NULLS LAST, weather_type NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS days_in_aqi_parameter_type,
+  count(*) OVER (PARTITION BY city, parameter ORDER BY date NULLS LAST, site_name NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, year NULLS LAST, month NULLS LAST, day NULLS LAST, temp_max NULLS LAST, temp_mean NULLS LAST, temp_min NULLS LAST, apparent_temp_max NULLS LAST, apparent_temp_mean NULLS LAST, apparent_temp_min NULLS LAST, precipitation_sum NULLS LAST, rain_sum NULLS LAST, precipitation_hours NULLS LAST, precipitation_probability_max NULLS LAST, precipitation_probability_mean NULLS LAST, precipitation_probability_min NULLS LAST, weather_code NULLS LAST, uv_index_max NULLS LAST, uv_index_clear_sky_max NULLS LAST, wind_speed_10m_max NULLS LAST, season NULLS LAST, is_rainy_day NULLS LAST, is_heavy_rain_day NULLS LAST, comfort_score NULLS LAST, avg_aqi NULLS LAST, aqi_label NULLS LAST, incident_count NULLS LAST, total_acres NULLS LAST, avg_acres NULLS LAST, max_acres NULLS LAST, most_common_incident NULLS LAST, most_common_agency NULLS LAST, most_common_source NULLS LAST, wildfire_risk_score NULLS LAST, weather_type NULLS LAST, cumulative_incidents, cumulative_wildfire_area ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS days_in_aqi_parameter_type,
   aqi_label,
   site_name,
   incident_count,
@@ -112,12 +118,11 @@ SELECT city,
   CASE WHEN uv_index_max >= 8 THEN 1 ELSE 0 END::INTEGER AS high_uv_day,
   CASE WHEN incident_count >= 5 THEN 1 ELSE 0 END::INTEGER AS high_incident_day,
   CASE WHEN total_acres >= 100 THEN 1 ELSE 0 END::INTEGER AS high_wildfire_area_day,
-  (sum(coalesce(incident_count, 0)) OVER w)::BIGINT AS cumulative_incidents,
-  sum(coalesce(total_acres, 0.0)) OVER w AS cumulative_wildfire_area,
+  cumulative_incidents,
+  cumulative_wildfire_area,
   CASE WHEN incident_count >= 5 OR total_acres >= 100 THEN 'High' WHEN incident_count >= 2 OR total_acres >= 50 THEN 'Medium' ELSE 'Lower' END AS daily_impact_tier,
-  CASE WHEN sum(coalesce(incident_count, 0)) OVER w >= 100 OR sum(coalesce(total_acres, 0.0)) OVER w >= 5000 THEN 'High Impact' WHEN sum(coalesce(incident_count, 0)) OVER w >= 50 OR sum(coalesce(total_acres, 0.0)) OVER w >= 2000 THEN 'Medium Impact' ELSE 'Lower Impact' END AS cumulative_high_impact_area
-FROM ht
-WINDOW w AS (PARTITION BY city ORDER BY date NULLS LAST, site_name NULLS LAST, parameter NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, year NULLS LAST, month NULLS LAST, day NULLS LAST, temp_max NULLS LAST, temp_mean NULLS LAST, temp_min NULLS LAST, apparent_temp_max NULLS LAST, apparent_temp_mean NULLS LAST, apparent_temp_min NULLS LAST, precipitation_sum NULLS LAST, rain_sum NULLS LAST, precipitation_hours NULLS LAST, precipitation_probability_max NULLS LAST, precipitation_probability_mean NULLS LAST, precipitation_probability_min NULLS LAST, weather_code NULLS LAST, uv_index_max NULLS LAST, uv_index_clear_sky_max NULLS LAST, wind_speed_10m_max NULLS LAST, season NULLS LAST, is_rainy_day NULLS LAST, is_heavy_rain_day NULLS LAST, comfort_score NULLS LAST, avg_aqi NULLS LAST, aqi_label NULLS LAST, incident_count NULLS LAST, total_acres NULLS LAST, avg_acres NULLS LAST, max_acres NULLS LAST, most_common_incident NULLS LAST, most_common_agency NULLS LAST, most_common_source NULLS LAST, wildfire_risk_score NULLS LAST, weather_type NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  CASE WHEN cumulative_incidents >= 100 OR cumulative_wildfire_area >= 5000 THEN 'High Impact' WHEN cumulative_incidents >= 50 OR cumulative_wildfire_area >= 2000 THEN 'Medium Impact' ELSE 'Lower Impact' END AS cumulative_high_impact_area
+FROM c
   ) x
 ) c
 UNION ALL
