@@ -393,6 +393,33 @@ def weather_day_features(spark, tables_dir):
              "weather_type")
 
 
+def weather_month_rollup(spark, tables_dir):
+    """Per city and calendar month: weather days and how many were rainy, hot, windy or sunny.
+
+    Counts are over the stored rows (repeats counted, like the daily
+    features); the comfort mean is over rows with a score.
+    """
+    w = _t(spark, tables_dir).weather_days
+    precip = F.col("precipitation_sum")
+    weather = X.weather_flags()
+    flags = w.select(
+        "city", F.year("date").alias("year"), F.month("date").alias("month"), precip,
+        X.is_rainy_day(precip).alias("rainy"), X.is_heavy_rain_day(precip).alias("heavy"),
+        weather["heat_wave_day"].alias("heat"), weather["high_wind_day"].alias("wind"),
+        weather["high_uv_day"].alias("uv"),
+        X.comfort_score(F.col("temp_mean"), F.col("wind_speed_10m_max"), precip).alias("comfort"))
+    return flags.groupBy("city", "year", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("rainy").cast("long").alias("rainy_days"),
+        F.sum("heavy").cast("long").alias("heavy_rain_days"),
+        F.sum("heat").cast("long").alias("heat_wave_days"),
+        F.sum("wind").cast("long").alias("high_wind_days"),
+        F.sum("uv").cast("long").alias("high_uv_days"),
+        F.avg("comfort").alias("mean_comfort_score"),
+        F.sum(precip).alias("total_precipitation"),
+    )
+
+
 def fire_risk_scores(spark, tables_dir):
     """Risk score, flags, impact tier and area-incident score of every stored fire day."""
     f = _t(spark, tables_dir).fire_days
