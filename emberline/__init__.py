@@ -6,9 +6,10 @@ tables, forecasts fire activity and its air-quality impact a year ahead, and
 publishes historical, latest-day and forecast analytics tables with data
 quality checks and type-2 snapshots.
 
-Every operator is a DataFrame -> DataFrame function; nothing is collected to
-the driver except single-row scalars. Jobs that read a folder of stored tables
-live in :mod:`emberline.plans.jobs`.
+Every operator is a DataFrame -> DataFrame function. Only small, bounded values
+reach the Spark driver: single-row scalars, row counts and the months an upsert
+touches. Jobs that read a folder of stored tables live in
+:mod:`emberline.plans.jobs`.
 """
 
 __version__ = "0.1.0"

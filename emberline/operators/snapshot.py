@@ -51,10 +51,10 @@ def snapshot_merge(history: DataFrame, source: DataFrame, key: Column,
     open_latest = open_rows.groupBy("_key").agg(F.max("updated_at").alias("_open_ts"))
 
     # Open rows: close when the key left the source or has a newer version.
-    judged = open_rows.join(src_latest, "_key", "left")
+    checked = open_rows.join(src_latest, "_key", "left")
     valid_to = (F.when(F.col("_src_ts").isNull(), run)
                 .when(F.col("_src_ts") > F.col("updated_at"), F.col("_src_ts")))
-    kept = judged.withColumn("valid_to", valid_to).drop("_src_ts")
+    kept = checked.withColumn("valid_to", valid_to).drop("_src_ts")
 
     # Source rows: insert when the key has no open row, or is newer than it.
     cand = src.join(open_latest, "_key", "left")
