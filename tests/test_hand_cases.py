@@ -240,3 +240,25 @@ def test_upsert_takes_batch_nulls_and_is_idempotent(spark):
     expected = {("k1", None), ("k2", 1.0), ("k3", 2.0)}
     assert {tuple(r) for r in once.collect()} == expected
     assert {tuple(r) for r in twice.collect()} == expected
+
+
+def test_ragged_weather_payload(spark):
+    # Made-up payloads: a short array, a NULL array, a NULL daily, an unknown city.
+    import datetime as _dt
+    measures = [src for src, _ in schemas.WEATHER_MEASURES]
+    def daily(time, **arrays):
+        return {"time": time, **{m: arrays.get(m) for m in measures}}
+    ts = _dt.datetime(2024, 1, 2, 3, 0)
+    rows = [
+        (1, "A", ts, 0.0, 0.0, daily(["2024-01-01", "2024-01-02", "bad"],
+                                     temperature_2m_max=[10.0, 11.0], weather_code=[61.7, 3.0, 2.0])),
+        (2, "A", ts, 0.0, 0.0, None),
+        (3, "Z", ts, 0.0, 0.0, daily(["2024-01-01"], temperature_2m_max=[1.0])),
+    ]
+    payloads = spark.createDataFrame(rows, schemas.WEATHER_PAYLOADS)
+    locs = spark.createDataFrame([("A", 5.0, 6.0)], schemas.LOCATIONS)
+    from emberline.sources.payloads import read_weather_payloads
+    out = sorted(read_weather_payloads(payloads, locs).collect(), key=lambda r: r["date"])
+    assert [(r["fetch_id"], r["date"], r["latitude"], r["temp_max"], r["temp_mean"], r["weather_code"])
+            for r in out] == [(1, D(2024, 1, 1), 5.0, 10.0, None, "61"),
+                              (1, D(2024, 1, 2), 5.0, 11.0, None, "3")]
