@@ -81,3 +81,23 @@ def test_aqi_stream_appends_each_fetch_once(spark, data_root):
         lambda src, ck: streams.run_aqi_stream(spark, src, t.aqi_days, ck))
     expected = ingest.append_aqi(t.aqi_days, t.aqi_observation_payloads)
     assert _multiset(result) == _multiset(expected)
+
+
+def test_aqi_stream_ignores_a_relanded_fetch(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    staged = tempfile.mkdtemp(prefix="staged-")
+    chunks = _land(t.aqi_observation_payloads.withColumn("_b", F.col("fetch_id") % 3),
+                   staged, "_b", 3)
+    # The first file lands again under another name in a later batch.
+    chunks.append(chunks[0])
+    landing = tempfile.mkdtemp(prefix="landing-")
+    checkpoint = tempfile.mkdtemp(prefix="stream-")
+    for i, part in enumerate(chunks):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(landing, f"file-{i:03d}.parquet"))
+    source = streams.landed_stream(spark, landing, schemas.AQI_OBSERVATION_PAYLOADS,
+                                   max_files_per_trigger=1)
+    result = streams.run_aqi_stream(spark, source, t.aqi_days, checkpoint)
+    expected = ingest.append_aqi(t.aqi_days, t.aqi_observation_payloads)
+    assert _multiset(result) == _multiset(expected)
