@@ -162,7 +162,8 @@ def fire_fetches(pages: DataFrame) -> DataFrame:
     """One row per fetch (city, fetch_date, fetched_at): failed, complete, error text.
 
     A fetch failed when any page has an error. It is complete when pages
-    ``0..n`` are all present and page ``n`` says no more pages follow.
+    ``0..n`` are all present and page ``n`` does not say that more follow
+    (a missing flag on the last page counts as no more pages).
     """
     g = pages.groupBy("city", "fetch_date", "fetched_at").agg(
         F.max(F.col("error").isNotNull()).alias("failed"),
@@ -172,7 +173,7 @@ def fire_fetches(pages: DataFrame) -> DataFrame:
         F.max_by(F.col("exceeded_transfer_limit"), F.col("page_no")).alias("_more"),
     )
     complete = ((F.col("_min_page") == 0) & (F.col("_pages") == F.col("_max_page") + 1)
-                & (F.col("_more") == F.lit(False)))
+                & ~F.coalesce(F.col("_more"), F.lit(False)))
     return g.withColumn("complete", F.col("failed") | complete) \
         .drop("_min_page", "_max_page", "_pages", "_more")
 

@@ -2,7 +2,7 @@
 WITH fetches AS (
   SELECT city, fetch_date, fetched_at, bool_or(error IS NOT NULL) AS failed,
     min(page_no) = 0 AND count(DISTINCT page_no) = max(page_no) + 1
-      AND arg_max(exceeded_transfer_limit, page_no) = false AS complete
+      AND NOT coalesce(arg_max(exceeded_transfer_limit, page_no), false) AS complete
   FROM fire_current_pages GROUP BY ALL
 ), newest AS (
   SELECT city, fetch_date, max(fetched_at) AS fetched_at FROM fetches WHERE NOT failed AND complete GROUP BY ALL
