@@ -16,7 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
+from emberline.operators.snapshot import snapshot_merge
 from emberline.session import checkpointed, warehouse_root
 
 
@@ -51,13 +54,16 @@ class TableStore:
             .where(F.col("col_name") == "Location").collect()
         return rows[0]["data_type"] if rows else None
 
-    def _register(self, name: str, path: str) -> None:
+    def _register(self, name: str, path: str, schema: T.StructType | None = None) -> None:
         db = name.split(".")[0] if "." in name else None
         if db:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {_quote(name)}")
-        self.spark.catalog.createTable(name, path=path, source="parquet")
+        if schema is None:
+            self.spark.catalog.createTable(name, path=path, source="parquet")
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
         if self.partition_columns(name):
             self.spark.catalog.recoverPartitions(name)
 
@@ -147,6 +153,51 @@ class TableStore:
         return self.read(name).select(*cols)
 
 
+    def merge_snapshot(self, name: str, source: DataFrame, key: Column,
+                       run_ts, empty: DataFrame) -> DataFrame:
+        """Merge ``source`` into the type-2 history ``name``, rewriting only what changes.
+
+        The history is stored partitioned by ``closed_month`` (the month of
+        ``valid_to``, NULL while a row is open). Closed rows never take part
+        in a merge, so only the open partition is read; it is rewritten
+        together with the months that receive newly closed rows (their
+        existing rows are carried over). ``empty`` is an empty history with
+        the right columns, used the first time. Returns the whole history.
+        """
+        part = "closed_month"
+        cols = empty.columns
+        month = F.trunc(F.col("valid_to"), "month")
+        # Explicit schema: with only open rows the partition type cannot be inferred.
+        schema = T.StructType(empty.schema.fields + [T.StructField(part, T.DateType())])
+        if not self.exists(name) or self.partition_columns(name) != [part]:
+            # First use: merge into the whole history and lay it out by closing month.
+            history = self.read(name).select(*cols) if self.exists(name) else empty
+            merged = snapshot_merge(history, source, key, run_ts)
+            path = self._new_path(name)
+            merged.withColumn(part, month).write.partitionBy(part).parquet(path)
+            try:
+                self._register(name, path, schema)
+            except AnalysisException:
+                # An empty history leaves no data file to read the schema from.
+                path = self._new_path(name)
+                merged.limit(0).write.parquet(path)
+                self._register(name, path)
+            return self.read(name).select(*cols)
+        location = self.location(name)
+        history = self.spark.read.schema(schema).parquet(location)
+        open_rows = history.where(F.col(part).isNull()).select(*cols)
+        merged = checkpointed(snapshot_merge(open_rows, source, key, run_ts)
+                              .withColumn(part, month))
+        months = [r[0] for r in merged.select(part).distinct().collect() if r[0] is not None]
+        carried = history.where(F.col(part).isin(months)).select(*cols, part)
+        rows = checkpointed(merged.select(*cols, part).unionByName(carried))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(location))
+        self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.read.schema(schema).parquet(location).select(*cols)
+
+
 # Largest batch, in rows, whose keys are broadcast to every task of an upsert.
 BROADCAST_KEY_ROWS = 2_000_000
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.operators.quality import check_not_null, check_unique
-from emberline.operators.snapshot import empty_history, snapshot_merge
+from emberline.operators.snapshot import empty_history
 from emberline import schemas
 from emberline.operators.store import TableStore, reject_repeated_keys
 from emberline.plans import forecast as fc
@@ -105,9 +105,8 @@ def build_analytics(spark: SparkSession, store: TableStore, weather: DataFrame,
     for target, source, key in ((SNAPSHOT_HISTORICAL, hist, snapshots.daily_key()),
                                 (SNAPSHOT_REALTIME, realtime, snapshots.daily_key()),
                                 (SNAPSHOT_FORECAST, fanalytics, snapshots.forecast_key())):
-        history = store.read(target) if store.exists(target) else \
-            empty_history(spark, source.schema)
-        merged = store.overwrite(target, snapshot_merge(history, source, key, run_ts))
+        merged = store.merge_snapshot(target, source, key, run_ts,
+                                      empty_history(spark, source.schema))
         report.add("snapshot", target, _count(merged), True)
     return True
 

@@ -100,3 +100,23 @@ def test_partition_scoped_upsert_equals_full_upsert(spark, data_root):
     again = store.upsert_partitions("raw.test_weather", batch, key, **month,
                                     columns=schemas.WEATHER_COLUMNS)
     assert again.count() == want.count()
+
+
+def test_partition_scoped_snapshot_equals_full_replay(spark):
+    from emberline.plans.snapshots import daily_key, replay
+    spark.sql("DROP TABLE IF EXISTS snapshot.test_history")
+    store = TableStore(spark)
+    run1 = source(spark, [("A", D(2024, 1, 1), 1.0), ("B", D(2024, 1, 1), 2.0),
+                          ("C", D(2024, 1, 2), 3.0)])
+    run2 = source(spark, [("A", D(2024, 1, 1), 9.0), ("D", D(2024, 1, 3), 4.0)])
+    run3 = source(spark, [("D", D(2024, 1, 3), 4.0)])
+    runs = [(run1, T(2024, 1, 2, 4, 20)), (run2, T(2024, 1, 3, 4, 20)), (run3, T(2024, 2, 1, 4, 20))]
+    empty = empty_history(spark, run1.schema)
+    for src, ts in runs:
+        got = store.merge_snapshot("snapshot.test_history", src, daily_key(), ts, empty)
+    # Replaying the last run changes nothing.
+    got = store.merge_snapshot("snapshot.test_history", run3, daily_key(), runs[-1][1], empty)
+    want = replay(runs, daily_key())
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(got) == rows(want)
+    assert got.where(F.col("valid_to").isNotNull()).count() == 3
