@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import bpe, contamination, quality, simhash, uniform_shuffle
+from emberline.llm import bpe, contamination, line_dedup, neighbours, quality, simhash, uniform_shuffle
 from emberline.sources.tables import table_path
 
 #: Documents are dealt out to this many shards.
@@ -66,3 +66,20 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies."""
     return simhash.simhash_groups(table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the number of its lines and of those that repeat earlier ones, and the lines that stay."""
+    docs = table(spark, tables_dir, "documents")
+    kept = line_dedup.kept_by_document(docs)
+    spoken = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    counted = docs.select("doc_id", F.coalesce(F.size(spoken), F.lit(0)).alias("n_lines"))
+    kept_lines = F.coalesce("kept", F.array().cast("array<int>"))
+    return (counted.join(kept, counted["doc_id"] == kept["doc"], "left")
+            .select("doc_id", "n_lines", (F.col("n_lines") - F.size(kept_lines)).alias("n_removed"),
+                    kept_lines.alias("kept_lines")))
