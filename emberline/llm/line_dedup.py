@@ -1,9 +1,10 @@
 """Remove lines that nearly repeat an earlier line anywhere in the corpus.
 
-An exact set-similarity join on the lines' sets of words. With every set's words
-in one order, rarest first, two sets of Jaccard similarity 0.8 or more share a
-word among the first fifth of each, so only lines that do are compared, and only
-if their sizes and that word's places leave room for enough common words.
+An exact set-similarity join on the lines' sets of five-word shingles, the
+tokens here. With every set's tokens in one order, rarest first, two sets of
+Jaccard similarity 0.8 or more share a token among the first fifth of each, so
+only lines that do are compared, and only if their sizes and that token's places
+leave room for enough common tokens.
 """
 
 from __future__ import annotations
@@ -13,95 +14,106 @@ from pyspark.sql import functions as F
 
 from emberline.llm.tables import stored
 
-#: Words are counted in this many groups by hash, which tell frequent words from rare ones.
+#: Words in a token; a line of fewer words is one token.
+SHINGLE = 5
+#: Tokens are counted in this many groups by hash, which tell frequent tokens from rare ones.
 RARITY_GROUPS = 4096
 #: Least Jaccard similarity of repeated lines, in tenths.
 TENTHS = 8
 
 
-def words(line: Column) -> Column:
-    """Distinct lower-cased words of a line; blanks separate words."""
-    return F.array_distinct(F.array_remove(F.split(F.lower(line), " "), ""))
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Place and hashed lower-cased words of each line that isn't blank."""
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.lower(text_col), "\n")).alias("no", "line"))
+    return lines.where(F.trim("line") != "").select("doc", "no", _word_hashes(F.col("line")).alias("words"))
+
+
+def _word_hashes(line: Column) -> Column:
+    return F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+
 
+def _shingles(words: str) -> Column:
+    """Hashes of each run of five words. ``words`` is a column, so runs don't hash the words again."""
+    runs = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE)]))
+    return F.slice(runs, 1, F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
 
-def rarity_levels(docs: DataFrame, text_col: str) -> Column:
-    """For each word group the binary order of magnitude of its count over all documents."""
-    word = F.explode(F.split(F.lower(F.translate(text_col, "\n", " ")), " "))
-    counts = (docs.select(word.alias("word"))
-              .groupBy(F.xxhash64("word").bitwiseAND(RARITY_GROUPS - 1).alias("g")).count().collect())
+
+def rarity_levels(lines: DataFrame) -> Column:
+    """For each group of tokens the binary order of magnitude of its count over all lines."""
+    counts = (lines.select(F.explode(_shingles("words")).alias("token"))
+              .groupBy(F.col("token").bitwiseAND(RARITY_GROUPS - 1).alias("g")).count().collect())
     levels = [0] * RARITY_GROUPS
     for group, count in counts:
         levels[group] = count.bit_length()
     return F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<bigint>")
 
 
-def word_set(line: Column, levels: Column) -> Column:
-    """A line's words as sorted numbers: the rarity level in the top bits, then a hash."""
-
-    def number(word: Column) -> Column:
-        mixed = F.xxhash64(word)
-        level = F.get(levels, mixed.bitwiseAND(RARITY_GROUPS - 1).cast("int"))
-        return F.shiftleft(level, 57).bitwiseOR(F.shiftrightunsigned(mixed, 7))
+def token_sets(lines: DataFrame, levels: Column) -> DataFrame:
+    """``lines`` with their sorted ``tokens``: the rarity level in the top bits, then a hash."""
 
-    return F.sort_array(F.transform(words(line), number))
+    def ranked(token: Column) -> Column:
+        level = F.get(levels, token.bitwiseAND(RARITY_GROUPS - 1).cast("int"))
+        return F.shiftleft(level, 57).bitwiseOR(F.shiftrightunsigned(token, 7))
 
-
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
+    tokens = F.sort_array(F.array_distinct(F.transform(_shingles("words"), ranked)))
+    return lines.withColumn("tokens", tokens).drop("words")
 
 
 def _enough(common: Column, a: Column, b: Column) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` with so many common words are similar enough."""
+    """Whether sets of sizes ``a`` and ``b`` with so many common tokens are similar enough."""
     return common * (10 + TENTHS) >= (a + b) * TENTHS
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Length and position filter on the first word that two sets have in common."""
+    """Length and position filter on the first token that two sets have in common."""
     rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
     return _enough(rest, F.col(f"{a}.n"), F.col(f"{b}.n"))
 
 
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The later lines of those pairs whose sets are similar enough."""
-    first = sets.select(F.col("at").alias("earlier"), F.col("words").alias("a"))
-    second = sets.select(F.col("at").alias("later"), F.col("words").alias("b"))
+    first = sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("a"))
+    second = sets.select(F.col("at").alias("later"), F.col("tokens").alias("b"))
     both = pairs.distinct().join(first, "earlier").join(second, "later")
     common = F.size(F.array_intersect("a", "b"))
     return both.where(_enough(common, F.size("a"), F.size("b"))).select(F.col("later").alias("at")).distinct()
 
 
 def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc`` and ``no`` (from 0) of the lines with words that stay.
+    """``doc`` and ``no`` (from 0) of the lines that stay, blank ones not listed.
 
-    Lines count in order of document id, then place. A line goes if its word set
-    equals or nearly equals that of an earlier line; no two lines that stay are
-    that similar. Lines without words are not listed.
+    Lines count in order of document id, then place. A line goes if its tokens
+    are those, or nearly those, of an earlier line; no two lines that stay are
+    that similar. Case doesn't matter.
     """
-    levels = rarity_levels(docs, text_col)
-    lines = _lines(docs, id_col, text_col).select("doc", "no", word_set(F.col("line"), levels).alias("words"))
-    n = F.size("words")
-    prefix = F.slice("words", 1, n - F.ceil(n * TENTHS / 10).cast("int") + 1)
-    # Equal sets first: one line stands for all of them. Sets under four words have no other matches.
-    firsts = stored(lines.where(n > 0)
-                    .groupBy(F.xxhash64("words").alias("h"), F.hash("words").alias("i"))
+    lines = _lines(docs, id_col, text_col)
+    levels = rarity_levels(lines)
+    n = F.size("tokens")
+    prefix = F.slice("tokens", 1, n - F.ceil(n * TENTHS / 10).cast("int") + 1)
+    # Equal sets first: one line stands for all of them. Sets under four tokens have no other matches.
+    firsts = stored(token_sets(lines, levels)
+                    .groupBy(F.xxhash64("tokens").alias("h"), F.hash("tokens").alias("i"))
                     .agg(F.min(F.struct(F.struct("doc", "no").alias("at"), n.alias("n"),
                                         F.when(n > 3, prefix).alias("prefix"))).alias("line"))
                     .select("line.*"))
-    tokens = firsts.select(F.posexplode("prefix").alias("place", "word"), "at", "n") \
-        .select("word", F.struct("at", "n", "place").alias("line"))
+    tokens = firsts.select(F.posexplode("prefix").alias("place", "token"), "at", "n") \
+        .select("token", F.struct("at", "n", "place").alias("line"))
     # In large groups of near copies almost all lines match the first one with the
-    # same rare word. Those go before the rest are compared with each other.
-    by_word = Window.partitionBy("word").orderBy("line.at").rowsBetween(Window.unboundedPreceding, 0)
-    meeting = stored(tokens.withColumn("lead", F.first("line").over(by_word)).where("line.at <> lead.at"))
+    # same rare token. Those go before the rest are compared with each other.
+    by_token = Window.partitionBy("token").orderBy("line.at").rowsBetween(Window.unboundedPreceding, 0)
+    meeting = stored(tokens.withColumn("lead", F.first("line").over(by_token)).where("line.at <> lead.at"))
     needed = (meeting.select("line.at").unionAll(meeting.select("lead.at")).distinct()
               .groupBy("at.doc").agg(F.collect_list("at.no").alias("wanted")))
-    sets = stored(docs.select(F.col(id_col).alias("doc"), text_col).join(needed, "doc")
-                  .select("doc", F.explode("wanted").alias("no"), F.split(text_col, "\n").alias("lines"))
-                  .select(F.struct("doc", "no").alias("at"), word_set(F.get("lines", "no"), levels).alias("words")))
+    wanted = (docs.select(F.col(id_col).alias("doc"), text_col).join(needed, "doc")
+              .select("doc", "wanted", F.split(F.lower(text_col), "\n").alias("lines"))
+              .select("doc", F.explode(F.transform("wanted", lambda no: F.struct(
+                  no.alias("no"), F.get("lines", no).alias("line")))).alias("line"))
+              .select(F.struct("doc", "line.no").alias("at"), _word_hashes(F.col("line.line")).alias("words")))
+    sets = stored(token_sets(wanted, levels))
     led = meeting.where(_may_match("lead", "line")).select(F.col("lead.at").alias("earlier"), F.col("line.at").alias("later"))
     gone = stored(_matches(led, sets))
-    rest = stored(meeting.select("word", "line", F.col("line.at").alias("at")).join(gone, "at", "left_anti").drop("at"))
-    others = (rest.withColumnRenamed("line", "a").join(rest.withColumnRenamed("line", "b"), "word")
+    rest = stored(meeting.select("token", "line", F.col("line.at").alias("at")).join(gone, "at", "left_anti").drop("at"))
+    others = (rest.withColumnRenamed("line", "a").join(rest.withColumnRenamed("line", "b"), "token")
               .where("a.at < b.at").where(_may_match("a", "b"))
               .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")))
     gone = gone.unionAll(_matches(others, sets))

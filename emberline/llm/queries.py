@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import bpe, contamination, line_dedup, neighbours, quality, simhash, uniform_shuffle
+from emberline.llm import (
+    bpe,
+    contamination,
+    line_dedup,
+    neighbours,
+    quality,
+    simhash,
+    surrogates,
+    unigram_counts,
+    uniform_shuffle,
+)
 from emberline.sources.tables import table_path
 
 #: Documents are dealt out to this many shards.
@@ -83,3 +93,15 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (counted.join(kept, counted["doc_id"] == kept["doc"], "left")
             .select("doc_id", "n_lines", (F.col("n_lines") - F.size(kept_lines)).alias("n_removed"),
                     kept_lines.alias("kept_lines")))
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str, key: bytes = b"replace this key outside tests") -> DataFrame:
+    """Every document with surrogates in place of personal data and secrets."""
+    return (surrogates.replace_private(table(spark, tables_dir, "documents"), key)
+            .select("doc_id", "text", "n_entities"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of unigram tokens."""
+    docs = table(spark, tables_dir, "documents")
+    return docs.select("doc_id", unigram_counts.token_counter()("text").alias("n_tokens"))
