@@ -9,6 +9,7 @@ from emberline.llm import (
     bpe,
     contamination,
     line_dedup,
+    main_text,
     neighbours,
     quality,
     simhash,
@@ -105,3 +106,10 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of unigram tokens."""
     docs = table(spark, tables_dir, "documents")
     return docs.select("doc_id", unigram_counts.token_counter()("text").alias("n_tokens"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, tables_dir, "pages")
+    text = main_text.main_text(main_text.learn_article(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
