@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A shard is ordered in blocks of about this many rows, so no task sorts a whole shard.
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 50_000
 #: monotonically_increasing_id() holds the partition above these bits and the row's place below.
 PLACE_BITS = 33
 
