@@ -221,7 +221,9 @@ def learn_article(pages: DataFrame, html_col: str = "html", pages_used: int = FI
         return pa.array([[[*x, y] for part in both if part for x, y in zip(part[0].tolist(), part[1].tolist())]
                          for both in taught], pa.list_(pa.list_(pa.float64())))
 
-    chosen = pages.select(html_col).orderBy(F.xxhash64(html_col)).limit(pages_used)
+    order = F.xxhash64(html_col)
+    last = pages.select(order.alias("h")).orderBy("h").limit(pages_used).agg(F.max("h")).first()[0]
+    chosen = pages.select(html_col).where(order <= last).limit(pages_used)
     taught = [r for page in chosen.select(F.arrow_udf(rows, "array<array<double>>")(html_col)).collect() for r in page[0]]
     if not taught:
         return None

@@ -47,14 +47,13 @@ def text_shape(text: str | None) -> np.ndarray:
                      distinct * np.log1p(n), np.sqrt(repeated), np.log1p(n / lines)])
 
 
-def _expanded(x: np.ndarray) -> np.ndarray:
-    x = np.clip(x, -6, 6)
-    return np.column_stack([np.ones(len(x)), x, x * x])
+def _inputs(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(x)), np.clip(x, -6, 6)])
 
 
 @dataclass
 class QualityModel:
-    """A logistic model of standardised text numbers and their squares."""
+    """A logistic model of standardised text numbers."""
 
     mean: np.ndarray
     scale: np.ndarray
@@ -62,7 +61,7 @@ class QualityModel:
     prior: float
 
     def score(self, shapes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(_expanded((shapes - self.mean) / self.scale) @ self.weights, -40, 40)))
+        return 1 / (1 + np.exp(-np.clip(_inputs((shapes - self.mean) / self.scale) @ self.weights, -40, 40)))
 
 
 def _descend(good: np.ndarray, other: np.ndarray, prior: float, steps: int, ridge: float = 1e-3) -> np.ndarray:
@@ -94,7 +93,7 @@ def estimate_prior(good: np.ndarray, other: np.ndarray) -> float:
 def fit_quality(good: np.ndarray, other: np.ndarray, steps: int = 1500) -> QualityModel:
     """Fit on the text numbers of good and of unlabelled texts, one row each."""
     mean, scale = other.mean(axis=0), other.std(axis=0) + 1e-6
-    a, b = _expanded((good - mean) / scale), _expanded((other - mean) / scale)
+    a, b = _inputs((good - mean) / scale), _inputs((other - mean) / scale)
     first = _descend(a, b, 0.5, steps // 3)
     prior = estimate_prior(a @ first, b @ first)
     return QualityModel(mean, scale, _descend(a, b, prior, steps), prior)
@@ -113,13 +112,12 @@ def learn_quality(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id",
     """
     shape = F.arrow_udf(_shapes, "array<double>")(F.col(text_col)).alias("shape")
 
-    def sample(df: DataFrame) -> np.ndarray:
-        picked = df.select(id_col, text_col, F.xxhash64(F.lit("fit"), id_col).alias("_order"))
-        chosen = picked.orderBy("_order").limit(rows).select(shape).collect()
-        return np.array([r[0] for r in chosen])
+    def sample(ids: DataFrame) -> np.ndarray:
+        # The picked ids are few by definition, so texts needn't be shuffled to meet them.
+        picked = ids.select(id_col).distinct().orderBy(F.xxhash64(F.lit("fit"), id_col)).limit(rows)
+        return np.array([r[0] for r in docs.join(F.broadcast(picked), id_col, "left_semi").select(shape).collect()])
 
-    good = sample(docs.join(good_ids.select(id_col).distinct(), id_col, "left_semi"))
-    other = sample(docs)
+    good, other = sample(good_ids), sample(docs)
     return fit_quality(good, other) if len(good) and len(other) else None
 
 
