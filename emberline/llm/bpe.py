@@ -166,11 +166,13 @@ def encoder(path: str | None = None):
 
 
 def decoder(path: str | None = None):
-    """UDF from packed token ids back to their text; NULL gives an empty text."""
+    """Function from a column of packed token ids to their text; NULL gives an empty text."""
     source = _source(path)
 
     def decode(ids: pa.Array) -> pa.Array:
         bpe = tokenizer(source)
         return pa.array((bpe.decode(i.as_py() or b"") for i in ids), pa.string(), size=len(ids))
 
-    return F.arrow_udf(decode, "string")
+    of = F.arrow_udf(decode, "string")
+    # The JVM's coalesce stands between the two UDFs: ids that are used twice are then encoded once.
+    return lambda ids: of(F.coalesce(ids, F.lit(b"")))
