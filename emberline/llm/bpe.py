@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers cut a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -33,6 +33,18 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+class Words(dict):
+    """Words and their packed ids, encoded when first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.encode(word)
+        return ids
+
+
 class Bpe:
     """A byte-level BPE tokenizer from its published JSON text."""
 
@@ -61,7 +73,7 @@ class Bpe:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.words = regex.compile(WORDS).findall
-        self.known: dict[str, bytes] = {}
+        self.known = Words(self.word)
         self.apart = cache(self._apart)
 
     def _edge(self, token: int, part: int) -> list[tuple[int, float]]:
@@ -99,7 +111,9 @@ class Bpe:
                 j += 1
 
     def word(self, text: str) -> bytes:
-        """The ids of one word, as little-endian unsigned 32-bit integers."""
+        """The ids of one word or special token, as little-endian unsigned 32-bit integers."""
+        if text in self.special:
+            return self.special[text].to_bytes(4, "little")
         letters = "".join(map(self.letters.__getitem__, text.encode()))
         last: list[tuple[int, int] | None] = [None] * (len(letters) + 1)
         for end, (token, length) in self.endings.iter(letters):
@@ -120,14 +134,10 @@ class Bpe:
                 words += [part] if k % 2 else self.words(part)
         else:
             words = self.words(text)
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self.special[word].to_bytes(4, "little") if word in self.special else self.word(word)
-        ids = b"".join(map(known.__getitem__, words))
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
             self.apart.cache_clear()
-        return ids
+        return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
