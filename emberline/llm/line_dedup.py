@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.tables import stored
+from emberline.llm.tables import small_if, stored
 
 #: Words in a token; a line of fewer words is one token.
 SHINGLE = 5
@@ -66,15 +66,19 @@ def _enough(common: Column, a: Column, b: Column) -> Column:
 
 def _may_match(a: str, b: str) -> Column:
     """Length and position filter on the first token that two sets have in common."""
-    rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
-    return _enough(rest, F.col(f"{a}.n"), F.col(f"{b}.n"))
+    rest = F.least(F.col(f"{a}_n") - F.col(f"{a}_place"), F.col(f"{b}_n") - F.col(f"{b}_place"))
+    return _enough(rest, F.col(f"{a}_n"), F.col(f"{b}_n"))
 
 
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The later lines of those pairs whose sets are similar enough."""
+    """The later lines, as ``at``, of those pairs whose sets are similar enough."""
+    pairs = stored(pairs.distinct())
+    count = pairs.count()
+    ends = pairs.select(F.col("earlier").alias("at")).unionAll(pairs.select("later")).distinct()
+    sets = sets.join(small_if(ends, 2 * count), "at", "left_semi")
     first = sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("a"))
     second = sets.select(F.col("at").alias("later"), F.col("tokens").alias("b"))
-    both = pairs.distinct().join(first, "earlier").join(second, "later")
+    both = first.join(small_if(pairs, 2 * count), "earlier").join(second, "later")
     common = F.size(F.array_intersect("a", "b"))
     return both.where(_enough(common, F.size("a"), F.size("b"))).select(F.col("later").alias("at")).distinct()
 
@@ -96,28 +100,32 @@ def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     .agg(F.min(F.struct(F.struct("doc", "no").alias("at"), n.alias("n"),
                                         F.when(n > 3, prefix).alias("prefix"))).alias("line"))
                     .select("line.*"))
-    tokens = firsts.select(F.posexplode("prefix").alias("place", "token"), "at", "n") \
-        .select("token", F.struct("at", "n", "place").alias("line"))
+    tokens = firsts.select(F.posexplode("prefix").alias("place", "token"), "at", "n").select("token", "at", "n", "place")
     # In large groups of near copies almost all lines match the first one with the
     # same rare token. Those go before the rest are compared with each other.
-    by_token = Window.partitionBy("token").orderBy("line.at").rowsBetween(Window.unboundedPreceding, 0)
-    meeting = stored(tokens.withColumn("lead", F.first("line").over(by_token)).where("line.at <> lead.at"))
-    needed = (meeting.select("line.at").unionAll(meeting.select("lead.at")).distinct()
-              .groupBy("at.doc").agg(F.collect_list("at.no").alias("wanted")))
-    wanted = (docs.select(F.col(id_col).alias("doc"), text_col).join(needed, "doc")
+    by_token = Window.partitionBy("token").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    lead = {f"lead_{c}": F.first(c).over(by_token) for c in ("at", "n", "place")}
+    meeting = stored(tokens.withColumns(lead).where("at <> lead_at").withColumnsRenamed(
+        {"at": "line_at", "n": "line_n", "place": "line_place"}))
+    needed = stored(meeting.select("line_at").unionAll(meeting.select("lead_at")).distinct()
+                    .groupBy(F.col("line_at.doc").alias("doc")).agg(F.collect_list("line_at.no").alias("wanted")))
+    size = needed.agg(F.coalesce(F.sum(1 + F.size("wanted")), F.lit(0))).first()[0]
+    wanted = (docs.select(F.col(id_col).alias("doc"), text_col).join(small_if(needed, size), "doc")
               .select("doc", "wanted", F.split(F.lower(text_col), "\n").alias("lines"))
               .select("doc", F.explode(F.transform("wanted", lambda no: F.struct(
                   no.alias("no"), F.get("lines", no).alias("line")))).alias("line"))
               .select(F.struct("doc", "line.no").alias("at"), _word_hashes(F.col("line.line")).alias("words")))
     sets = stored(token_sets(wanted, levels))
-    led = meeting.where(_may_match("lead", "line")).select(F.col("lead.at").alias("earlier"), F.col("line.at").alias("later"))
+    led = meeting.where(_may_match("lead", "line")).select(F.col("lead_at").alias("earlier"), F.col("line_at").alias("later"))
     gone = stored(_matches(led, sets))
-    rest = stored(meeting.select("token", "line", F.col("line.at").alias("at")).join(gone, "at", "left_anti").drop("at"))
-    others = (rest.withColumnRenamed("line", "a").join(rest.withColumnRenamed("line", "b"), "token")
-              .where("a.at < b.at").where(_may_match("a", "b"))
-              .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")))
-    gone = gone.unionAll(_matches(others, sets))
-    return firsts.select("at").join(gone, "at", "left_anti").select("at.*")
+    rest = stored(meeting.select("token", F.col("line_at").alias("at"), "line_n", "line_place")
+                  .join(small_if(gone, 2 * gone.count()), "at", "left_anti"))
+    side = lambda name: rest.select("token", *[F.col(c).alias(f"{name}_{c.removeprefix('line_')}")
+                                               for c in ("at", "line_n", "line_place")])
+    others = (side("a").join(side("b"), "token").where("a_at < b_at").where(_may_match("a", "b"))
+              .select(F.col("a_at").alias("earlier"), F.col("b_at").alias("later")))
+    gone = stored(gone.unionAll(_matches(others, sets)))
+    return firsts.select("at").join(small_if(gone, 2 * gone.count()), "at", "left_anti").select("at.*")
 
 
 def kept_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,7 +139,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Lines without words stay, as do NULL texts and all documents, whatever is
     left of them.
     """
-    kept = kept_by_document(docs, id_col, text_col).withColumnRenamed("doc", "_doc").withColumnRenamed("kept", "_kept")
+    kept = stored(kept_by_document(docs, id_col, text_col).select(F.col("doc").alias("_doc"), F.col("kept").alias("_kept")))
+    kept = small_if(kept, kept.agg(F.coalesce(F.sum(1 + F.size("_kept")), F.lit(0))).first()[0])
     lines = F.filter(F.split(text_col, "\n"),
                      lambda line, i: F.array_contains(F.coalesce("_kept", F.array().cast("array<int>")), i)
                      | (F.trim(line) == ""))

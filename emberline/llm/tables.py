@@ -6,6 +6,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberline.session import checkpoint_root
 
@@ -21,3 +22,16 @@ def stored(df: DataFrame) -> DataFrame:
     path = posixpath.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: A table of at most this size may be copied to every task.
+SMALL_BYTES = 64 << 20
+
+
+def small_if(df: DataFrame, values: int) -> DataFrame:
+    """``df`` marked to be copied to every task if its ``values`` numbers fit :data:`SMALL_BYTES`.
+
+    The caller has counted them, and ``df`` holds nothing wider. Beyond the bound
+    a join shuffles both sides.
+    """
+    return F.broadcast(df) if 16 * values <= SMALL_BYTES else df
