@@ -62,7 +62,7 @@ _MAX_EPOCH_MS = 9_223_372_036_854
 
 def epoch_ms_to_date(ms: Column) -> Column:
     """UTC calendar date of milliseconds since 1970-01-01; NULL, 0 and out-of-range give NULL."""
-    valid = ms.isNotNull() & (ms != 0) & (F.abs(ms) <= F.lit(_MAX_EPOCH_MS))
+    valid = ms.isNotNull() & (ms != 0) & ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)
     return F.when(valid, F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int")))
 
 

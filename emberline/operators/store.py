@@ -32,6 +32,10 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _types(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 class TableStore:
     """Catalog-backed tables under one warehouse root."""
 
@@ -59,6 +63,12 @@ class TableStore:
         if db:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
         if self.exists(name):
+            new = self.spark.read.parquet(path).schema if schema is None else schema
+            if not self.partition_columns(name) and _types(self.read(name).schema) == _types(new):
+                # The table changes over in one step, so readers always find one.
+                self.spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
             self.spark.sql(f"DROP TABLE {_quote(name)}")
         if schema is None:
             self.spark.catalog.createTable(name, path=path, source="parquet")
@@ -74,13 +84,16 @@ class TableStore:
 
     def overwrite(self, name: str, df: DataFrame, skip_empty: bool = False,
                   sort_within: Sequence[str] = ()) -> DataFrame:
-        """Replace the table with ``df``. With ``skip_empty`` an empty result keeps the old table."""
+        """Replace the table with ``df``. 
+
+        With ``skip_empty`` an empty result keeps the old table, and is returned.
+        """
         path = self._new_path(name)
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         out.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         if skip_empty and self.exists(name) and written.isEmpty():
-            return self.read(name)
+            return written
         self._register(name, path)
         return self.read(name)
 
@@ -144,7 +157,7 @@ class TableStore:
         if any(v is None for v in touched):
             in_touched = in_touched | F.col(partition_name).isNull()
         merged = upsert(current.where(in_touched).select(*cols, partition_name),
-                        staged.select(*cols, partition_name), keys, broadcast_keys=True)
+                        staged.select(*cols, partition_name), keys)
         merged = checkpointed(merged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_name).parquet(location))
@@ -198,30 +211,13 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(location).select(*cols)
 
 
-# Largest batch, in rows, whose keys are broadcast to every task of an upsert.
-BROADCAST_KEY_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    Counting is an action: pass a materialized (checkpointed or written) frame.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-           broadcast_keys: bool = False) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is not in ``batch``, plus every batch row (NULLs included).
 
     Matched rows take all values from the batch; nothing is deleted. Keys are
-    compared NULL-safely. With ``broadcast_keys`` the batch keys are broadcast
-    when their count is under :data:`BROADCAST_KEY_ROWS` (the batch should then
-    be materialized), so the large target is filtered in place, not shuffled.
+    compared NULL-safely.
     """
     batch_keys = batch.select(*keys)
-    if broadcast_keys:
-        batch_keys = broadcast_if_small(batch_keys)
     cond = [target[k].eqNullSafe(batch_keys[k]) for k in keys]
     kept = target.join(batch_keys, cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from emberline.operators.quality import check_not_null, check_unique
 from emberline.operators.snapshot import empty_history
 from emberline import schemas
+from emberline.session import checkpointed
 from emberline.operators.store import TableStore, reject_repeated_keys
 from emberline.plans import forecast as fc
 from emberline.plans import ingest, models, snapshots
@@ -24,6 +25,12 @@ from emberline.plans import ingest, models, snapshots
 RAW_WEATHER = "raw.weather_days"
 RAW_AQI = "raw.aqi_days"
 RAW_FIRE = "raw.fire_days"
+# The nightly run's own raw tables, which no backfill or single increment writes.
+NIGHTLY_WEATHER = "nightly.weather_days"
+NIGHTLY_AQI = "nightly.aqi_days"
+NIGHTLY_FIRE = "nightly.fire_days"
+# Observation fetches whose peaks earlier runs have appended.
+NIGHTLY_AQI_FETCHES = "nightly.aqi_fetches"
 FIRE_FORECAST = "analytics.fire_forecast"
 FIRE_ACTUAL_AND_FORECAST_VIEW = "fire_actual_and_forecast"
 AQI_FORECAST = "analytics.aqi_forecast"
@@ -125,9 +132,14 @@ def nightly(spark: SparkSession, store: TableStore, tables, as_of: _dt.date,
     run_ts = run_ts or nightly_run_ts(as_of)
 
     # Increments: append AQI peaks; upsert weather and fire city-days.
-    _stored_or(store, RAW_AQI, tables.aqi_days)
-    aqi = store.append(RAW_AQI, ingest.aqi_increment_rows(tables.aqi_observation_payloads))
-    report.add("append", RAW_AQI, _count(aqi), None)
+    _stored_or(store, NIGHTLY_AQI, tables.aqi_days)
+    fetches = tables.aqi_observation_payloads
+    if store.exists(NIGHTLY_AQI_FETCHES):
+        fetches = fetches.join(store.read(NIGHTLY_AQI_FETCHES), "fetch_id", "left_anti")
+    new_rows = checkpointed(ingest.peak_fetch_rows(fetches))
+    aqi = store.append(NIGHTLY_AQI, new_rows.drop("fetch_id"))
+    store.append(NIGHTLY_AQI_FETCHES, new_rows.select("fetch_id"))
+    report.add("append", NIGHTLY_AQI, _count(aqi), None)
     # Raw weather and fire tables are partitioned by month; an upsert rewrites
     # only the months its batch touches.
     month = {"partition_name": "month_start",
@@ -135,15 +147,15 @@ def nightly(spark: SparkSession, store: TableStore, tables, as_of: _dt.date,
     weather_batch = reject_repeated_keys(
         ingest.weather_increment_batch(tables.weather_payloads, tables.locations)
         .select(*schemas.WEATHER_COLUMNS), list(schemas.WEATHER_KEY))
-    weather = store.upsert_partitions(RAW_WEATHER, weather_batch, list(schemas.WEATHER_KEY),
+    weather = store.upsert_partitions(NIGHTLY_WEATHER, weather_batch, list(schemas.WEATHER_KEY),
                                       **month, initial=tables.weather_days,
                                       columns=schemas.WEATHER_COLUMNS)
-    report.add("upsert", RAW_WEATHER, _count(weather), None)
+    report.add("upsert", NIGHTLY_WEATHER, _count(weather), None)
     fire_rows = ingest.fire_increment_rows(tables.fire_current_pages)
-    fire = store.upsert_partitions(RAW_FIRE, fire_rows, list(schemas.FIRE_KEY), **month,
+    fire = store.upsert_partitions(NIGHTLY_FIRE, fire_rows, list(schemas.FIRE_KEY), **month,
                                    initial=tables.fire_days,
                                    columns=schemas.FIRE_DAYS.fieldNames())
-    report.add("upsert", RAW_FIRE, _count(fire), None)
+    report.add("upsert", NIGHTLY_FIRE, _count(fire), None)
 
     # Forecasts: fire first, then AQI from the newest fire forecast.
     fire_fc = store.overwrite(FIRE_FORECAST, fc.fire_forecast(fire, as_of), skip_empty=True,

@@ -8,7 +8,7 @@ higher-order functions, so every payload is processed where it is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline import schemas
@@ -65,6 +65,12 @@ def valid_aqi_readings(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------- AQI observations
 
 
+def _observation_array(body: str) -> Column:
+    """The parsed observations of a JSON array; NULL for any other text, which would parse in part."""
+    whole = F.json_array_length(body).isNotNull() & F.col(body).rlike(r"(?s)^\s*\[.*\]\s*$")
+    return F.when(whole, F.from_json(body, schemas.AQI_OBSERVATION_ARRAY, {"mode": "PERMISSIVE"}))
+
+
 def read_aqi_observations(payloads: DataFrame) -> DataFrame:
     """One row per element of each payload's JSON array, with its position.
 
@@ -72,7 +78,7 @@ def read_aqi_observations(payloads: DataFrame) -> DataFrame:
     """
     parsed = payloads.select(
         "fetch_id", "city",
-        F.from_json("body", schemas.AQI_OBSERVATION_ARRAY, {"mode": "PERMISSIVE"}).alias("obs"),
+        _observation_array("body").alias("obs"),
     )
     exploded = parsed.select("fetch_id", "city", F.posexplode("obs").alias("position", "o"))
     return exploded.select(
@@ -91,7 +97,7 @@ def peak_observations(payloads: DataFrame) -> DataFrame:
     """
     parsed = payloads.select(
         "fetch_id", "city", "fetched_at",
-        F.from_json("body", schemas.AQI_OBSERVATION_ARRAY, {"mode": "PERMISSIVE"}).alias("obs"),
+        _observation_array("body").alias("obs"),
     )
     ranked = F.transform(
         F.col("obs"),

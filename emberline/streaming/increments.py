@@ -14,8 +14,8 @@ table is the stored base table merged with the newest committed state.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from emberline import schemas
 from emberline.operators.store import reject_repeated_keys, upsert
 from emberline.plans import ingest
 from emberline.session import streams_root
+from emberline.sources.tables import table_path
 
 
 def landed_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
@@ -43,7 +44,9 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -77,8 +80,23 @@ def _run(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoi
     return query.start()
 
 
-def fresh_checkpoint(spark: SparkSession, name: str) -> str:
-    return posixpath.join(streams_root(spark), name, uuid.uuid4().hex)
+def landed_table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Stream of a landed payload table, be it one Parquet file or a folder of part files.
+
+    A single file is streamed from its parent folder by its name, as a stream's
+    source must be a folder.
+    """
+    path, schema = table_path(base_dir, name), schemas.TABLES[name]
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and posixpath.basename(files[0]) == posixpath.basename(path):
+        return landed_stream(spark, base_dir, schema, glob=posixpath.basename(path))
+    return landed_stream(spark, path, schema)
+
+
+def stream_checkpoint(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The one checkpoint folder of a stream over a table folder, so a later call goes on from it."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return posixpath.join(streams_root(spark), name, source)
 
 
 # ------------------------------------------------------------------ weather
@@ -92,8 +110,12 @@ def weather_stream_batch(spark: SparkSession, locations: DataFrame,
     key = list(schemas.WEATHER_KEY)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        fresh = ingest.weather_increment_batch(batch, locations).select(*WEATHER_STATE_COLUMNS)
+        # A fetch that lands again counts once, in this batch or after earlier ones.
+        fresh = ingest.weather_increment_batch(batch.dropDuplicates(["fetch_id"]), locations) \
+            .select(*WEATHER_STATE_COLUMNS)
         prev = _latest_epoch(spark, checkpoint, "state", epoch)
+        if prev is not None:
+            fresh = fresh.join(prev.select("fetch_id", *key), ["fetch_id", *key], "left_anti")
         merged = fresh if prev is None else prev.select(*WEATHER_STATE_COLUMNS).unionByName(fresh)
         winners = ingest.newest_fetch_per_key(merged, key)
         winners = reject_repeated_keys(winners, key)
@@ -108,8 +130,7 @@ def weather_stream_table(spark: SparkSession, base: DataFrame, checkpoint: str)
     base = base.select(*schemas.WEATHER_COLUMNS)
     if state is None:
         return base
-    return upsert(base, state.select(*schemas.WEATHER_COLUMNS), list(schemas.WEATHER_KEY),
-                  broadcast_keys=True)
+    return upsert(base, state.select(*schemas.WEATHER_COLUMNS), list(schemas.WEATHER_KEY))
 
 
 # --------------------------------------------------------------------- fire
@@ -151,8 +172,7 @@ def fire_stream_table(spark: SparkSession, base: DataFrame, checkpoint: str) ->
     base = base.select(*schemas.FIRE_DAYS.fieldNames())
     if owners is None:
         return base
-    return upsert(base, owners.select(*schemas.FIRE_DAYS.fieldNames()), list(schemas.FIRE_KEY),
-                  broadcast_keys=True)
+    return upsert(base, owners.select(*schemas.FIRE_DAYS.fieldNames()), list(schemas.FIRE_KEY))
 
 
 # ---------------------------------------------------------------------- AQI

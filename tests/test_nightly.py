@@ -11,12 +11,20 @@ from emberline.plans import jobs, nightly
 def test_nightly_run_writes_each_stage(spark, data_root):
     report = jobs.nightly_run(spark, os.path.join(data_root, "sf0.001"))
     steps = {(r["step"], r["target"]): r for r in report.collect()}
-    for target in (nightly.RAW_AQI, nightly.RAW_WEATHER, nightly.RAW_FIRE):
+    for target in (nightly.NIGHTLY_AQI, nightly.NIGHTLY_WEATHER, nightly.NIGHTLY_FIRE):
         assert steps[next(k for k in steps if k[1] == target)]["rows"] > 0
     assert steps[("forecast", nightly.FIRE_FORECAST)]["rows"] > 0
     assert steps[("forecast", nightly.AQI_FORECAST_WITH_POLLUTANT)]["rows"] > 0
     assert ("snapshot", "all") in steps or ("snapshot", nightly.SNAPSHOT_HISTORICAL) in steps
     store = TableStore(spark)
-    fire = store.read(nightly.RAW_FIRE)
+    fire = store.read(nightly.NIGHTLY_FIRE)
     assert "month_start" in fire.columns
     assert spark.table(nightly.FIRE_ACTUAL_AND_FORECAST_VIEW).count() > 0
+
+
+def test_second_run_appends_no_observation_again(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    jobs.nightly_run(spark, tables)
+    before = TableStore(spark).read(nightly.NIGHTLY_AQI).count()
+    jobs.nightly_run(spark, tables)
+    assert TableStore(spark).read(nightly.NIGHTLY_AQI).count() == before

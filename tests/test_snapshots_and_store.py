@@ -68,7 +68,9 @@ def test_store_replace_keeps_old_when_empty_and_append_aligns(spark):
     first = spark.createDataFrame([(1, "x")], "id int, v string")
     store.overwrite("raw.test_table", first)
     kept = store.overwrite("raw.test_table", first.limit(0), skip_empty=True)
-    assert kept.count() == 1
+    # The empty result comes back as it is; the stored table stays.
+    assert kept.count() == 0
+    assert store.read("raw.test_table").count() == 1
     replaced = store.overwrite("raw.test_table", first.limit(0))
     assert replaced.count() == 0
     store.overwrite("raw.test_table", first)
