@@ -33,6 +33,14 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+def token_bytes(source: str) -> dict[int, bytes]:
+    """The bytes of each token id, special tokens included, from a tokenizer's JSON text."""
+    spec = json.loads(source)
+    byte_of = {letter: byte for byte, letter in byte_letters().items()}
+    plain = {number: bytes(map(byte_of.__getitem__, token)) for token, number in spec["model"]["vocab"].items()}
+    return plain | {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+
+
 class Words(dict):
     """Words and their packed ids, encoded when first asked for."""
 
@@ -51,9 +59,7 @@ class Bpe:
     def __init__(self, source: str):
         spec = json.loads(source)
         self.ids: dict[str, int] = spec["model"]["vocab"]
-        letters = byte_letters()
-        self.letters = {b: letters[b] for b in letters}
-        bytes_of = {c: b for b, c in letters.items()}
+        self.letters = byte_letters()
         #: For each merged token the rank of its merge and its two parts.
         self.made: dict[int, tuple[int, int, int]] = {}
         self.ranks: dict[tuple[int, int], int] = {}
@@ -67,14 +73,20 @@ class Bpe:
             if number in self.made or len(token) == 1:
                 self.endings.add_word(token, (number, len(token)))
         self.endings.make_automaton()
-        self.bytes = {n: bytes(map(bytes_of.__getitem__, t)) for t, n in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.bytes |= {n: t.encode() for t, n in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.words = regex.compile(WORDS).findall
         self.known = Words(self.word)
-        self.apart = cache(self._apart)
+        #: Whether two tokens can follow each other, by both ids in one number.
+        self.pairs: dict[int, bool] = {}
+
+    def apart(self, left: int, right: int) -> bool:
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
+        if known is None:
+            known = self.pairs[pair] = self._apart(left, right)
+        return known
 
     def _edge(self, token: int, part: int) -> list[tuple[int, float]]:
         """The pieces at one edge of a token while it is merged, latest first, each
@@ -136,13 +148,9 @@ class Bpe:
             words = self.words(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-            self.apart.cache_clear()
+            self.pairs.clear()
         return b"".join(map(self.known.__getitem__, words))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, memoryview(ids).cast("I"))).decode(errors="replace")
-
 
 @cache
 def tokenizer(source: str) -> Bpe:
@@ -176,12 +184,17 @@ def encoder(path: str | None = None):
 
 
 def decoder(path: str | None = None):
-    """Function from a column of packed token ids to their text; NULL gives an empty text."""
-    source = _source(path)
+    """Function from a column of packed token ids to their text.
+
+    NULL gives an empty text; bytes that are no UTF-8 become U+FFFD.
+    """
+    table = token_bytes(_source(path))
+
+    def text(ids: bytes) -> str:
+        return b"".join(map(table.__getitem__, memoryview(ids).cast("I"))).decode(errors="replace")
 
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = tokenizer(source)
-        return pa.array((bpe.decode(i.as_py() or b"") for i in ids), pa.string(), size=len(ids))
+        return pa.array((text(i.as_py()) for i in ids), pa.string(), size=len(ids))
 
     of = F.arrow_udf(decode, "string")
     # The JVM's coalesce stands between the two UDFs: ids that are used twice are then encoded once.
