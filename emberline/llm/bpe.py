@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers cut a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -81,13 +81,6 @@ class Bpe:
         #: Whether two tokens can follow each other, by both ids in one number.
         self.pairs: dict[int, bool] = {}
 
-    def apart(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        known = self.pairs.get(pair)
-        if known is None:
-            known = self.pairs[pair] = self._apart(left, right)
-        return known
-
     def _edge(self, token: int, part: int) -> list[tuple[int, float]]:
         """The pieces at one edge of a token while it is merged, latest first, each
         with the rank of the merge that uses it up."""
@@ -98,7 +91,7 @@ class Bpe:
             edge.append((token, until))
         return edge
 
-    def _apart(self, left: int, right: int) -> bool:
+    def apart(self, left: int, right: int) -> bool:
         """Whether two tokens stay two when their bytes are merged side by side.
 
         They don't if, at some time, the piece at the end of ``left`` and that at
@@ -128,10 +121,20 @@ class Bpe:
             return self.special[text].to_bytes(4, "little")
         letters = "".join(map(self.letters.__getitem__, text.encode()))
         last: list[tuple[int, int] | None] = [None] * (len(letters) + 1)
+        pairs = self.pairs
         for end, (token, length) in self.endings.iter(letters):
+            if last[end + 1] is not None:
+                continue
             start = end + 1 - length
-            if last[end + 1] is None and (not start or last[start] and self.apart(last[start][0], token)):
-                last[end + 1] = token, start
+            if start:
+                before = last[start][0]
+                pair = before << 32 | token
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = pairs[pair] = self.apart(before, token)
+                if not fits:
+                    continue
+            last[end + 1] = token, start
         ids, at = [], len(letters)
         while at:
             token, at = last[at]

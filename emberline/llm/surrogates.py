@@ -31,8 +31,9 @@ KINDS = {
               r"|(?<=\bMadame )[A-Z][a-z]+",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-#: Every entity but a name holds a digit or an @; names follow a form of address.
-HINT = re.compile(r"[\d@]|\b(?:Mrs?\.|Ms\.|Herr|Frau|Señora?|Monsieur|Madame) ")
+#: Every entity but a name holds a digit or an @; a name follows one of these forms of address.
+DIGIT_OR_AT = re.compile(r"[\d@]")
+ADDRESSES = ["Mr. ", "Mrs. ", "Ms. ", "Herr ", "Frau ", "Señor ", "Señora ", "Monsieur ", "Madame "]
 #: Parts of made-up names, by gender.
 NAME_STARTS = ["Al", "Ber", "Cor", "Dar", "El", "Fen", "Gal", "Hol", "Il", "Jor", "Kel", "Lor", "Mar", "Nor", "Or", "Per"]
 NAME_MIDDLES = ["", "an", "ber", "den", "eth", "il", "lan", "mer", "or", "ren", "sel", "tam", "ur", "ven", "wen", "yor"]
@@ -102,7 +103,7 @@ def written(kind: str, like: str, text: str) -> str:
 
 
 def found_in(text: str) -> list[tuple[str, str]]:
-    if not HINT.search(text):
+    if not DIGIT_OR_AT.search(text) and not any(map(text.__contains__, ADDRESSES)):
         return []
     return sorted({(m.lastgroup, canonical(m.lastgroup, m[0])) for m in ENTITY.finditer(text)})
 
