@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers cut a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+#: Pairs of tokens whose test result it remembers.
+REMEMBERED_PAIRS = 1_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -151,6 +153,7 @@ class Bpe:
             words = self.words(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        if len(self.pairs) > REMEMBERED_PAIRS:
             self.pairs.clear()
         return b"".join(map(self.known.__getitem__, words))
 
