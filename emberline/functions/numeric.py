@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def round_half_even(col: Column, places: int) -> Column:
     """Round to ``places`` decimals, a decimal tie going to the even digit.
 
-    The value is first rounded to 6 decimals at the scaled magnitude, which
+    The value is first rounded to 9 decimals at the scaled magnitude, which
     removes binary noise such as 2.675 being stored as 2.67499..., so the same
     decimal tie rounds the same way whatever the summation order was.
     """
     scale = float(10 ** places)
-    return F.when(col.isNotNull(), F.rint(F.round(col * F.lit(scale), 6)) / F.lit(scale))
+    return F.when(col.isNotNull(), F.rint(F.round(col * F.lit(scale), 9)) / F.lit(scale))
 
 
 def clip(col: Column, lo: float, hi: float) -> Column:

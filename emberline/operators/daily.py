@@ -8,6 +8,7 @@ the shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ def most_common(col: Column | str) -> Column:
     return F.mode(col, deterministic=True)
 
 
+def most_common_values(rows: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    """Per ``keys`` the :func:`most_common` value of each column, for groups of any size.
+
+    ``columns`` maps result names to columns of one type. Equal values are counted
+    first, so no task holds all values of a group.
+    """
+    value = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).alias("value"))
+                                for name, c in columns.items()])).alias("v")
+    counts = rows.select(*keys, value).groupBy(*keys, "v.name", "v.value").agg(
+        F.count(F.lit(1)).alias("n"))
+    best = F.struct((-F.col("n")).alias("n"), F.col("value"))
+    return counts.groupBy(*keys).agg(*[
+        F.min(F.when((F.col("name") == name) & F.col("value").isNotNull(), best))["value"].alias(name)
+        for name in columns])
+
+
 def _nulls_last(col: Column) -> list[Column]:
     """Sort key parts placing NULL after every value, with no NULL left in the key."""
     return [col.isNull(), F.coalesce(col, F.lit(""))]

@@ -4,10 +4,9 @@ Both joins avoid comparing every row with every city. Each city is expanded to
 the grid cells its search area covers (a bounded, small number per city), the
 other side is keyed by the single cell that holds its reference point, and an
 equi-join on the cell is followed by the exact test. Each (row, city) pair
-meets in exactly one cell, so no de-duplication is needed. Rows the grid cannot
-key (coordinates outside the usual ranges, or extents larger than the margin
-the city cells include) take an exact theta join, so results always equal the
-brute-force comparison.
+meets in exactly one cell, so no de-duplication is needed. Coordinates outside
+the usual ranges are wrapped onto the globe first, and large extents are keyed on
+coarser grids, so results equal a comparison of every row with every city.
 """
 
 from __future__ import annotations
@@ -18,23 +17,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.features import haversine_km
+from emberline.functions.numeric import clip
 from emberline.settings import AQI_RADIUS_KM, EARTH_RADIUS_KM, FIRE_BOX_DEGREES
 
 
-def _cell(value: Column, size: float) -> Column:
-    return F.floor(value / F.lit(size)).cast("long")
+def _cell(value: Column, size: float | Column) -> Column:
+    return F.floor(value / size).cast("long")
 
 
-def _cell_range(lo: Column, hi: Column, size: float) -> Column:
+def _cell_range(lo: Column, hi: Column, size: float | Column) -> Column:
     return F.sequence(_cell(lo, size), _cell(hi, size))
 
 
-# Cell held by every city, for rows the grid cannot key.
-_EVERY_CITY = -(2 ** 62)
+def _on_globe(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """The same place with latitude in -90..90 and longitude in -180..180.
 
-
-def _with_every_city_cell(cells: Column) -> Column:
-    return F.concat(cells, F.array(F.lit(_EVERY_CITY)))
+    A latitude beyond a pole goes on down the opposite meridian.
+    """
+    in_range = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+    turned = F.radians(lon + F.when(F.cos(F.radians(lat)) < 0, F.lit(180.0)).otherwise(F.lit(0.0)))
+    return (F.when(in_range, lat).otherwise(F.degrees(F.asin(F.sin(F.radians(lat))))),
+            F.when(in_range, lon).otherwise(F.degrees(F.atan2(F.sin(turned), F.cos(turned)))))
 
 
 # ------------------------------------------------------------------ radius
@@ -76,18 +79,11 @@ def radius_match(points: DataFrame, locations: DataFrame, km: float = AQI_RADIUS
     lon_cells = F.array_distinct(F.flatten(F.transform(
         intervals, lambda iv: _cell_range(iv[0], iv[1], size))))
     lat_cells = _cell_range(F.greatest(lat_lo, F.lit(-90.0)), F.least(lat_hi, F.lit(90.0)), size)
-    city_cells = (locs
-                  .withColumn("_cy", F.explode(_with_every_city_cell(lat_cells)))
-                  .withColumn("_cx", F.explode(F.when(F.col("_cy") == _EVERY_CITY,
-                                                      F.array(F.lit(_EVERY_CITY)))
-                                               .otherwise(lon_cells))))
-
-    # Points outside the usual coordinate ranges are compared with every city.
-    in_range = (F.col(lat).between(-90.0, 90.0) & F.col(lon).between(-180.0, 180.0))
-    every = F.lit(_EVERY_CITY).cast("long")
-    keyed = (points
-             .withColumn("_cy", F.when(in_range, _cell(F.col(lat), size)).otherwise(every))
-             .withColumn("_cx", F.when(in_range, _cell(F.col(lon), size)).otherwise(every)))
+    city_cells = (locs.withColumn("_cy", F.explode(lat_cells))
+                  .withColumn("_cx", F.explode(lon_cells)))
+
+    at_lat, at_lon = _on_globe(F.col(lat), F.col(lon))
+    keyed = points.withColumns({"_cy": _cell(at_lat, size), "_cx": _cell(at_lon, size)})
     dist = haversine_km(F.col(lat), F.col(lon), F.col("_clat"), F.col("_clon"), radius_km)
     matched = (keyed.join(city_cells, ["_cy", "_cx"], "inner")
                .withColumn("distance_km", dist)
@@ -95,66 +91,43 @@ def radius_match(points: DataFrame, locations: DataFrame, km: float = AQI_RADIUS
     return matched.drop("_cy", "_cx", "_clat", "_clon")
 
 
-def radius_match_brute_force(points: DataFrame, locations: DataFrame,
-                             km: float = AQI_RADIUS_KM, lat: str = "latitude",
-                             lon: str = "longitude") -> DataFrame:
-    """Compare each point with every city; for checking :func:`radius_match`."""
-    locs = locations.select("city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
-    dist = haversine_km(F.col(lat), F.col(lon), F.col("_clat"), F.col("_clon"))
-    return (points.join(locs, dist <= km, "inner").withColumn("distance_km", dist)
-            .drop("_clat", "_clon"))
-
-
 # --------------------------------------------------------------------- box
 
 
-def box_match(features: DataFrame, locations: DataFrame, degrees: float = FIRE_BOX_DEGREES,
-              max_extent: float = 1.0) -> DataFrame:
+def box_match(features: DataFrame, locations: DataFrame,
+              degrees: float = FIRE_BOX_DEGREES) -> DataFrame:
     """Pair each feature extent with every city whose ``±degrees`` box it touches.
 
     Boundaries count (``ymin <= lat+d``, ``ymax >= lat-d``, ``xmin <= lon+d``,
     ``xmax >= lon-d``); a NULL extent matches nothing. Adds ``city``.
 
-    Extents up to ``max_extent`` degrees across are keyed by the cell of their
-    lower-left corner; each city covers the cells of its box widened by
-    ``max_extent`` down and to the left. Larger extents take an exact theta join.
+    An extent is keyed by the cell of its lower-left corner, on the grid of the
+    first level that it fits: at level ``n`` extents are up to ``2**n`` degrees
+    across. Each city covers, at every level, the cells of its box widened that
+    far down and to the left. What of an extent lies beyond all cities' boxes
+    doesn't count for its level.
     """
-    size = degrees + max_extent
-    locs = locations.select("city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
-    touches = ((F.col("ymin") <= F.col("_clat") + degrees)
-               & (F.col("ymax") >= F.col("_clat") - degrees)
-               & (F.col("xmin") <= F.col("_clon") + degrees)
-               & (F.col("xmax") >= F.col("_clon") - degrees))
-    lat_cells = _cell_range(F.col("_clat") - (degrees + max_extent), F.col("_clat") + degrees,
-                            size)
-    lon_cells = _cell_range(F.col("_clon") - (degrees + max_extent), F.col("_clon") + degrees,
-                            size)
-    city_cells = (locs
-                  .withColumn("_cy", F.explode(_with_every_city_cell(lat_cells)))
-                  .withColumn("_cx", F.explode(F.when(F.col("_cy") == _EVERY_CITY,
-                                                      F.array(F.lit(_EVERY_CITY)))
-                                               .otherwise(lon_cells))))
-
-    extent_ok = (F.col("xmin").isNotNull() & F.col("ymin").isNotNull()
-                 & F.col("xmax").isNotNull() & F.col("ymax").isNotNull())
-    small = (extent_ok & (F.col("xmax") - F.col("xmin") <= max_extent)
-             & (F.col("ymax") - F.col("ymin") <= max_extent)
-             & F.col("xmin").between(-1.0e6, 1.0e6) & F.col("ymin").between(-1.0e6, 1.0e6))
-    # Large extents (and out-of-range ones) are compared with every city.
-    every = F.lit(_EVERY_CITY).cast("long")
-    keyed = (features.where(extent_ok)
-             .withColumn("_cy", F.when(small, _cell(F.col("ymin"), size)).otherwise(every))
-             .withColumn("_cx", F.when(small, _cell(F.col("xmin"), size)).otherwise(every)))
-    matched = keyed.join(city_cells, ["_cy", "_cx"], "inner").where(touches)
-    return matched.drop("_cy", "_cx", "_clat", "_clon")
-
-
-def box_match_brute_force(features: DataFrame, locations: DataFrame,
-                          degrees: float = FIRE_BOX_DEGREES) -> DataFrame:
-    """Compare each feature with every city; for checking :func:`box_match`."""
+    levels = math.ceil(math.log2(360 + 2 * degrees)) + 1
     locs = locations.select("city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
     touches = ((F.col("ymin") <= F.col("_clat") + degrees)
                & (F.col("ymax") >= F.col("_clat") - degrees)
                & (F.col("xmin") <= F.col("_clon") + degrees)
                & (F.col("xmax") >= F.col("_clon") - degrees))
-    return features.join(locs, touches, "inner").drop("_clat", "_clon")
+    # Slightly wider than an extent of the level, so rounding never loses a match.
+    reach = F.pow(F.lit(2.0), F.col("_level")) * 1.000001
+    size = reach + 2 * degrees
+    city_cells = (locs.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+                  .withColumn("_cy", F.explode(_cell_range(
+                      F.col("_clat") - degrees - reach, F.col("_clat") + degrees, size)))
+                  .withColumn("_cx", F.explode(_cell_range(
+                      F.col("_clon") - degrees - reach, F.col("_clon") + degrees, size))))
+
+    left, right = (clip(F.col(c), -180.0 - degrees, 180.0 + degrees) for c in ("xmin", "xmax"))
+    low, high = (clip(F.col(c), -90.0 - degrees, 90.0 + degrees) for c in ("ymin", "ymax"))
+    across = F.greatest(right - left, high - low, F.lit(1.0))
+    keyed = (features.where(F.col("xmin").isNotNull() & F.col("ymin").isNotNull()
+                            & F.col("xmax").isNotNull() & F.col("ymax").isNotNull())
+             .withColumn("_level", F.ceil(F.log2(across)).cast("int"))
+             .withColumns({"_cy": _cell(low, size), "_cx": _cell(left, size)}))
+    matched = keyed.join(city_cells, ["_level", "_cy", "_cx"], "inner").where(touches)
+    return matched.drop("_level", "_cy", "_cx", "_clat", "_clon")

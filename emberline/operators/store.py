@@ -2,8 +2,11 @@
 
 Every replacing write goes to a fresh version folder under the warehouse root
 and then repoints the catalog table, so a job never overwrites the files it
-reads and readers never see a half-written table. Appends add files to the
-current version. Tables are external Parquet tables named ``<layer>.<table>``
+reads and readers never see a half-written table. Partitioned tables change one
+partition at a time: its new rows get a folder of their own, to which the catalog's
+partition is then pointed. Appends add files to the current version. Superseded
+folders stay, so running readers finish and a table can be set back; their owner
+clears them. Tables are external Parquet tables named ``<layer>.<table>``
 (layers ``raw``, ``analytics``, ``snapshot``).
 """
 
@@ -17,12 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from emberline.operators.snapshot import snapshot_merge
 from emberline.session import checkpointed, warehouse_root
 
 
+# Partition column of type-2 histories, and its value for rows that are still open.
+_CLOSED, _OPEN = "closed_month", "open"
+
+
 def _version() -> str:
     now = _dt.datetime.now(_dt.timezone.utc)
     return f"v{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -58,24 +64,21 @@ class TableStore:
             .where(F.col("col_name") == "Location").collect()
         return rows[0]["data_type"] if rows else None
 
-    def _register(self, name: str, path: str, schema: T.StructType | None = None) -> None:
-        db = name.split(".")[0] if "." in name else None
-        if db:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    def _create_database(self, name: str) -> None:
+        if "." in name:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+
+    def _register(self, name: str, path: str) -> None:
+        self._create_database(name)
         if self.exists(name):
-            new = self.spark.read.parquet(path).schema if schema is None else schema
+            new = self.spark.read.parquet(path).schema
             if not self.partition_columns(name) and _types(self.read(name).schema) == _types(new):
                 # The table changes over in one step, so readers always find one.
                 self.spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)
                 return
             self.spark.sql(f"DROP TABLE {_quote(name)}")
-        if schema is None:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
-        else:
-            self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-        if self.partition_columns(name):
-            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.createTable(name, path=path, source="parquet")
 
     def _new_path(self, name: str) -> str:
         return posixpath.join(self.root, *name.split("."), _version())
@@ -114,101 +117,91 @@ class TableStore:
         self.spark.catalog.refreshTable(name)
         return self.read(name)
 
-    def replace_with(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new version computed from the current one (upsert, snapshot)."""
-        return self.overwrite(name, df)
-
     # ------------------------------------------------- partitioned tables
 
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
 
-    def upsert_partitions(self, name: str, batch: DataFrame, keys: Sequence[str],
-                          partition_name: str, partition_value: Column,
-                          initial: DataFrame | None = None,
-                          columns: Sequence[str] | None = None) -> DataFrame:
-        """Upsert ``batch`` into a partitioned table, rewriting only the partitions it touches.
-
-        The table is stored partitioned by ``partition_name`` = ``partition_value``,
-        an expression of key columns (for example the month of ``date``), so
-        all rows of a key share a partition. Only the partitions holding batch
-        keys are read (partition pruning), merged with :func:`upsert`,
-        materialized, and written back with dynamic partition overwrite; the
-        rest of the table is not rewritten. A table not yet stored this way is
-        laid out once, from its current rows or from ``initial``. Returns the
-        table's ``columns``, without the partition column.
-        """
-        cols = list(columns or batch.columns)
-        part = {partition_name: partition_value}
-        if not self.exists(name) or self.partition_columns(name) != [partition_name]:
-            source = self.read(name) if self.exists(name) else \
-                (initial if initial is not None else batch.limit(0))
-            path = self._new_path(name)
-            source.select(*cols).withColumns(part).write.partitionBy(partition_name).parquet(path)
-            self._register(name, path)
-        location = self.location(name)
-        staged = checkpointed(batch.select(*cols).withColumns(part))
-        # The touched partitions: the batch's distinct partition values (a few months).
-        touched = [r[0] for r in staged.select(partition_name).distinct().collect()]
-        if not touched:
-            return self.read(name).select(*cols)
-        current = self.read(name)
-        in_touched = F.col(partition_name).isin([v for v in touched if v is not None])
-        if any(v is None for v in touched):
-            in_touched = in_touched | F.col(partition_name).isNull()
-        merged = upsert(current.where(in_touched).select(*cols, partition_name),
-                        staged.select(*cols, partition_name), keys)
-        merged = checkpointed(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_name).parquet(location))
+    def create_partitioned(self, name: str, rows: DataFrame, part: str) -> None:
+        """Replace the table by ``rows``, stored by the text column ``part``."""
+        path = self._new_path(name)
+        rows.write.partitionBy(part).parquet(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        self._create_database(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        self.spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet "
+                       f"PARTITIONED BY (`{part}`) LOCATION '{path}'")
         self.spark.catalog.recoverPartitions(name)
+
+    def replace_partitions(self, name: str, rows: DataFrame, part: str, values: Sequence[str]) -> None:
+        """Let ``rows`` be all rows of the partitions ``values``, in that order; others stay.
+
+        ``rows`` should be materialized. A partition left without rows goes.
+        """
+        path = self._new_path(name)
+        rows.write.partitionBy(part).parquet(path)
+        filled = {r[0] for r in rows.select(part).distinct().collect()}
+        for value in values:
+            table, spec = f"ALTER TABLE {_quote(name)}", f"PARTITION (`{part}` = '{value}')"
+            if value in filled:
+                folder = f"LOCATION '{posixpath.join(path, f'{part}={value}')}'"
+                self.spark.sql(f"{table} ADD IF NOT EXISTS {spec} {folder}")
+                self.spark.sql(f"{table} {spec} SET {folder}")
+            else:
+                self.spark.sql(f"{table} DROP IF EXISTS {spec}")
         self.spark.catalog.refreshTable(name)
+
+    def upsert_by_month(self, name: str, batch: DataFrame, keys: Sequence[str], initial: DataFrame,
+                        date: str = "date") -> DataFrame:
+        """Upsert ``batch`` into a table stored by the month of its key column ``date``.
+
+        Only the months that hold batch keys are read, merged with :func:`upsert`
+        and written. A table not yet stored this way is laid out once, from its
+        current rows or from ``initial``. Returns the columns of ``batch``.
+        """
+        part, cols = "month_start", batch.columns
+        month = F.coalesce(F.date_format(F.trunc(date, "month"), "yyyy-MM-dd"), F.lit("none"))
+        if not self.exists(name) or self.partition_columns(name) != [part]:
+            source = self.read(name) if self.exists(name) else initial
+            self.create_partitioned(name, source.select(*cols).withColumn(part, month), part)
+        staged = checkpointed(batch.withColumn(part, month))
+        touched = sorted(r[0] for r in staged.select(part).distinct().collect())
+        if touched:
+            current = self.read(name).where(F.col(part).isin(touched))
+            self.replace_partitions(name, checkpointed(upsert(current, staged, keys)), part, touched)
         return self.read(name).select(*cols)
 
+    def start_snapshot(self, name: str, empty: DataFrame) -> None:
+        """Begin the type-2 history ``name`` anew, without rows."""
+        self.create_partitioned(name, empty.withColumn(_CLOSED, F.lit(_OPEN)), _CLOSED)
 
     def merge_snapshot(self, name: str, source: DataFrame, key: Column,
                        run_ts, empty: DataFrame) -> DataFrame:
         """Merge ``source`` into the type-2 history ``name``, rewriting only what changes.
 
-        The history is stored partitioned by ``closed_month`` (the month of
-        ``valid_to``, NULL while a row is open). Closed rows never take part
-        in a merge, so only the open partition is read; it is rewritten
-        together with the months that receive newly closed rows (their
-        existing rows are carried over). ``empty`` is an empty history with
-        the right columns, used the first time. Returns the whole history.
+        The history is stored by the month in which its rows were closed. Closed
+        rows never take part in a merge, so only the open rows are read and
+        written again, and the months that gain closed rows. Those months change
+        first: if the job stops before the open rows do, running it again gives
+        the same history. ``empty`` is an empty history with the right columns,
+        used the first time. Returns the whole history.
         """
-        part = "closed_month"
         cols = empty.columns
-        month = F.trunc(F.col("valid_to"), "month")
-        # Explicit schema: with only open rows the partition type cannot be inferred.
-        schema = T.StructType(empty.schema.fields + [T.StructField(part, T.DateType())])
-        if not self.exists(name) or self.partition_columns(name) != [part]:
-            # First use: merge into the whole history and lay it out by closing month.
-            history = self.read(name).select(*cols) if self.exists(name) else empty
-            merged = snapshot_merge(history, source, key, run_ts)
-            path = self._new_path(name)
-            merged.withColumn(part, month).write.partitionBy(part).parquet(path)
-            try:
-                self._register(name, path, schema)
-            except AnalysisException:
-                # An empty history leaves no data file to read the schema from.
-                path = self._new_path(name)
-                merged.limit(0).write.parquet(path)
-                self._register(name, path)
-            return self.read(name).select(*cols)
-        location = self.location(name)
-        history = self.spark.read.schema(schema).parquet(location)
-        open_rows = history.where(F.col(part).isNull()).select(*cols)
-        merged = checkpointed(snapshot_merge(open_rows, source, key, run_ts)
-                              .withColumn(part, month))
-        months = [r[0] for r in merged.select(part).distinct().collect() if r[0] is not None]
-        carried = history.where(F.col(part).isin(months)).select(*cols, part)
-        rows = checkpointed(merged.select(*cols, part).unionByName(carried))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(location))
-        self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-        return self.spark.read.schema(schema).parquet(location).select(*cols)
+        if not self.exists(name) or self.partition_columns(name) != [_CLOSED]:
+            self.start_snapshot(name, empty)
+        history = self.read(name)
+        month = F.coalesce(F.date_format("valid_to", "yyyy-MM"), F.lit(_OPEN))
+        merged = checkpointed(snapshot_merge(history.where(F.col(_CLOSED) == _OPEN).select(*cols),
+                                             source, key, run_ts).withColumn(_CLOSED, month))
+        closed = merged.where(F.col(_CLOSED) != _OPEN)
+        months = sorted(r[0] for r in closed.select(_CLOSED).distinct().collect())
+        rows = merged
+        if months:
+            earlier = history.where(F.col(_CLOSED).isin(months)).join(
+                closed.select("scd_id", "valid_to"), ["scd_id", "valid_to"], "left_anti")
+            rows = checkpointed(merged.unionByName(earlier))
+        self.replace_partitions(name, rows, _CLOSED, [*months, _OPEN])
+        return self.read(name).select(*cols)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

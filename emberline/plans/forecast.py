@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emberline.functions.features import fire_adjusted_aqi, one_year_ago
 from emberline.functions.numeric import clip, positive_part, round_half_even
 from emberline.functions.parsing import strip_space
-from emberline.operators.daily import most_common
+from emberline.operators.daily import most_common_values
 from emberline.operators.latest import latest_version
 from emberline.session import checkpointed
 from emberline.settings import (
@@ -217,9 +217,9 @@ def relative_day_shape(fire_days: DataFrame, as_of: _dt.date,
 
 def mode_profiles(fire_days: DataFrame, cols: Sequence[str] = FIRE_MODE_COLUMNS):
     """Per city and month the modes (with a presence marker), and per city the overall modes."""
-    by_month = fire_days.groupBy("city", F.month("date").alias("month")).agg(
-        F.lit(True).alias("_month_seen"), *[most_common(c).alias(f"month_{c}") for c in cols])
-    overall = fire_days.groupBy("city").agg(*[most_common(c).alias(f"all_{c}") for c in cols])
+    by_month = most_common_values(fire_days.withColumn("month", F.month("date")), ["city", "month"],
+                                  {f"month_{c}": c for c in cols}).withColumn("_month_seen", F.lit(True))
+    overall = most_common_values(fire_days, ["city"], {f"all_{c}": c for c in cols})
     return by_month, overall
 
 
@@ -295,22 +295,36 @@ def aqi_history(aqi_days: DataFrame, weather_days: DataFrame, as_of: _dt.date,
     return aqi.join(weather, ["date", "city"], "left")
 
 
-def scaling_bounds(history: DataFrame) -> DataFrame:
-    """One row: per weather column the fill value (mean), bounds and degeneracy, plus row count.
+def aqi_profile(history: DataFrame) -> DataFrame:
+    """Per city and trimmed pollutant: counts and sums from which every part of the AQI forecast follows.
+
+    Written once as a checkpoint of one row per city and pollutant, so the AQI and
+    weather tables are joined once however many parts read the profile.
+    """
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("aqi").alias("aqi")]
+    for c, short, _ in WEATHER_INPUTS:
+        aggs += [F.sum(c).alias(short), F.count(c).alias(f"{short}_n"), F.min(c).alias(f"{short}_min"),
+                 F.max(c).alias(f"{short}_max")]
+    return checkpointed(history.groupBy("city", strip_space(F.col("parameter")).alias("parameter"))
+                        .agg(*aggs))
+
+
+def scaling_bounds(profile: DataFrame) -> DataFrame:
+    """One row: per weather column the fill value (mean) and bounds, plus the history's row count.
 
     Filling NULLs with the mean cannot move the bounds, so they are the plain
     minimum and maximum.
     """
-    aggs = [F.count(F.lit(1)).alias("history_rows")]
-    for c, _, _ in WEATHER_INPUTS:
-        aggs += [F.avg(c).alias(f"{c}__fill"), F.min(c).alias(f"{c}__min"),
-                 F.max(c).alias(f"{c}__max")]
-    return history.agg(*aggs)
+    aggs = [F.coalesce(F.sum("n"), F.lit(0)).alias("history_rows")]
+    for c, short, _ in WEATHER_INPUTS:
+        aggs += [_mean(F.sum(short), F.sum(f"{short}_n")).alias(f"{c}__fill"),
+                 F.min(f"{short}_min").alias(f"{c}__min"), F.max(f"{short}_max").alias(f"{c}__max")]
+    return profile.agg(*aggs)
 
 
-def scaling_bounds_rows(history: DataFrame) -> DataFrame:
+def scaling_bounds_rows(profile: DataFrame) -> DataFrame:
     """The bounds as one row per weather column."""
-    b = scaling_bounds(history)
+    b = scaling_bounds(profile)
     rows = F.explode(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}__fill").alias("fill_value"),
         F.col(f"{c}__min").alias("min_value"), F.col(f"{c}__max").alias("max_value"),
@@ -319,53 +333,48 @@ def scaling_bounds_rows(history: DataFrame) -> DataFrame:
     return b.select(rows.alias("r")).select("r.*")
 
 
-def _bounds_scalars(history: DataFrame) -> dict:
+def _bounds_scalars(profile: DataFrame) -> dict:
     """The single row of :func:`scaling_bounds`, as Python values."""
-    return scaling_bounds(history).first().asDict()
+    return scaling_bounds(profile).first().asDict()
 
 
-def city_weather_factor(history: DataFrame, bounds: dict | None = None) -> DataFrame:
+def city_weather_factor(profile: DataFrame, bounds: dict | None = None) -> DataFrame:
     """Per city: mean scaled wind, temperature and precipitation and both factor forms.
 
-    A degenerate column (all NULL or constant) scales to 0; the simple factor
-    is 0 for every city when any column is degenerate.
+    Missing values count as the column's mean. A degenerate column (all NULL or
+    constant) scales to 0; the simple factor is 0 for every city when any column
+    is degenerate.
     """
-    b = bounds or _bounds_scalars(history)
-    degenerate = {}
-    scaled = {}
+    b = bounds or _bounds_scalars(profile)
+    scaled, degenerate = {}, False
     for c, short, _ in WEATHER_INPUTS:
         fill, lo, hi = b[f"{c}__fill"], b[f"{c}__min"], b[f"{c}__max"]
-        degenerate[c] = fill is None or lo == hi
-        if degenerate[c]:
-            scaled[short] = F.lit(0.0)
+        if fill is None or lo == hi:
+            scaled[short], degenerate = F.lit(0.0), True
         else:
-            filled = F.coalesce(F.col(c), F.lit(fill))
-            scaled[short] = (filled - F.lit(lo)) / F.lit(hi - lo)
-    per_city = history.groupBy("city").agg(*[F.avg(v).alias(k) for k, v in scaled.items()])
+            n = F.sum("n")
+            filled = F.coalesce(F.sum(short), F.lit(0.0)) + (n - F.sum(f"{short}_n")) * F.lit(fill)
+            scaled[short] = (filled / n - F.lit(lo)) / F.lit(hi - lo)
+    per_city = profile.groupBy("city").agg(*[v.alias(k) for k, v in scaled.items()])
     guarded = (F.lit(0.5) * F.col("wind") + F.lit(0.3) * F.col("temp")
                + F.lit(0.2) * (F.lit(1.0) - F.col("precip")))
-    simple = F.lit(0.0) if any(degenerate.values()) else guarded
+    simple = F.lit(0.0) if degenerate else guarded
     return per_city.select("city", "wind", "temp", "precip", guarded.alias("factor_guarded"),
                            simple.alias("factor_simple"))
 
 
-def base_aqi(history: DataFrame) -> DataFrame:
+def base_aqi(profile: DataFrame) -> DataFrame:
     """Per city: number of history rows and their mean AQI."""
-    return history.groupBy("city").agg(F.count(F.lit(1)).alias("history_rows"),
-                                       F.avg("aqi").alias("base_aqi"))
+    return profile.groupBy("city").agg(F.sum("n").alias("history_rows"),
+                                       _mean(F.sum("aqi"), F.sum("n")).alias("base_aqi"))
 
 
-def dominant_pollutant(history: DataFrame) -> DataFrame:
-    """Per city: the trimmed pollutant with the highest mean AQI (smallest name on a tie)."""
-    cities = history.select("city").distinct()
-    named = history.withColumn("pollutant", strip_space(F.col("parameter"))) \
-        .where(F.col("pollutant").isNotNull())
-    means = named.groupBy("city", "pollutant").agg(F.avg("aqi").alias("mean_aqi"))
-    best = means.groupBy("city").agg(F.min_by(
-        F.struct("pollutant", "mean_aqi"),
-        F.struct((-F.col("mean_aqi")).alias("k"), F.col("pollutant"))).alias("b"))
-    return cities.join(best, "city", "left").select(
-        "city", F.col("b.pollutant").alias("parameter"), F.col("b.mean_aqi").alias("mean_aqi"))
+def dominant_pollutant(profile: DataFrame) -> DataFrame:
+    """Per city: the pollutant with the highest mean AQI (smallest name on a tie), NULL without any."""
+    mean = F.col("aqi") / F.col("n")
+    best = F.struct((-mean).alias("k"), F.col("parameter"))
+    return profile.groupBy("city").agg(F.min(F.when(F.col("parameter").isNotNull(), best)).alias("b")) \
+        .select("city", F.col("b.parameter").alias("parameter"), (-F.col("b.k")).alias("mean_aqi"))
 
 
 def latest_fire_forecast(runs: DataFrame) -> DataFrame:
@@ -385,13 +394,13 @@ def _empty_like(df: DataFrame) -> DataFrame:
 def aqi_forecast_simple(aqi_days: DataFrame, weather_days: DataFrame,
                         fire_forecast_rows: DataFrame, as_of: _dt.date) -> DataFrame:
     """Base AQI plus weather-weighted fire impact; no defaults and no clamping."""
-    history = aqi_history(aqi_days, weather_days, as_of)
-    bounds = _bounds_scalars(history)
+    profile = aqi_profile(aqi_history(aqi_days, weather_days, as_of))
+    bounds = _bounds_scalars(profile)
     fire = fire_forecast_rows.select("date", "city", "incident_count", "total_acres")
     if not bounds["history_rows"]:
         fire = _empty_like(fire)
-    factor = city_weather_factor(history, bounds).select("city", "factor_simple")
-    base = base_aqi(history).select("city", "base_aqi")
+    factor = city_weather_factor(profile, bounds).select("city", "factor_simple")
+    base = base_aqi(profile).select("city", "base_aqi")
     rows = fire.join(base, "city", "left").join(factor, "city", "left")
     aqi = fire_adjusted_aqi(F.col("base_aqi"), F.col("incident_count"), F.col("total_acres"),
                             F.col("factor_simple"))
@@ -404,14 +413,14 @@ def aqi_forecast_with_pollutant(aqi_days: DataFrame, weather_days: DataFrame,
                                 fire_forecast_rows: DataFrame, as_of: _dt.date,
                                 default_base: float = 50.0) -> DataFrame:
     """Guarded AQI forecast clamped to 0..500, with each city's dominant pollutant."""
-    history = aqi_history(aqi_days, weather_days, as_of)
-    bounds = _bounds_scalars(history)
+    profile = aqi_profile(aqi_history(aqi_days, weather_days, as_of))
+    bounds = _bounds_scalars(profile)
     fire = fire_forecast_rows.select("date", "city", "incident_count", "total_acres")
     if not bounds["history_rows"]:
         fire = _empty_like(fire)
-    factor = city_weather_factor(history, bounds).select("city", "factor_guarded")
-    base = base_aqi(history).select("city", "base_aqi")
-    pollutant = dominant_pollutant(history).select("city", "parameter")
+    factor = city_weather_factor(profile, bounds).select("city", "factor_guarded")
+    base = base_aqi(profile).select("city", "base_aqi")
+    pollutant = dominant_pollutant(profile).select("city", "parameter")
     rows = (fire.join(base, "city", "left").join(factor, "city", "left")
             .join(pollutant, "city", "left"))
     aqi = fire_adjusted_aqi(F.coalesce(F.col("base_aqi"), F.lit(default_base)),

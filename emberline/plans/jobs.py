@@ -17,9 +17,10 @@ from emberline import schemas
 from emberline.functions import features as X
 from emberline.functions.parsing import fire_date_text
 from emberline.operators.daily import daily_aqi_by_site as _daily_aqi_by_site
-from emberline.operators.daily import most_common
+from emberline.operators.daily import most_common_values
 from emberline.operators.quality import check_not_null, check_unique
 from emberline.operators.running import running_totals, sort_nulls_last
+from emberline.operators.snapshot import empty_history
 from emberline.operators.spatial import box_match, radius_match
 from emberline.operators.store import TableStore
 from emberline.plans import forecast as fc
@@ -29,6 +30,7 @@ from emberline.plans.nightly import (
     FORECAST_ANALYTICS, HISTORICAL_ANALYTICS, RAW_AQI, RAW_FIRE, RAW_WEATHER, REALTIME_ANALYTICS,
     SNAPSHOT_FORECAST, SNAPSHOT_HISTORICAL, SNAPSHOT_REALTIME,
 )
+from emberline.session import checkpointed
 from emberline.settings import DEFAULT_AS_OF, FIRE_MODE_COLUMNS
 from emberline.sources import payloads as src
 from emberline.sources.tables import Tables
@@ -137,10 +139,9 @@ def fire_history_backfill(spark, tables_dir, as_of=AS_OF):
 def high_impact_fire_days(spark, tables_dir, as_of=AS_OF):
     """High-tier fire days of the backfilled daily table with the running burned area."""
     t = _t(spark, tables_dir)
-    daily = ingest.fire_history_backfill(t.fire_history_pages, t.locations, as_of)
+    daily = checkpointed(ingest.fire_history_backfill(t.fire_history_pages, t.locations, as_of))
     running = running_totals(daily, ["city"], "date", [F.col("incident_count")],
-                             sums={"cumulative_wildfire_area": F.col("total_acres")},
-                             materialize=True)
+                             sums={"cumulative_wildfire_area": F.col("total_acres")})
     tier = X.daily_impact_tier(F.col("incident_count"), F.col("total_acres"))
     out = running.withColumns({
         "wildfire_risk_score": X.wildfire_risk_score(
@@ -304,22 +305,22 @@ def aqi_with_weather(spark, tables_dir, as_of=AS_OF):
 
 def base_aqi_by_city(spark, tables_dir, as_of=AS_OF):
     """Mean history AQI per city."""
-    return fc.base_aqi(_history(spark, tables_dir, as_of))
+    return fc.base_aqi(fc.aqi_profile(_history(spark, tables_dir, as_of)))
 
 
 def weather_scaling_bounds(spark, tables_dir, as_of=AS_OF):
     """Fill values and min-max bounds of the three weather inputs."""
-    return fc.scaling_bounds_rows(_history(spark, tables_dir, as_of))
+    return fc.scaling_bounds_rows(fc.aqi_profile(_history(spark, tables_dir, as_of)))
 
 
 def city_weather_factor(spark, tables_dir, as_of=AS_OF):
     """Per-city weather factor, simple and guarded."""
-    return fc.city_weather_factor(_history(spark, tables_dir, as_of))
+    return fc.city_weather_factor(fc.aqi_profile(_history(spark, tables_dir, as_of)))
 
 
 def dominant_pollutant(spark, tables_dir, as_of=AS_OF):
     """Per-city pollutant with the highest mean AQI."""
-    return fc.dominant_pollutant(_history(spark, tables_dir, as_of))
+    return fc.dominant_pollutant(fc.aqi_profile(_history(spark, tables_dir, as_of)))
 
 
 def latest_fire_forecast(spark, tables_dir):
@@ -338,7 +339,7 @@ def latest_aqi_forecast(spark, tables_dir):
 def city_fire_modes(spark, tables_dir):
     """Most common incident, agency and source over each city's whole fire history."""
     fire = _t(spark, tables_dir).fire_days
-    return fire.groupBy("city").agg(*[most_common(c).alias(c) for c in FIRE_MODE_COLUMNS])
+    return most_common_values(fire, ["city"], {c: c for c in FIRE_MODE_COLUMNS})
 
 
 def daily_aqi_by_site(spark, tables_dir):
@@ -530,6 +531,15 @@ def _filtered(t: Tables, cond_weather, cond_aqi, cond_fire):
         t.fire_days.where(cond_fire)
 
 
+def _snapshot(spark, name: str, runs: list[tuple[DataFrame, _dt.datetime]], key) -> DataFrame:
+    """Begin a stored history anew and merge each nightly run's table into it."""
+    store, empty = TableStore(spark), empty_history(spark, runs[0][0].schema)
+    store.start_snapshot(name, empty)
+    for source, run_ts in runs:
+        history = store.merge_snapshot(name, checkpointed(source), key, run_ts, empty)
+    return history
+
+
 def snapshot_historical_analytics(spark, tables_dir):
     """Type-2 history of the historical analytics table over two nightly runs."""
     t = _t(spark, tables_dir)
@@ -538,9 +548,9 @@ def snapshot_historical_analytics(spark, tables_dir):
     run1 = models.historical_analytics(models.historical_transform(*_filtered(t, upto, upto, upto)))
     run2 = models.historical_analytics(models.historical_transform(
         *_filtered(t, since, since, since)))
-    hist = snapshots.replay([(run1, _ts(_dt.date(2026, 7, 1))), (run2, _ts(_dt.date(2026, 7, 2)))],
-                            snapshots.daily_key())
-    return TableStore(spark).overwrite(SNAPSHOT_HISTORICAL, hist)
+    return _snapshot(spark, SNAPSHOT_HISTORICAL, [(run1, _ts(_dt.date(2026, 7, 1))),
+                                                  (run2, _ts(_dt.date(2026, 7, 2)))],
+                     snapshots.daily_key())
 
 
 def snapshot_realtime_analytics(spark, tables_dir):
@@ -550,8 +560,7 @@ def snapshot_realtime_analytics(spark, tables_dir):
     for day in (_dt.date(2026, 6, 30), _dt.date(2026, 7, 1)):
         runs.append((models.realtime_analytics(t.weather_days, t.aqi_days, t.fire_days, day),
                      _ts(day)))
-    hist = snapshots.replay(runs, snapshots.daily_key())
-    return TableStore(spark).overwrite(SNAPSHOT_REALTIME, hist)
+    return _snapshot(spark, SNAPSHOT_REALTIME, runs, snapshots.daily_key())
 
 
 def snapshot_forecast_analytics(spark, tables_dir):
@@ -561,9 +570,9 @@ def snapshot_forecast_analytics(spark, tables_dir):
     run1 = models.forecast_analytics(models.forecast_transform(
         t.fire_forecast_runs.where(early), t.aqi_forecast_runs.where(early)))
     run2 = models.forecast_analytics(_forecast_transform(t))
-    hist = snapshots.replay([(run1, _ts(_dt.date(2026, 6, 30))), (run2, _ts(_dt.date(2026, 7, 1)))],
-                            snapshots.forecast_key())
-    return TableStore(spark).overwrite(SNAPSHOT_FORECAST, hist)
+    return _snapshot(spark, SNAPSHOT_FORECAST, [(run1, _ts(_dt.date(2026, 6, 30))),
+                                                (run2, _ts(_dt.date(2026, 7, 1)))],
+                     snapshots.forecast_key())
 
 
 # ------------------------------------------------------------ orchestration

@@ -100,13 +100,11 @@ def historical_transform(weather_days: DataFrame, aqi_days: DataFrame,
     return joined.select(*HISTORICAL_TRANSFORM_COLUMNS)
 
 
-def historical_analytics(transform: DataFrame, materialize: bool = True) -> DataFrame:
+def historical_analytics(transform: DataFrame) -> DataFrame:
     """Daily flags, running fire totals, running pollutant-day counts, tiers and scores.
 
     Running values follow each city's rows by date, site name and pollutant
-    (NULLs last); the pollutant count restarts per (city, pollutant). With
-    ``materialize`` each of the two running-total stages is checkpointed once
-    (see :func:`~emberline.operators.running.running_totals`).
+    (NULLs last); the pollutant count restarts per (city, pollutant).
     """
     df = transform.withColumnRenamed("parameter", "aqi_parameter")
     df = df.withColumns({
@@ -119,15 +117,15 @@ def historical_analytics(transform: DataFrame, materialize: bool = True) -> Data
     })
     tie_break = [c for c in df.columns if c not in ("city", "date", "site_name", "aqi_parameter")]
     within = sort_nulls_last(["site_name", "aqi_parameter"] + tie_break)
+    daily = df
     df = running_totals(df, ["city"], "date", within,
                         sums={"cumulative_incidents": F.col("incident_count"),
-                              "cumulative_wildfire_area": F.col("total_acres")},
-                        materialize=materialize)
+                              "cumulative_wildfire_area": F.col("total_acres")})
     # Identical rows pair their lower running sums with their lower counts.
     within_param = sort_nulls_last(["site_name"] + tie_break
                                    + ["cumulative_incidents", "cumulative_wildfire_area"])
     df = running_totals(df, ["city", "aqi_parameter"], "date", within_param,
-                        sums={}, counts=["days_in_aqi_parameter_type"], materialize=materialize)
+                        sums={}, counts=["days_in_aqi_parameter_type"], source=daily)
     df = df.withColumn("cumulative_high_impact_area", X.cumulative_high_impact_area(
         F.col("cumulative_incidents"), F.col("cumulative_wildfire_area")))
     return df.select(*HISTORICAL_ANALYTICS_COLUMNS)

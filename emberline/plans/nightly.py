@@ -142,19 +142,15 @@ def nightly(spark: SparkSession, store: TableStore, tables, as_of: _dt.date,
     report.add("append", NIGHTLY_AQI, _count(aqi), None)
     # Raw weather and fire tables are partitioned by month; an upsert rewrites
     # only the months its batch touches.
-    month = {"partition_name": "month_start",
-             "partition_value": F.trunc(F.col("date"), "month")}
     weather_batch = reject_repeated_keys(
         ingest.weather_increment_batch(tables.weather_payloads, tables.locations)
         .select(*schemas.WEATHER_COLUMNS), list(schemas.WEATHER_KEY))
-    weather = store.upsert_partitions(NIGHTLY_WEATHER, weather_batch, list(schemas.WEATHER_KEY),
-                                      **month, initial=tables.weather_days,
-                                      columns=schemas.WEATHER_COLUMNS)
+    weather = store.upsert_by_month(NIGHTLY_WEATHER, weather_batch, list(schemas.WEATHER_KEY),
+                                    initial=tables.weather_days)
     report.add("upsert", NIGHTLY_WEATHER, _count(weather), None)
     fire_rows = ingest.fire_increment_rows(tables.fire_current_pages)
-    fire = store.upsert_partitions(NIGHTLY_FIRE, fire_rows, list(schemas.FIRE_KEY), **month,
-                                   initial=tables.fire_days,
-                                   columns=schemas.FIRE_DAYS.fieldNames())
+    fire = store.upsert_by_month(NIGHTLY_FIRE, fire_rows.select(*schemas.FIRE_DAYS.fieldNames()),
+                                 list(schemas.FIRE_KEY), initial=tables.fire_days)
     report.add("upsert", NIGHTLY_FIRE, _count(fire), None)
 
     # Forecasts: fire first, then AQI from the newest fire forecast.

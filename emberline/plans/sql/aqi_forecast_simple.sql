@@ -30,5 +30,5 @@ WITH h AS (
     is_forecast IS NOT NULL, coalesce(is_forecast, false), horizon_day IS NOT NULL, coalesce(horizon_day, 0))) AS r
   FROM fire_forecast_runs f GROUP BY city, date)
 )
-SELECT fire.date, fire.city, round_even(round((f.base_aqi + (2 * fire.incident_count + 0.02::DOUBLE * fire.total_acres) * (1.0 + coalesce(CASE WHEN (SELECT bool_or(anydeg) FROM f) THEN 0.0 ELSE (0.5::DOUBLE * f.wind + 0.3::DOUBLE * f.temp + 0.2::DOUBLE * (1.0 - f.precip)) END, 0.0))) * 100.0, 6), 0) / 100.0 AS aqi, true AS is_forecast, DATE '2026-07-01' AS forecast_generated_at
+SELECT fire.date, fire.city, round_even(round((f.base_aqi + (2 * fire.incident_count + 0.02::DOUBLE * fire.total_acres) * (1.0 + coalesce(CASE WHEN (SELECT bool_or(anydeg) FROM f) THEN 0.0 ELSE (0.5::DOUBLE * f.wind + 0.3::DOUBLE * f.temp + 0.2::DOUBLE * (1.0 - f.precip)) END, 0.0))) * 100.0, 9), 0) / 100.0 AS aqi, true AS is_forecast, DATE '2026-07-01' AS forecast_generated_at
 FROM fire LEFT JOIN f ON fire.city = f.city WHERE (SELECT n FROM b) > 0

@@ -48,10 +48,10 @@ mp AS (
   FROM cities c CROSS JOIN (SELECT unnest(range(1, 365 + 1)) AS h) hd
 ), fc AS (
   SELECT g.t, g.city, g.date, g.horizon_day,
-    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_incident_count, (0.55::DOUBLE * coalesce(mp.prev_incident_count, coalesce(mp.month_incident_count, op.overall_incident_count)) + 0.45::DOUBLE * coalesce(mp.month_incident_count, op.overall_incident_count))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_incident_count, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_incident_count, coalesce(mp.month_incident_count, op.overall_incident_count)) + 0.45::DOUBLE * coalesce(mp.month_incident_count, op.overall_incident_count))) * (CASE WHEN coalesce(op.prevwin_incident_count, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_incident_count, 0.0) / coalesce(op.prevwin_incident_count, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_incident_count, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 6), 0) / 1000.0, 0.0) AS incident_count,
-    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_total_acres, (0.55::DOUBLE * coalesce(mp.prev_total_acres, coalesce(mp.month_total_acres, op.overall_total_acres)) + 0.45::DOUBLE * coalesce(mp.month_total_acres, op.overall_total_acres))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_total_acres, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_total_acres, coalesce(mp.month_total_acres, op.overall_total_acres)) + 0.45::DOUBLE * coalesce(mp.month_total_acres, op.overall_total_acres))) * (CASE WHEN coalesce(op.prevwin_total_acres, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_total_acres, 0.0) / coalesce(op.prevwin_total_acres, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_total_acres, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 6), 0) / 1000.0, 0.0) AS total_acres,
-    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_avg_acres, (0.55::DOUBLE * coalesce(mp.prev_avg_acres, coalesce(mp.month_avg_acres, op.overall_avg_acres)) + 0.45::DOUBLE * coalesce(mp.month_avg_acres, op.overall_avg_acres))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_avg_acres, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_avg_acres, coalesce(mp.month_avg_acres, op.overall_avg_acres)) + 0.45::DOUBLE * coalesce(mp.month_avg_acres, op.overall_avg_acres))) * (CASE WHEN coalesce(op.prevwin_avg_acres, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_avg_acres, 0.0) / coalesce(op.prevwin_avg_acres, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_avg_acres, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 6), 0) / 1000.0, 0.0) AS avg_acres,
-    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_max_acres, (0.55::DOUBLE * coalesce(mp.prev_max_acres, coalesce(mp.month_max_acres, op.overall_max_acres)) + 0.45::DOUBLE * coalesce(mp.month_max_acres, op.overall_max_acres))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_max_acres, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_max_acres, coalesce(mp.month_max_acres, op.overall_max_acres)) + 0.45::DOUBLE * coalesce(mp.month_max_acres, op.overall_max_acres))) * (CASE WHEN coalesce(op.prevwin_max_acres, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_max_acres, 0.0) / coalesce(op.prevwin_max_acres, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_max_acres, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 6), 0) / 1000.0, 0.0) AS max_acres
+    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_incident_count, (0.55::DOUBLE * coalesce(mp.prev_incident_count, coalesce(mp.month_incident_count, op.overall_incident_count)) + 0.45::DOUBLE * coalesce(mp.month_incident_count, op.overall_incident_count))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_incident_count, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_incident_count, coalesce(mp.month_incident_count, op.overall_incident_count)) + 0.45::DOUBLE * coalesce(mp.month_incident_count, op.overall_incident_count))) * (CASE WHEN coalesce(op.prevwin_incident_count, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_incident_count, 0.0) / coalesce(op.prevwin_incident_count, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_incident_count, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 9), 0) / 1000.0, 0.0) AS incident_count,
+    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_total_acres, (0.55::DOUBLE * coalesce(mp.prev_total_acres, coalesce(mp.month_total_acres, op.overall_total_acres)) + 0.45::DOUBLE * coalesce(mp.month_total_acres, op.overall_total_acres))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_total_acres, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_total_acres, coalesce(mp.month_total_acres, op.overall_total_acres)) + 0.45::DOUBLE * coalesce(mp.month_total_acres, op.overall_total_acres))) * (CASE WHEN coalesce(op.prevwin_total_acres, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_total_acres, 0.0) / coalesce(op.prevwin_total_acres, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_total_acres, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 9), 0) / 1000.0, 0.0) AS total_acres,
+    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_avg_acres, (0.55::DOUBLE * coalesce(mp.prev_avg_acres, coalesce(mp.month_avg_acres, op.overall_avg_acres)) + 0.45::DOUBLE * coalesce(mp.month_avg_acres, op.overall_avg_acres))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_avg_acres, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_avg_acres, coalesce(mp.month_avg_acres, op.overall_avg_acres)) + 0.45::DOUBLE * coalesce(mp.month_avg_acres, op.overall_avg_acres))) * (CASE WHEN coalesce(op.prevwin_avg_acres, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_avg_acres, 0.0) / coalesce(op.prevwin_avg_acres, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_avg_acres, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 9), 0) / 1000.0, 0.0) AS avg_acres,
+    coalesce(round_even(round(greatest(((0.5::DOUBLE * coalesce(dp.doy_max_acres, (0.55::DOUBLE * coalesce(mp.prev_max_acres, coalesce(mp.month_max_acres, op.overall_max_acres)) + 0.45::DOUBLE * coalesce(mp.month_max_acres, op.overall_max_acres))) + 0.5::DOUBLE * least(greatest(coalesce(dp.rel_max_acres, 1.0), 0.25), 4.0) * (0.55::DOUBLE * coalesce(mp.prev_max_acres, coalesce(mp.month_max_acres, op.overall_max_acres)) + 0.45::DOUBLE * coalesce(mp.month_max_acres, op.overall_max_acres))) * (CASE WHEN coalesce(op.prevwin_max_acres, 0.0) > 1e-6 THEN least(greatest(coalesce(op.cur_max_acres, 0.0) / coalesce(op.prevwin_max_acres, 0.0), 0.5), 1.5) WHEN coalesce(op.cur_max_acres, 0.0) > 0 THEN 1.15 ELSE 1.0 END)), 0.0) * 1000.0, 9), 0) / 1000.0, 0.0) AS max_acres
   FROM g
   LEFT JOIN op ON g.t = op.t AND g.city = op.city
   LEFT JOIN mp ON g.t = mp.t AND g.city = mp.city AND month(g.date) = mp.month

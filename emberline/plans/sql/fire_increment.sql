@@ -25,8 +25,8 @@ WITH fetches AS (
     AND abs(f.attributes.attr_FireDiscoveryDateTime) <= 9223372036854
     AND CAST(DATE '1970-01-01' + floor(f.attributes.attr_FireDiscoveryDateTime / 86400000)::INTEGER AS DATE) = owner.date
 ), rows AS (
-  SELECT o.date, o.city, count(f.name)::BIGINT AS incident_count, round_even(round((coalesce(sum(f.acres), 0.0)) * 1000.0, 6), 0) / 1000.0 AS total_acres,
-    round_even(round((avg(f.acres)) * 1000.0, 6), 0) / 1000.0 AS avg_acres, round_even(round((max(f.acres)) * 1000.0, 6), 0) / 1000.0 AS max_acres
+  SELECT o.date, o.city, count(f.name)::BIGINT AS incident_count, round_even(round((coalesce(sum(f.acres), 0.0)) * 1000.0, 9), 0) / 1000.0 AS total_acres,
+    round_even(round((avg(f.acres)) * 1000.0, 9), 0) / 1000.0 AS avg_acres, round_even(round((max(f.acres)) * 1000.0, 9), 0) / 1000.0 AS max_acres
   FROM owner o LEFT JOIN feats f ON f.city = o.city AND f.date = o.date GROUP BY o.date, o.city
 ), full_rows AS (
   SELECT o.*, (SELECT arg_min(val, (-n, val)) FROM (SELECT name AS val, count(*) AS n FROM feats f2 WHERE f2.city = o.city AND f2.date = o.date AND name IS NOT NULL GROUP BY name)) AS most_common_incident, (SELECT arg_min(val, (-n, val)) FROM (SELECT agency AS val, count(*) AS n FROM feats f2 WHERE f2.city = o.city AND f2.date = o.date AND agency IS NOT NULL GROUP BY agency)) AS most_common_agency,

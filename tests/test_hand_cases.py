@@ -262,3 +262,18 @@ def test_ragged_weather_payload(spark):
     assert [(r["fetch_id"], r["date"], r["latitude"], r["temp_max"], r["temp_mean"], r["weather_code"])
             for r in out] == [(1, D(2024, 1, 1), 5.0, 10.0, None, "61"),
                               (1, D(2024, 1, 2), 5.0, 11.0, None, "3")]
+
+
+def test_rounding_just_below_a_tie_and_at_one(spark):
+    from emberline.functions.numeric import round_half_even
+    rows = spark.createDataFrame([(0.1234999999,), (0.1235,), (0.1225,), (2.6745,)], "v double")
+    assert [r[0] for r in rows.select(round_half_even(F.col("v"), 3)).collect()] == [0.123, 0.124, 0.122, 2.674]
+
+
+def test_most_common_values_of_whole_groups(spark):
+    from emberline.operators.daily import most_common_values
+    # Made-up rows: a tie goes to the smaller value, NULLs don't count, a group of NULLs has none.
+    rows = spark.createDataFrame([("A", "x", "q"), ("A", "b", None), ("A", "b", None), ("A", "x", None),
+                                  ("B", None, "r"), (None, "z", None)], "city string, u string, v string")
+    got = {tuple(r) for r in most_common_values(rows, ["city"], {"top_u": "u", "top_v": "v"}).collect()}
+    assert got == {("A", "b", "q"), ("B", None, "r"), (None, "z", None)}

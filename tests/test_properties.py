@@ -11,13 +11,13 @@ import datetime as dt
 import random
 import re
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.operators.daily import fill_calendar
-from emberline.operators.spatial import (
-    box_match, box_match_brute_force, radius_match, radius_match_brute_force,
-)
+from emberline.functions.features import haversine_km
+from emberline.operators.spatial import box_match, radius_match
 from emberline.plans import forecast as fc
 from emberline.plans import models
 
@@ -26,6 +26,27 @@ def _rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
+def radius_match_brute_force(points: DataFrame, locations: DataFrame,
+                             km: float, lat: str = "latitude",
+                             lon: str = "longitude") -> DataFrame:
+    """Compare each point with every city."""
+    locs = locations.select("city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
+    dist = haversine_km(F.col(lat), F.col(lon), F.col("_clat"), F.col("_clon"))
+    return (points.join(locs, dist <= km, "inner").withColumn("distance_km", dist)
+            .drop("_clat", "_clon"))
+
+
+def box_match_brute_force(features: DataFrame, locations: DataFrame,
+                          degrees: float = 1.0) -> DataFrame:
+    """Compare each feature with every city."""
+    locs = locations.select("city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
+    touches = ((F.col("ymin") <= F.col("_clat") + degrees)
+               & (F.col("ymax") >= F.col("_clat") - degrees)
+               & (F.col("xmin") <= F.col("_clon") + degrees)
+               & (F.col("xmax") >= F.col("_clon") - degrees))
+    return features.join(locs, touches, "inner").drop("_clat", "_clon")
+
+
 def test_radius_grid_equals_brute_force(spark):
     rnd = random.Random(7)
     cities = [("north", 89.9, 10.0), ("dateline", 10.0, 179.9), ("west", -20.0, -179.95),
@@ -36,7 +57,8 @@ def test_radius_grid_equals_brute_force(spark):
         c = cities[i % len(cities)]
         pts.append((i, max(-90.0, min(90.0, c[1] + rnd.uniform(-1.2, 1.2))),
                     ((c[2] + rnd.uniform(-3, 3) + 180) % 360) - 180))
-    pts += [(10001, 95.0, 10.0), (10002, 10.0, 540.0), (10003, -90.0, 0.0), (10004, 90.0, 180.0)]
+    pts += [(10001, 95.0, 10.0), (10002, 10.0, 540.0), (10005, 90.2, 190.0), (10006, 34.1, 242.0),
+            (10007, 146.0, 62.0), (10003, -90.0, 0.0), (10004, 90.0, 180.0)]
     points = spark.createDataFrame(pts, "id long, latitude double, longitude double")
     cols = ["id", "city", "distance_km"]
     got = _rows(radius_match(points, locs, km=60.0), cols)
@@ -55,7 +77,8 @@ def test_box_grid_equals_brute_force(spark):
         feats.append((i, x, y, x + w, y + h))
     # Exact edges, a huge extent and a NULL extent.
     feats += [(9001, -118.3, 37.2, -118.3, 37.2), (9002, -500.0, -80.0, 500.0, 80.0),
-              (9003, None, None, None, None), (9004, 1.0, -9.0, 1.0, -9.0)]
+              (9003, None, None, None, None), (9005, -1000.0, 36.0, 1.0, 37.0),
+              (9006, 900.0, 36.0, 1000.0, 37.0), (9007, -126.0, 30.0, -118.0, 38.0), (9004, 1.0, -9.0, 1.0, -9.0)]
     features = spark.createDataFrame(feats, "id long, xmin double, ymin double, xmax double, ymax double")
     got = _rows(box_match(features, locs), ["id", "city"])
     want = _rows(box_match_brute_force(features, locs), ["id", "city"])

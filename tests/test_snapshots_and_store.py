@@ -93,14 +93,11 @@ def test_partition_scoped_upsert_equals_full_upsert(spark, data_root):
         t.weather_payloads, t.locations).select(*schemas.WEATHER_COLUMNS), key)
     # A non-partitioned table first, as a backfill leaves it; the upsert lays it out by month.
     store.overwrite("raw.test_weather", t.weather_days)
-    month = {"partition_name": "month_start",
-             "partition_value": F.trunc(F.col("date"), "month")}
-    got = store.upsert_partitions("raw.test_weather", batch, key, **month,
-                                  columns=schemas.WEATHER_COLUMNS)
+    got = store.upsert_by_month("raw.test_weather", batch, key, initial=t.weather_days)
+    assert store.partition_columns("raw.test_weather") == ["month_start"]
     want = upsert(t.weather_days.select(*schemas.WEATHER_COLUMNS), batch, key)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    again = store.upsert_partitions("raw.test_weather", batch, key, **month,
-                                    columns=schemas.WEATHER_COLUMNS)
+    again = store.upsert_by_month("raw.test_weather", batch, key, initial=t.weather_days)
     assert again.count() == want.count()
 
 
@@ -122,3 +119,21 @@ def test_partition_scoped_snapshot_equals_full_replay(spark):
     rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
     assert rows(got) == rows(want)
     assert got.where(F.col("valid_to").isNotNull()).count() == 3
+
+
+def test_snapshot_merge_leaves_other_months_and_closes_all_rows(spark):
+    from emberline.plans.snapshots import daily_key
+    spark.sql("DROP TABLE IF EXISTS snapshot.test_months")
+    store, name = TableStore(spark), "snapshot.test_months"
+    run1 = source(spark, [("A", D(2024, 1, 1), 1.0), ("B", D(2024, 1, 1), 2.0)])
+    empty = empty_history(spark, run1.schema)
+    store.merge_snapshot(name, run1, daily_key(), T(2024, 1, 2), empty)
+    store.merge_snapshot(name, run1.where("city = 'A'"), daily_key(), T(2024, 1, 3), empty)
+    assert store.partition_columns(name) == ["closed_month"]
+    files = lambda: {r[0] for r in store.read(name).where("closed_month = '2024-01'")
+                     .select(F.input_file_name()).collect()}
+    january = files()
+    # A source without rows leaves only closed ones, and January's file as it is.
+    last = store.merge_snapshot(name, run1.limit(0), daily_key(), T(2024, 2, 5), empty)
+    assert {(r["city"], r["valid_to"]) for r in last.collect()} == {("A", T(2024, 2, 5)), ("B", T(2024, 1, 3))}
+    assert last.count() == 2 and files() == january and january
