@@ -71,6 +71,13 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_time(ts: Column) -> Column:
+    """UTC wall-clock time of a timestamp, whatever the session time zone."""
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
+
+
 def iso_date(col: Column) -> Column:
     """``yyyy-MM-dd`` text, surrounding white space removed; NULL if it does not parse."""
     return F.try_to_date(strip_space(col), "yyyy-MM-dd")

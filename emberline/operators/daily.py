@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.features import aqi_label
@@ -109,3 +109,14 @@ def fill_calendar(daily: DataFrame, cities: DataFrame, start: _dt.date | Column,
     for c in zero_cols:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast(daily.schema[c].dataType)))
     return filled
+
+
+def high_episodes(days: DataFrame, value: str, above: float) -> DataFrame:
+    """Each city's longest runs of consecutive days on which ``value`` is above ``above``.
+
+    ``days`` holds one row per city and day. Adds ``_run``, the same date for all
+    days of a run: the day less its place among the city's high days. The window
+    orders one row per high day, however many readings a day had.
+    """
+    place = F.row_number().over(Window.partitionBy("city").orderBy("date"))
+    return days.where(F.col(value) > above).withColumn("_run", F.date_sub("date", place))

@@ -176,7 +176,7 @@ class TableStore:
         self.create_partitioned(name, empty.withColumn(_CLOSED, F.lit(_OPEN)), _CLOSED)
 
     def merge_snapshot(self, name: str, source: DataFrame, key: Column,
-                       run_ts, empty: DataFrame) -> DataFrame:
+                       run_ts, empty: DataFrame, updated_at: Column | None = None) -> DataFrame:
         """Merge ``source`` into the type-2 history ``name``, rewriting only what changes.
 
         The history is stored by the month in which its rows were closed. Closed
@@ -184,7 +184,8 @@ class TableStore:
         written again, and the months that gain closed rows. Those months change
         first: if the job stops before the open rows do, running it again gives
         the same history. ``empty`` is an empty history with the right columns,
-        used the first time. Returns the whole history.
+        used the first time; ``updated_at`` is as in :func:`snapshot_merge`.
+        Returns the whole history.
         """
         cols = empty.columns
         if not self.exists(name) or self.partition_columns(name) != [_CLOSED]:
@@ -192,7 +193,7 @@ class TableStore:
         history = self.read(name)
         month = F.coalesce(F.date_format("valid_to", "yyyy-MM"), F.lit(_OPEN))
         merged = checkpointed(snapshot_merge(history.where(F.col(_CLOSED) == _OPEN).select(*cols),
-                                             source, key, run_ts).withColumn(_CLOSED, month))
+                                             source, key, run_ts, updated_at).withColumn(_CLOSED, month))
         closed = merged.where(F.col(_CLOSED) != _OPEN)
         months = sorted(r[0] for r in closed.select(_CLOSED).distinct().collect())
         rows = merged

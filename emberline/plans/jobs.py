@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.functions import features as X
-from emberline.functions.parsing import fire_date_text
+from emberline.functions.parsing import fire_date_text, utc_time
 from emberline.operators.daily import daily_aqi_by_site as _daily_aqi_by_site
 from emberline.operators.daily import most_common_values
 from emberline.operators.quality import check_not_null, check_unique
@@ -28,7 +28,7 @@ from emberline.plans import ingest, models, nightly, snapshots
 from emberline.plans.nightly import (
     AQI_FORECAST, AQI_FORECAST_WITH_POLLUTANT, FIRE_ACTUAL_AND_FORECAST_VIEW, FIRE_FORECAST,
     FORECAST_ANALYTICS, HISTORICAL_ANALYTICS, RAW_AQI, RAW_FIRE, RAW_WEATHER, REALTIME_ANALYTICS,
-    SNAPSHOT_FORECAST, SNAPSHOT_HISTORICAL, SNAPSHOT_REALTIME,
+    SNAPSHOT_FORECAST, SNAPSHOT_HISTORICAL, SNAPSHOT_REALTIME, SNAPSHOT_SITES,
 )
 from emberline.session import checkpointed
 from emberline.settings import DEFAULT_AS_OF, FIRE_MODE_COLUMNS
@@ -436,6 +436,12 @@ def fire_risk_scores(spark, tables_dir):
     )
 
 
+def unhealthy_air_episodes(spark, tables_dir):
+    """Each city's unbroken stretches of unhealthy air and the fires recorded during them."""
+    t = _t(spark, tables_dir)
+    return models.unhealthy_air_episodes(t.aqi_days, t.fire_days)
+
+
 # ------------------------------------------------------------------- models
 
 
@@ -575,6 +581,29 @@ def snapshot_forecast_analytics(spark, tables_dir):
                      snapshots.forecast_key())
 
 
+def site_register_history(spark, tables_dir):
+    """Type-2 history of the monitoring-site register over all its nightly runs.
+
+    Of a site that a run lists repeatedly, the row updated last counts, then the
+    one with the larger id.
+    """
+    register = _t(spark, tables_dir).site_register_runs.withColumns(
+        {"run_ts": utc_time(F.col("run_ts")), "changed_at": utc_time(F.col("updated_at"))})
+    columns = ["row_id", "site_id", "site_name", "parameter", "status", "changed_at"]
+    listed = checkpointed(register.groupBy("run_ts", "site_id").agg(
+        F.max_by(F.struct(*columns), F.struct("changed_at", "row_id")).alias("site"))
+        .select("run_ts", "site.*"))
+    store, empty = TableStore(spark), empty_history(spark, listed.select(*columns).schema)
+    store.start_snapshot(SNAPSHOT_SITES, empty)
+    # One value per night.
+    for (run_ts,) in listed.select("run_ts").distinct().orderBy("run_ts").collect():
+        store.merge_snapshot(SNAPSHOT_SITES, listed.where(F.col("run_ts") == F.lit(run_ts)).drop("run_ts"),
+                             F.col("site_id"), run_ts, empty, updated_at=F.col("changed_at"))
+    version = F.md5(F.concat_ws("|", "site_id", F.col("valid_from").cast("string")))
+    return store.read(SNAPSHOT_SITES).select(*columns[:-1], "updated_at", "valid_from", "valid_to",
+                                             version.alias("scd_id"))
+
+
 # ------------------------------------------------------------ orchestration
 
 

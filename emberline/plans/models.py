@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import features as X
-from emberline.operators.daily import daily_aqi_by_site
+from emberline.operators.daily import daily_aqi_by_site, high_episodes
 from emberline.operators.running import running_totals, sort_nulls_last
 from emberline.plans.forecast import latest_aqi_forecast, latest_fire_forecast
 
@@ -151,6 +151,27 @@ def realtime_analytics(weather_days: DataFrame, aqi_days: DataFrame, fire_days:
                                 fire_days.where(on_day))
 
 
+def unhealthy_air_episodes(aqi_days: DataFrame, fire_days: DataFrame, above: float = 100.0) -> DataFrame:
+    """Per city each unbroken stretch of days with an AQI above ``above``, and its fires.
+
+    A day's AQI is its highest reading; missing readings don't count, and a day
+    without any ends a stretch. Fire totals are 0 without fire rows.
+    """
+    aqi = aqi_days.where(F.col("aqi").isNotNull() & ~F.isnan("aqi") & F.col("date").isNotNull()) \
+        .groupBy("city", "date").agg(F.max("aqi").alias("aqi"))
+    fire = fire_days.groupBy("city", "date").agg(F.sum("incident_count").alias("incidents"),
+                                                 F.sum("total_acres").alias("acres"))
+    # Every day of a stretch has a row, so its fires are those of these days.
+    days = high_episodes(aqi, "aqi", above).join(fire, ["city", "date"], "left")
+    return days.groupBy("city", "_run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"), F.max("aqi").alias("peak_aqi"),
+        F.min(F.struct((-F.col("aqi")).alias("k"), F.col("date")))["date"].alias("peak_date"),
+        F.avg("aqi").alias("mean_aqi"),
+        F.coalesce(F.sum("incidents"), F.lit(0)).cast("long").alias("incident_count"),
+        F.coalesce(F.sum("acres"), F.lit(0.0)).alias("total_acres")).drop("_run")
+
+
 # ----------------------------------------------------------------- forecast
 
 

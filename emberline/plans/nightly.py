@@ -41,6 +41,7 @@ FORECAST_ANALYTICS = "analytics.forecast_analytics"
 SNAPSHOT_HISTORICAL = "snapshot.historical_analytics"
 SNAPSHOT_REALTIME = "snapshot.realtime_analytics"
 SNAPSHOT_FORECAST = "snapshot.forecast_analytics"
+SNAPSHOT_SITES = "snapshot.site_register"
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),

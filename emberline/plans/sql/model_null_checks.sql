@@ -1,266 +1,25 @@
 -- NULL city and date counts of the five daily models.
-SELECT 'historical_transform' AS model, c.column_name, c.null_count::BIGINT AS null_count, c.null_count = 0 AS passed FROM (
-  SELECT unnest([{'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL)},
-                 {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL)}], recursive := true)
-  FROM (
-WITH w AS (
-  SELECT * FROM weather_days WHERE temp_mean IS NOT NULL AND precipitation_sum IS NOT NULL
-), a AS (
-  SELECT city, date, site_name, parameter, avg(aqi) AS avg_aqi,
-    CASE WHEN avg(aqi) <= 50 THEN 'Good' WHEN avg(aqi) <= 100 THEN 'Moderate'
-         WHEN avg(aqi) <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN avg(aqi) <= 200 THEN 'Unhealthy'
-         WHEN avg(aqi) <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS aqi_label
-  FROM aqi_days GROUP BY city, date, site_name, parameter
-), f AS (
-  SELECT *, CASE WHEN incident_count IS NULL THEN NULL ELSE least(100, 2 * incident_count
-       + CASE WHEN total_acres > 50 THEN 20 ELSE 0 END + CASE WHEN max_acres > 20 THEN 10 ELSE 0 END) END::BIGINT AS wildfire_risk_score
-  FROM fire_days
-)
-SELECT w.city, w.date, w.latitude, w.longitude, year(w.date)::INTEGER AS year, month(w.date)::INTEGER AS month,
-  day(w.date)::INTEGER AS day, w.temp_max, w.temp_mean, w.temp_min, w.apparent_temp_max, w.apparent_temp_mean,
-  w.apparent_temp_min, w.precipitation_sum, w.rain_sum, w.precipitation_hours, w.precipitation_probability_max,
-  w.precipitation_probability_mean, w.precipitation_probability_min, w.weather_code, w.uv_index_max,
-  w.uv_index_clear_sky_max, w.wind_speed_10m_max,
-  CASE WHEN month(w.date) IN (12, 1, 2) THEN 'Winter' WHEN month(w.date) IN (3, 4, 5) THEN 'Spring'
-       WHEN month(w.date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
-  CASE WHEN w.precipitation_sum > 0 THEN 1 ELSE 0 END::INTEGER AS is_rainy_day,
-  CASE WHEN w.precipitation_sum >= 10 THEN 1 ELSE 0 END::INTEGER AS is_heavy_rain_day,
-  CASE WHEN w.wind_speed_10m_max IS NULL THEN NULL ELSE
-    least(100.0, greatest(0.0, 100.0 - 3 * greatest(0.0, w.temp_mean - 25) - 3 * greatest(0.0, 15 - w.temp_mean)
-      - 0.5 * w.wind_speed_10m_max - CASE WHEN w.precipitation_sum > 0 THEN 10.0 ELSE 0.0 END)) END AS comfort_score,
-  a.avg_aqi, a.site_name, a.parameter, a.aqi_label,
-  f.incident_count, f.total_acres, f.avg_acres, f.max_acres, f.most_common_incident, f.most_common_agency,
-  f.most_common_source, f.wildfire_risk_score,
-  CASE WHEN w.precipitation_sum >= 10 THEN 'Heavy Rain' WHEN w.precipitation_sum > 0 THEN 'Rain'
-       WHEN w.uv_index_clear_sky_max >= 7 THEN 'Sunny' ELSE 'Clear Skies' END AS weather_type
-FROM w LEFT JOIN a ON w.city = a.city AND w.date = a.date
-LEFT JOIN f ON w.city = f.city AND w.date = f.date
-  ) x
-) c
+SELECT 'historical_transform' AS model, c.* FROM (SELECT unnest([
+  {'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL), 'passed': count(city) = count(*)},
+  {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL), 'passed': count(date) = count(*)}], recursive := true)
+  FROM ({historical_transform})) c
 UNION ALL
-SELECT 'historical_analytics' AS model, c.column_name, c.null_count::BIGINT AS null_count, c.null_count = 0 AS passed FROM (
-  SELECT unnest([{'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL)},
-                 {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL)}], recursive := true)
-  FROM (
-WITH ht AS (
-WITH w AS (
-  SELECT * FROM weather_days WHERE temp_mean IS NOT NULL AND precipitation_sum IS NOT NULL
-), a AS (
-  SELECT city, date, site_name, parameter, avg(aqi) AS avg_aqi,
-    CASE WHEN avg(aqi) <= 50 THEN 'Good' WHEN avg(aqi) <= 100 THEN 'Moderate'
-         WHEN avg(aqi) <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN avg(aqi) <= 200 THEN 'Unhealthy'
-         WHEN avg(aqi) <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS aqi_label
-  FROM aqi_days GROUP BY city, date, site_name, parameter
-), f AS (
-  SELECT *, CASE WHEN incident_count IS NULL THEN NULL ELSE least(100, 2 * incident_count
-       + CASE WHEN total_acres > 50 THEN 20 ELSE 0 END + CASE WHEN max_acres > 20 THEN 10 ELSE 0 END) END::BIGINT AS wildfire_risk_score
-  FROM fire_days
-)
-SELECT w.city, w.date, w.latitude, w.longitude, year(w.date)::INTEGER AS year, month(w.date)::INTEGER AS month,
-  day(w.date)::INTEGER AS day, w.temp_max, w.temp_mean, w.temp_min, w.apparent_temp_max, w.apparent_temp_mean,
-  w.apparent_temp_min, w.precipitation_sum, w.rain_sum, w.precipitation_hours, w.precipitation_probability_max,
-  w.precipitation_probability_mean, w.precipitation_probability_min, w.weather_code, w.uv_index_max,
-  w.uv_index_clear_sky_max, w.wind_speed_10m_max,
-  CASE WHEN month(w.date) IN (12, 1, 2) THEN 'Winter' WHEN month(w.date) IN (3, 4, 5) THEN 'Spring'
-       WHEN month(w.date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
-  CASE WHEN w.precipitation_sum > 0 THEN 1 ELSE 0 END::INTEGER AS is_rainy_day,
-  CASE WHEN w.precipitation_sum >= 10 THEN 1 ELSE 0 END::INTEGER AS is_heavy_rain_day,
-  CASE WHEN w.wind_speed_10m_max IS NULL THEN NULL ELSE
-    least(100.0, greatest(0.0, 100.0 - 3 * greatest(0.0, w.temp_mean - 25) - 3 * greatest(0.0, 15 - w.temp_mean)
-      - 0.5 * w.wind_speed_10m_max - CASE WHEN w.precipitation_sum > 0 THEN 10.0 ELSE 0.0 END)) END AS comfort_score,
-  a.avg_aqi, a.site_name, a.parameter, a.aqi_label,
-  f.incident_count, f.total_acres, f.avg_acres, f.max_acres, f.most_common_incident, f.most_common_agency,
-  f.most_common_source, f.wildfire_risk_score,
-  CASE WHEN w.precipitation_sum >= 10 THEN 'Heavy Rain' WHEN w.precipitation_sum > 0 THEN 'Rain'
-       WHEN w.uv_index_clear_sky_max >= 7 THEN 'Sunny' ELSE 'Clear Skies' END AS weather_type
-FROM w LEFT JOIN a ON w.city = a.city AND w.date = a.date
-LEFT JOIN f ON w.city = f.city AND w.date = f.date
-), c AS (
-  SELECT ht.*,
-    (sum(coalesce(incident_count, 0)) OVER w)::BIGINT AS cumulative_incidents,
-    sum(coalesce(total_acres, 0.0)) OVER w AS cumulative_wildfire_area
-  FROM ht
-  WINDOW w AS (PARTITION BY city ORDER BY date NULLS LAST, site_name NULLS LAST, parameter NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, year NULLS LAST, month NULLS LAST, day NULLS LAST, temp_max NULLS LAST, temp_mean NULLS LAST, temp_min NULLS LAST, apparent_temp_max NULLS LAST, apparent_temp_mean NULLS LAST, apparent_temp_min NULLS LAST, precipitation_sum NULLS LAST, rain_sum NULLS LAST, precipitation_hours NULLS LAST, precipitation_probability_max NULLS LAST, precipitation_probability_mean NULLS LAST, precipitation_probability_min NULLS LAST, weather_code NULLS LAST, uv_index_max NULLS LAST, uv_index_clear_sky_max NULLS LAST, wind_speed_10m_max NULLS LAST, season NULLS LAST, is_rainy_day NULLS LAST, is_heavy_rain_day NULLS LAST, comfort_score NULLS LAST, avg_aqi NULLS LAST, aqi_label NULLS LAST, incident_count NULLS LAST, total_acres NULLS LAST, avg_acres NULLS LAST, max_acres NULLS LAST, most_common_incident NULLS LAST, most_common_agency NULLS LAST, most_common_source NULLS LAST, wildfire_risk_score NULLS LAST, weather_type NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
-SELECT city,
-  date,
-  year,
-  month,
-  season,
-  temp_max,
-  temp_mean,
-  temp_min,
-  wind_speed_10m_max,
-  uv_index_max,
-  precipitation_sum,
-  weather_type,
-  weather_code,
-  comfort_score,
-  avg_aqi,
-  parameter AS aqi_parameter,
-  count(*) OVER (PARTITION BY city, parameter ORDER BY date NULLS LAST, site_name NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, year NULLS LAST, month NULLS LAST, day NULLS LAST, temp_max NULLS LAST, temp_mean NULLS LAST, temp_min NULLS LAST, apparent_temp_max NULLS LAST, apparent_temp_mean NULLS LAST, apparent_temp_min NULLS LAST, precipitation_sum NULLS LAST, rain_sum NULLS LAST, precipitation_hours NULLS LAST, precipitation_probability_max NULLS LAST, precipitation_probability_mean NULLS LAST, precipitation_probability_min NULLS LAST, weather_code NULLS LAST, uv_index_max NULLS LAST, uv_index_clear_sky_max NULLS LAST, wind_speed_10m_max NULLS LAST, season NULLS LAST, is_rainy_day NULLS LAST, is_heavy_rain_day NULLS LAST, comfort_score NULLS LAST, avg_aqi NULLS LAST, aqi_label NULLS LAST, incident_count NULLS LAST, total_acres NULLS LAST, avg_acres NULLS LAST, max_acres NULLS LAST, most_common_incident NULLS LAST, most_common_agency NULLS LAST, most_common_source NULLS LAST, wildfire_risk_score NULLS LAST, weather_type NULLS LAST, cumulative_incidents, cumulative_wildfire_area ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS days_in_aqi_parameter_type,
-  aqi_label,
-  site_name,
-  incident_count,
-  total_acres,
-  avg_acres,
-  max_acres,
-  most_common_incident,
-  most_common_agency,
-  most_common_source,
-  wildfire_risk_score,
-  least(100.0, 2.0 * coalesce(incident_count, 0) + least(50.0, coalesce(total_acres, 0.0) / 10)) AS area_incident_impact_score,
-  CASE WHEN uv_index_max >= 6 THEN 1 ELSE 0 END::INTEGER AS abnormal_day_uv,
-  CASE WHEN temp_max >= 32 THEN 1 ELSE 0 END::INTEGER AS abnormal_day_temp_max,
-  CASE WHEN wind_speed_10m_max >= 30 THEN 1 ELSE 0 END::INTEGER AS abnormal_day_wind,
-  CASE WHEN temp_max >= 35 THEN 1 ELSE 0 END::INTEGER AS heat_wave_day,
-  CASE WHEN wind_speed_10m_max >= 40 THEN 1 ELSE 0 END::INTEGER AS high_wind_day,
-  CASE WHEN uv_index_max >= 8 THEN 1 ELSE 0 END::INTEGER AS high_uv_day,
-  CASE WHEN incident_count >= 5 THEN 1 ELSE 0 END::INTEGER AS high_incident_day,
-  CASE WHEN total_acres >= 100 THEN 1 ELSE 0 END::INTEGER AS high_wildfire_area_day,
-  cumulative_incidents,
-  cumulative_wildfire_area,
-  CASE WHEN incident_count >= 5 OR total_acres >= 100 THEN 'High' WHEN incident_count >= 2 OR total_acres >= 50 THEN 'Medium' ELSE 'Lower' END AS daily_impact_tier,
-  CASE WHEN cumulative_incidents >= 100 OR cumulative_wildfire_area >= 5000 THEN 'High Impact' WHEN cumulative_incidents >= 50 OR cumulative_wildfire_area >= 2000 THEN 'Medium Impact' ELSE 'Lower Impact' END AS cumulative_high_impact_area
-FROM c
-  ) x
-) c
+SELECT 'historical_analytics' AS model, c.* FROM (SELECT unnest([
+  {'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL), 'passed': count(city) = count(*)},
+  {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL), 'passed': count(date) = count(*)}], recursive := true)
+  FROM ({historical_analytics})) c
 UNION ALL
-SELECT 'realtime_analytics' AS model, c.column_name, c.null_count::BIGINT AS null_count, c.null_count = 0 AS passed FROM (
-  SELECT unnest([{'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL)},
-                 {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL)}], recursive := true)
-  FROM (
-WITH w AS (
-  SELECT * FROM weather_days WHERE temp_mean IS NOT NULL AND precipitation_sum IS NOT NULL
-    AND date = (SELECT max(date) FROM weather_days WHERE temp_mean IS NOT NULL
-                AND precipitation_sum IS NOT NULL AND date <= DATE '2026-07-01')
-), a AS (
-  SELECT city, date, site_name, parameter, avg(aqi) AS avg_aqi,
-    CASE WHEN avg(aqi) <= 50 THEN 'Good' WHEN avg(aqi) <= 100 THEN 'Moderate'
-         WHEN avg(aqi) <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN avg(aqi) <= 200 THEN 'Unhealthy'
-         WHEN avg(aqi) <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS aqi_label
-  FROM aqi_days GROUP BY city, date, site_name, parameter
-), f AS (
-  SELECT *, CASE WHEN incident_count IS NULL THEN NULL ELSE least(100, 2 * incident_count
-       + CASE WHEN total_acres > 50 THEN 20 ELSE 0 END + CASE WHEN max_acres > 20 THEN 10 ELSE 0 END) END::BIGINT AS wildfire_risk_score
-  FROM fire_days
-)
-SELECT w.city, w.date, w.latitude, w.longitude, year(w.date)::INTEGER AS year, month(w.date)::INTEGER AS month,
-  day(w.date)::INTEGER AS day, w.temp_max, w.temp_mean, w.temp_min, w.apparent_temp_max, w.apparent_temp_mean,
-  w.apparent_temp_min, w.precipitation_sum, w.rain_sum, w.precipitation_hours, w.precipitation_probability_max,
-  w.precipitation_probability_mean, w.precipitation_probability_min, w.weather_code, w.uv_index_max,
-  w.uv_index_clear_sky_max, w.wind_speed_10m_max,
-  CASE WHEN month(w.date) IN (12, 1, 2) THEN 'Winter' WHEN month(w.date) IN (3, 4, 5) THEN 'Spring'
-       WHEN month(w.date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
-  CASE WHEN w.precipitation_sum > 0 THEN 1 ELSE 0 END::INTEGER AS is_rainy_day,
-  CASE WHEN w.precipitation_sum >= 10 THEN 1 ELSE 0 END::INTEGER AS is_heavy_rain_day,
-  CASE WHEN w.wind_speed_10m_max IS NULL THEN NULL ELSE
-    least(100.0, greatest(0.0, 100.0 - 3 * greatest(0.0, w.temp_mean - 25) - 3 * greatest(0.0, 15 - w.temp_mean)
-      - 0.5 * w.wind_speed_10m_max - CASE WHEN w.precipitation_sum > 0 THEN 10.0 ELSE 0.0 END)) END AS comfort_score,
-  a.avg_aqi, a.site_name, a.parameter, a.aqi_label,
-  f.incident_count, f.total_acres, f.avg_acres, f.max_acres, f.most_common_incident, f.most_common_agency,
-  f.most_common_source, f.wildfire_risk_score,
-  CASE WHEN w.precipitation_sum >= 10 THEN 'Heavy Rain' WHEN w.precipitation_sum > 0 THEN 'Rain'
-       WHEN w.uv_index_clear_sky_max >= 7 THEN 'Sunny' ELSE 'Clear Skies' END AS weather_type
-FROM w LEFT JOIN a ON w.city = a.city AND w.date = a.date
-LEFT JOIN f ON w.city = f.city AND w.date = f.date
-  ) x
-) c
+SELECT 'realtime_analytics' AS model, c.* FROM (SELECT unnest([
+  {'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL), 'passed': count(city) = count(*)},
+  {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL), 'passed': count(date) = count(*)}], recursive := true)
+  FROM ({realtime_analytics})) c
 UNION ALL
-SELECT 'forecast_transform' AS model, c.column_name, c.null_count::BIGINT AS null_count, c.null_count = 0 AS passed FROM (
-  SELECT unnest([{'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL)},
-                 {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL)}], recursive := true)
-  FROM (
-WITH lf AS (
-SELECT unnest(r) FROM (SELECT arg_max(f, (forecast_generated_at IS NOT NULL, coalesce(forecast_generated_at, DATE '0001-01-01'),
-    incident_count IS NOT NULL, coalesce(incident_count, 0), total_acres IS NOT NULL, coalesce(total_acres, 0),
-    avg_acres IS NOT NULL, coalesce(avg_acres, 0), max_acres IS NOT NULL, coalesce(max_acres, 0),
-    most_common_incident IS NOT NULL, coalesce(most_common_incident, ''),
-    most_common_agency IS NOT NULL, coalesce(most_common_agency, ''),
-    most_common_source IS NOT NULL, coalesce(most_common_source, ''),
-    is_forecast IS NOT NULL, coalesce(is_forecast, false), horizon_day IS NOT NULL, coalesce(horizon_day, 0))) AS r
-FROM fire_forecast_runs f GROUP BY city, date)
-), la AS (
-SELECT unnest(r) FROM (SELECT arg_max(f, (forecast_generated_at IS NOT NULL, coalesce(forecast_generated_at, DATE '0001-01-01'),
-    aqi IS NOT NULL, coalesce(aqi, 0), is_forecast IS NOT NULL, coalesce(is_forecast, false))) AS r
-FROM aqi_forecast_runs f GROUP BY city, date, parameter)
-), j AS (
-  SELECT lf.city, lf.date, lf.incident_count, lf.total_acres, lf.avg_acres, lf.max_acres,
-    lf.most_common_incident, lf.most_common_agency, lf.most_common_source,
-    lf.forecast_generated_at AS wildfire_forecast_generated_at, la.aqi, la.parameter AS aqi_parameter,
-    la.is_forecast AS aqi_is_forecast, la.forecast_generated_at AS aqi_forecast_generated_at
-  FROM lf LEFT JOIN la ON lf.city = la.city AND lf.date = la.date
-), ft AS (
-  SELECT *,
-    CASE WHEN month(date) IN (12, 1, 2) THEN 'Winter' WHEN month(date) IN (3, 4, 5) THEN 'Spring'
-         WHEN month(date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
-    least(100.0, 2 * coalesce(incident_count, 0.0) + CASE WHEN total_acres > 50 THEN 20 ELSE 0 END
-          + CASE WHEN max_acres > 20 THEN 10 ELSE 0 END) AS wildfire_risk_score,
-    CASE WHEN aqi <= 50 THEN 'Good' WHEN aqi <= 100 THEN 'Bad' ELSE 'Terrible' END AS aqi_range
-  FROM j
-)
-SELECT * FROM ft
-  ) x
-) c
+SELECT 'forecast_transform' AS model, c.* FROM (SELECT unnest([
+  {'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL), 'passed': count(city) = count(*)},
+  {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL), 'passed': count(date) = count(*)}], recursive := true)
+  FROM ({forecast_transform})) c
 UNION ALL
-SELECT 'forecast_analytics' AS model, c.column_name, c.null_count::BIGINT AS null_count, c.null_count = 0 AS passed FROM (
-  SELECT unnest([{'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL)},
-                 {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL)}], recursive := true)
-  FROM (
-WITH lf AS (
-SELECT unnest(r) FROM (SELECT arg_max(f, (forecast_generated_at IS NOT NULL, coalesce(forecast_generated_at, DATE '0001-01-01'),
-    incident_count IS NOT NULL, coalesce(incident_count, 0), total_acres IS NOT NULL, coalesce(total_acres, 0),
-    avg_acres IS NOT NULL, coalesce(avg_acres, 0), max_acres IS NOT NULL, coalesce(max_acres, 0),
-    most_common_incident IS NOT NULL, coalesce(most_common_incident, ''),
-    most_common_agency IS NOT NULL, coalesce(most_common_agency, ''),
-    most_common_source IS NOT NULL, coalesce(most_common_source, ''),
-    is_forecast IS NOT NULL, coalesce(is_forecast, false), horizon_day IS NOT NULL, coalesce(horizon_day, 0))) AS r
-FROM fire_forecast_runs f GROUP BY city, date)
-), la AS (
-SELECT unnest(r) FROM (SELECT arg_max(f, (forecast_generated_at IS NOT NULL, coalesce(forecast_generated_at, DATE '0001-01-01'),
-    aqi IS NOT NULL, coalesce(aqi, 0), is_forecast IS NOT NULL, coalesce(is_forecast, false))) AS r
-FROM aqi_forecast_runs f GROUP BY city, date, parameter)
-), j AS (
-  SELECT lf.city, lf.date, lf.incident_count, lf.total_acres, lf.avg_acres, lf.max_acres,
-    lf.most_common_incident, lf.most_common_agency, lf.most_common_source,
-    lf.forecast_generated_at AS wildfire_forecast_generated_at, la.aqi, la.parameter AS aqi_parameter,
-    la.is_forecast AS aqi_is_forecast, la.forecast_generated_at AS aqi_forecast_generated_at
-  FROM lf LEFT JOIN la ON lf.city = la.city AND lf.date = la.date
-), ft AS (
-  SELECT *,
-    CASE WHEN month(date) IN (12, 1, 2) THEN 'Winter' WHEN month(date) IN (3, 4, 5) THEN 'Spring'
-         WHEN month(date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
-    least(100.0, 2 * coalesce(incident_count, 0.0) + CASE WHEN total_acres > 50 THEN 20 ELSE 0 END
-          + CASE WHEN max_acres > 20 THEN 10 ELSE 0 END) AS wildfire_risk_score,
-    CASE WHEN aqi <= 50 THEN 'Good' WHEN aqi <= 100 THEN 'Bad' ELSE 'Terrible' END AS aqi_range
-  FROM j
-), d AS (
-  SELECT *,
-    CASE WHEN incident_count >= 5 THEN 1 ELSE 0 END::INTEGER AS high_incident_day,
-    CASE WHEN total_acres >= 100 THEN 1 ELSE 0 END::INTEGER AS high_wildfire_area_day,
-    CASE WHEN aqi > 100 THEN 1 ELSE 0 END::INTEGER AS high_aqi_day,
-    CASE WHEN wildfire_risk_score >= 75 AND aqi > 150 THEN 1 ELSE 0 END::INTEGER AS extreme_risk_day,
-    CASE WHEN incident_count >= 5 OR total_acres >= 100 OR wildfire_risk_score >= 75 THEN 'High'
-         WHEN incident_count >= 2 OR total_acres >= 50 OR wildfire_risk_score >= 50 THEN 'Medium' ELSE 'Low' END AS forecast_impact_tier
-  FROM ft
-), r AS (
-  SELECT city, count(*)::BIGINT AS total_rows, count(DISTINCT date)::BIGINT AS forecast_days,
-    sum(high_incident_day)::BIGINT AS high_incident_days, sum(high_wildfire_area_day)::BIGINT AS high_wildfire_area_days,
-    sum(high_aqi_day)::BIGINT AS high_aqi_days, count(DISTINCT aqi_parameter)::BIGINT AS aqi_parameter_types,
-    max(wildfire_risk_score) AS max_risk, max(most_common_incident) AS wildfire_incident_source
-  FROM d GROUP BY city
-), r2 AS (
-  SELECT *, total_rows AS days_in_aqi_parameter_types,
-    CASE WHEN high_incident_days >= 5 OR high_wildfire_area_days >= 5 OR max_risk >= 75 THEN 'High Impact Area'
-         WHEN high_incident_days >= 2 OR high_aqi_days >= 3 OR max_risk >= 50 THEN 'Medium Impact Area'
-         ELSE 'Lower Impact Area' END AS area_impact_level
-  FROM r
-)
-SELECT d.city, d.date, d.season, d.incident_count, d.total_acres, d.max_acres, d.most_common_incident,
-  d.most_common_agency, d.most_common_source, d.wildfire_risk_score, d.aqi, d.aqi_parameter, d.aqi_range,
-  d.high_incident_day, d.high_wildfire_area_day, d.high_aqi_day, d.extreme_risk_day, d.forecast_impact_tier,
-  r2.forecast_days, r2.high_incident_days, r2.high_wildfire_area_days, r2.high_aqi_days, r2.aqi_parameter_types,
-  r2.days_in_aqi_parameter_types, r2.wildfire_incident_source, r2.area_impact_level
-FROM d LEFT JOIN r2 USING (city)
-  ) x
-) c
+SELECT 'forecast_analytics' AS model, c.* FROM (SELECT unnest([
+  {'column_name': 'city', 'null_count': count(*) FILTER (WHERE city IS NULL), 'passed': count(city) = count(*)},
+  {'column_name': 'date', 'null_count': count(*) FILTER (WHERE date IS NULL), 'passed': count(date) = count(*)}], recursive := true)
+  FROM ({forecast_analytics})) c

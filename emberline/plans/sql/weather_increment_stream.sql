@@ -1,35 +1,2 @@
--- Final table of the weather stream: the same as the batch upsert over all payloads.
-WITH flat AS (
-  SELECT p.fetch_id, p.fetched_at, p.city, try_strptime(p.t, '%Y-%m-%d')::DATE AS date, l.lat AS latitude, l.lon AS longitude,
-    list_extract(p.daily.temperature_2m_max, p.i + 1) AS temp_max,
-    list_extract(p.daily.temperature_2m_mean, p.i + 1) AS temp_mean,
-    list_extract(p.daily.temperature_2m_min, p.i + 1) AS temp_min,
-    list_extract(p.daily.apparent_temperature_max, p.i + 1) AS apparent_temp_max,
-    list_extract(p.daily.apparent_temperature_mean, p.i + 1) AS apparent_temp_mean,
-    list_extract(p.daily.apparent_temperature_min, p.i + 1) AS apparent_temp_min,
-    list_extract(p.daily.precipitation_sum, p.i + 1) AS precipitation_sum,
-    list_extract(p.daily.rain_sum, p.i + 1) AS rain_sum,
-    list_extract(p.daily.precipitation_hours, p.i + 1) AS precipitation_hours,
-    list_extract(p.daily.precipitation_probability_max, p.i + 1) AS precipitation_probability_max,
-    list_extract(p.daily.precipitation_probability_mean, p.i + 1) AS precipitation_probability_mean,
-    list_extract(p.daily.precipitation_probability_min, p.i + 1) AS precipitation_probability_min,
-    CAST(TRY_CAST(trunc(list_extract(p.daily.weather_code, p.i + 1)) AS BIGINT) AS VARCHAR) AS weather_code,
-    list_extract(p.daily.wind_speed_10m_max, p.i + 1) AS wind_speed_10m_max,
-    list_extract(p.daily.wind_direction_10m_dominant, p.i + 1) AS wind_direction_10m_dominant,
-    list_extract(p.daily.uv_index_max, p.i + 1) AS uv_index_max,
-    list_extract(p.daily.uv_index_clear_sky_max, p.i + 1) AS uv_index_clear_sky_max
-  FROM (SELECT fetch_id, fetched_at, city, daily, (generate_subscripts(daily.time, 1) - 1) AS i, unnest(daily.time) AS t
-        FROM weather_payloads WHERE daily.time IS NOT NULL) p
-  JOIN locations l ON l.city = p.city
-  WHERE try_strptime(p.t, '%Y-%m-%d') IS NOT NULL
-), recent AS (
-  SELECT fetch_id, fetched_at, latitude, longitude, date, round_even(round(temp_max * 100.0, 9), 0) / 100.0 AS temp_max, round_even(round(temp_mean * 100.0, 9), 0) / 100.0 AS temp_mean, round_even(round(temp_min * 100.0, 9), 0) / 100.0 AS temp_min, round_even(round(apparent_temp_max * 100.0, 9), 0) / 100.0 AS apparent_temp_max, round_even(round(apparent_temp_mean * 100.0, 9), 0) / 100.0 AS apparent_temp_mean, round_even(round(apparent_temp_min * 100.0, 9), 0) / 100.0 AS apparent_temp_min, round_even(round(precipitation_sum * 100.0, 9), 0) / 100.0 AS precipitation_sum, round_even(round(rain_sum * 100.0, 9), 0) / 100.0 AS rain_sum, precipitation_hours, precipitation_probability_max, precipitation_probability_mean, precipitation_probability_min, weather_code, round_even(round(wind_speed_10m_max * 100.0, 9), 0) / 100.0 AS wind_speed_10m_max, wind_direction_10m_dominant, round_even(round(uv_index_max * 100.0, 9), 0) / 100.0 AS uv_index_max, round_even(round(uv_index_clear_sky_max * 100.0, 9), 0) / 100.0 AS uv_index_clear_sky_max, city FROM flat
-  WHERE date BETWEEN CAST(timezone('UTC', fetched_at) AS DATE) - 1 AND CAST(timezone('UTC', fetched_at) AS DATE)
-), b AS (
-  SELECT unnest(r) FROM (SELECT arg_max(f, (f.fetched_at, f.fetch_id)) AS r FROM recent f
-    GROUP BY f.latitude, f.longitude, f.date, f.city)
-)
-SELECT s.* FROM weather_days s WHERE NOT EXISTS (
-  SELECT 1 FROM b WHERE b.latitude = s.latitude AND b.longitude = s.longitude AND b.date = s.date AND b.city = s.city)
-UNION ALL
-SELECT latitude, longitude, date, temp_max, temp_mean, temp_min, apparent_temp_max, apparent_temp_mean, apparent_temp_min, precipitation_sum, rain_sum, precipitation_hours, precipitation_probability_max, precipitation_probability_mean, precipitation_probability_min, weather_code, wind_speed_10m_max, wind_direction_10m_dominant, uv_index_max, uv_index_clear_sky_max, city FROM b
+-- Final table of the weather stream: that of the batch job over all payloads.
+{weather_increment}

@@ -127,7 +127,12 @@ AQI_FORECAST = _struct(
 )
 
 # Schemas of the stored tables by name.
+SITE_REGISTER_RUNS = _struct([
+    ("row_id", L), ("run_ts", TS), ("site_id", S), ("site_name", S), ("parameter", S),
+    ("status", S), ("updated_at", TS)])
+
 TABLES = {
+    "site_register_runs": SITE_REGISTER_RUNS,
     "locations": LOCATIONS,
     "aqi_file_lines": AQI_FILE_LINES,
     "aqi_observation_payloads": AQI_OBSERVATION_PAYLOADS,

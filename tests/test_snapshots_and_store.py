@@ -137,3 +137,22 @@ def test_snapshot_merge_leaves_other_months_and_closes_all_rows(spark):
     last = store.merge_snapshot(name, run1.limit(0), daily_key(), T(2024, 2, 5), empty)
     assert {(r["city"], r["valid_to"]) for r in last.collect()} == {("A", T(2024, 2, 5)), ("B", T(2024, 1, 3))}
     assert last.count() == 2 and files() == january and january
+
+
+def test_site_register_history(spark, tmp_path):
+    from emberline import schemas
+    from emberline.plans import jobs
+
+    # Made-up register: a changes, b stays with an ignored change, c leaves and returns, d is listed twice.
+    day = lambda n: T(2024, 1, n, tzinfo=dt.timezone.utc)
+    rows = [(1, day(10), "a", day(1)), (2, day(10), "b", day(1)), (3, day(10), "c", day(1)),
+            (4, day(11), "a", day(5)), (5, day(11), "b", day(1)), (6, day(11), "d", day(2)), (7, day(11), "d", day(2)),
+            (8, day(12), "a", day(4)), (9, day(12), "b", day(1)), (10, day(12), "c", day(1)), (11, day(12), "d", day(2))]
+    frame = spark.createDataFrame([(i, run, site, f"name {i}", None, "on", at) for i, run, site, at in rows],
+                                  schemas.SITE_REGISTER_RUNS)
+    frame.write.parquet(str(tmp_path / "site_register_runs.parquet"))
+    got = jobs.site_register_history(spark, str(tmp_path)).collect()
+    assert {(r["row_id"], r["valid_from"].day, r["valid_to"]) for r in got} == {
+        (1, 1, T(2024, 1, 5)), (4, 5, None), (2, 1, None), (3, 1, T(2024, 1, 11)), (10, 1, None), (7, 2, None)}
+    ids = {r["row_id"]: r["scd_id"] for r in got}
+    assert len(got) == 6 and ids[3] == ids[10] and len(set(ids.values())) == 5
