@@ -277,3 +277,20 @@ def test_most_common_values_of_whole_groups(spark):
                                   ("B", None, "r"), (None, "z", None)], "city string, u string, v string")
     got = {tuple(r) for r in most_common_values(rows, ["city"], {"top_u": "u", "top_v": "v"}).collect()}
     assert got == {("A", "b", "q"), ("B", None, "r"), (None, "z", None)}
+
+
+def test_unhealthy_air_episodes_end_at_gaps_and_sum_their_fires(spark):
+    from emberline.plans.models import unhealthy_air_episodes
+    # Made-up days: 1-2 May high, 3 May at the limit, 4 May high, 5 May unread, 6 May high.
+    day = lambda n: dt.date(2024, 5, n)
+    aqi = spark.createDataFrame(
+        [("A", day(1), 120.0), ("A", day(1), 80.0), ("A", day(2), 120.0), ("A", day(3), 100.0), ("A", day(4), 101.0),
+         ("A", day(5), None), ("A", day(5), float("nan")), ("A", day(6), 150.0), ("A", None, 400.0), ("B", day(2), 50.0)],
+        "city string, date date, aqi double")
+    fire = spark.createDataFrame([("A", day(1), 2, 5.0), ("A", day(2), None, 1.0), ("A", day(2), 1, None),
+                                  ("A", day(3), 9, 9.0)],
+                                 "city string, date date, incident_count long, total_acres double")
+    got = {tuple(r) for r in unhealthy_air_episodes(aqi, fire).collect()}
+    assert got == {("A", day(1), day(2), 2, 120.0, day(1), 120.0, 3, 6.0),
+                   ("A", day(4), day(4), 1, 101.0, day(4), 101.0, 0, 0.0),
+                   ("A", day(6), day(6), 1, 150.0, day(6), 150.0, 0, 0.0)}
