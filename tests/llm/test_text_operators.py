@@ -226,6 +226,24 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert out[3].split()[1].endswith(("ia", "ella", "ina", "ette"))
 
 
+def test_surrogates_of_whole_names_and_all_phone_formats(spark):
+    # Names and numbers below are made up.
+    rows = ["Frau Müller kam. Müllers Hund sah Frau Schröder und Señora González.", "Mr. John Smith left. Smith's car, John.",
+            "Herr Dr. Lüdenburg-Krause traf Mr O'Brannan.", "Пришёл господин Иванов. Иванов ушёл.", "Mr. 王伟, Κυρία Παπαδοπούλου",
+            "06 12 34 56 78", "+33 6 12 34 56 78", "+49 30 1234567", "Opened 2024-01-15 at 12:30, Smith."]
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_private(texts(spark, rows), b"test key").collect()}
+    for name in ("Müller", "Schr", "röder", "Gonz", "ález", "John", "Smith", "Lüdenburg", "Krause", "Brannan", "Иванов", "王伟", "Παπα"):
+        assert not any(name in out[i] for i in range(8)), name
+    first = out[0].split()
+    assert first[3] == first[1] + "s" and first[2] == "kam."
+    given, surname = out[1].split()[1:3]
+    assert out[1] == f"Mr. {given} {surname} left. {surname}'s car, {given}."
+    assert all("\u0400" <= c <= "\u04ff" for c in out[3] if c.isalpha())
+    for i in (5, 6, 7):
+        assert out[i] != rows[i] and [c.isdigit() for c in out[i]] == [c.isdigit() for c in rows[i]]
+    assert out[8] == rows[8]
+
+
 def test_surrogates_never_collide(spark):
     # Addresses of this form have few surrogates, so first attempts may coincide.
     entities = spark.createDataFrame([("ip", f"{i}.1.1.1") for i in range(1, 10)], "kind string, entity string")
