@@ -37,8 +37,10 @@ KINDS = {
              r"|\+\d(?:[ ./-]?\(?\d\)?){7,14})(?!\w)",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-#: Every entity but a name holds a digit or an @; a name follows one of these forms of address.
+#: Every entity but a name holds a digit, an @ or one of these starts of a secret.
 DIGIT_OR_AT = re.compile(r"[\d@]")
+SECRET_STARTS = ["AKIA", "sk-", "ghp_", "gho_", "ghu_", "ghs_", "ghr_"]
+#: A name follows one of these forms of address.
 ADDRESSES = {
     "male": ["Mr", "Mr.", "Herr", "Herrn", "Señor", "Sr.", "Monsieur", "M.", "господин", "Господин", "г-н", "κύριος",
              "Κύριος", "السيد"],
@@ -158,7 +160,7 @@ def names_in(text: str) -> dict[str, str]:
 def occurrences(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and canonical entity of all that is private in a text, in order and without overlaps."""
     found = []
-    if DIGIT_OR_AT.search(text):
+    if DIGIT_OR_AT.search(text) or any(map(text.__contains__, SECRET_STARTS)):
         found = [(*m.span(), m.lastgroup, canonical(m.lastgroup, m[0])) for m in ENTITY.finditer(text)]
     names = names_in(text)
     if not names:

@@ -244,6 +244,13 @@ def test_surrogates_of_whole_names_and_all_phone_formats(spark):
     assert out[8] == rows[8]
 
 
+@pytest.mark.parametrize("start", ["AKIA", "sk-", "ghp_", "gho_", "ghu_", "ghs_", "ghr_"])
+def test_secrets_of_letters_only_are_found(start):
+    # A made-up key.
+    key = start + "QWERTZUIOPASDFGH" + "JKLY" * (start != "AKIA")
+    assert surrogates.found_in(f"the key = {key} is old") == [("secret", key)]
+
+
 def test_surrogates_never_collide(spark):
     # Addresses of this form have few surrogates, so first attempts may coincide.
     entities = spark.createDataFrame([("ip", f"{i}.1.1.1") for i in range(1, 10)], "kind string, entity string")
