@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.tables import small_if, stored
+from emberline.llm.tables import numbered, small_if, stored
 
 #: Words in a token; a line of fewer words is one token.
 SHINGLE = 5
@@ -22,10 +22,11 @@ RARITY_GROUPS = 4096
 TENTHS = 8
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _lines(docs: DataFrame, id_col: str, text_col: str, row_col: str) -> DataFrame:
     """Place and hashed lower-cased words of each line that isn't blank."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.lower(text_col), "\n")).alias("no", "line"))
-    return lines.where(F.trim("line") != "").select("doc", "no", _word_hashes(F.col("line")).alias("words"))
+    lines = docs.select(F.col(id_col).alias("doc"), F.col(row_col).alias("row"),
+                        F.posexplode(F.split(F.lower(text_col), "\n")).alias("no", "line"))
+    return lines.where(F.trim("line") != "").select("doc", "row", "no", _word_hashes(F.col("line")).alias("words"))
 
 
 def _word_hashes(line: Column) -> Column:
@@ -75,29 +76,34 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = stored(pairs.distinct())
     count = pairs.count()
     ends = pairs.select(F.col("earlier").alias("at")).unionAll(pairs.select("later")).distinct()
-    sets = sets.join(small_if(ends, 2 * count), "at", "left_semi")
+    sets = sets.join(small_if(ends, 6 * count), "at", "left_semi")
     first = sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("a"))
     second = sets.select(F.col("at").alias("later"), F.col("tokens").alias("b"))
-    both = first.join(small_if(pairs, 2 * count), "earlier").join(second, "later")
+    both = first.join(small_if(pairs, 6 * count), "earlier").join(second, "later")
     common = F.size(F.array_intersect("a", "b"))
     return both.where(_enough(common, F.size("a"), F.size("b"))).select(F.col("later").alias("at")).distinct()
 
 
-def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc`` and ``no`` (from 0) of the lines that stay, blank ones not listed.
+def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """``doc``, ``row`` and ``no`` (from 0) of the lines that stay, blank ones not listed.
 
-    Lines count in order of document id, then place. A line goes if its tokens
-    are those, or nearly those, of an earlier line; no two lines that stay are
-    that similar. Case doesn't matter.
+    Lines count in order of document id, NULL first, then row, then place. A line
+    goes if its tokens are those, or nearly those, of an earlier line; no two
+    lines that stay are that similar. Case doesn't matter. ``row_col`` holds a
+    stored number of its own for each row, as ids may be NULL or repeated; without
+    it rows are numbered here.
     """
-    lines = _lines(docs, id_col, text_col)
+    if row_col is None:
+        row_col = "_row"
+        docs = numbered(docs.select(id_col, text_col), row_col)
+    lines = _lines(docs, id_col, text_col, row_col)
     levels = rarity_levels(lines)
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, n - F.ceil(n * TENTHS / 10).cast("int") + 1)
     # Equal sets first: one line stands for all of them. Sets under four tokens have no other matches.
     firsts = stored(token_sets(lines, levels)
                     .groupBy(F.xxhash64("tokens").alias("h"), F.hash("tokens").alias("i"))
-                    .agg(F.min(F.struct(F.struct("doc", "no").alias("at"), n.alias("n"),
+                    .agg(F.min(F.struct(F.struct("doc", "row", "no").alias("at"), n.alias("n"),
                                         F.when(n > 3, prefix).alias("prefix"))).alias("line"))
                     .select("line.*"))
     tokens = firsts.select(F.posexplode("prefix").alias("place", "token"), "at", "n").select("token", "at", "n", "place")
@@ -108,41 +114,44 @@ def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     meeting = stored(tokens.withColumns(lead).where("at <> lead_at").withColumnsRenamed(
         {"at": "line_at", "n": "line_n", "place": "line_place"}))
     needed = stored(meeting.select("line_at").unionAll(meeting.select("lead_at")).distinct()
-                    .groupBy(F.col("line_at.doc").alias("doc")).agg(F.collect_list("line_at.no").alias("wanted")))
+                    .groupBy(F.col("line_at.row").alias("row")).agg(F.collect_list("line_at.no").alias("wanted")))
     size = needed.agg(F.coalesce(F.sum(1 + F.size("wanted")), F.lit(0))).first()[0]
-    wanted = (docs.select(F.col(id_col).alias("doc"), text_col).join(small_if(needed, size), "doc")
-              .select("doc", "wanted", F.split(F.lower(text_col), "\n").alias("lines"))
-              .select("doc", F.explode(F.transform("wanted", lambda no: F.struct(
+    wanted = (docs.select(F.col(id_col).alias("doc"), F.col(row_col).alias("row"), text_col)
+              .join(small_if(needed, size), "row")
+              .select("doc", "row", "wanted", F.split(F.lower(text_col), "\n").alias("lines"))
+              .select("doc", "row", F.explode(F.transform("wanted", lambda no: F.struct(
                   no.alias("no"), F.get("lines", no).alias("line")))).alias("line"))
-              .select(F.struct("doc", "line.no").alias("at"), _word_hashes(F.col("line.line")).alias("words")))
+              .select(F.struct("doc", "row", "line.no").alias("at"), _word_hashes(F.col("line.line")).alias("words")))
     sets = stored(token_sets(wanted, levels))
     led = meeting.where(_may_match("lead", "line")).select(F.col("lead_at").alias("earlier"), F.col("line_at").alias("later"))
     gone = stored(_matches(led, sets))
     rest = stored(meeting.select("token", F.col("line_at").alias("at"), "line_n", "line_place")
-                  .join(small_if(gone, 2 * gone.count()), "at", "left_anti"))
+                  .join(small_if(gone, 3 * gone.count()), "at", "left_anti"))
     side = lambda name: rest.select("token", *[F.col(c).alias(f"{name}_{c.removeprefix('line_')}")
                                                for c in ("at", "line_n", "line_place")])
     others = (side("a").join(side("b"), "token").where("a_at < b_at").where(_may_match("a", "b"))
               .select(F.col("a_at").alias("earlier"), F.col("b_at").alias("later")))
     gone = stored(gone.unionAll(_matches(others, sets)))
-    return firsts.select("at").join(small_if(gone, 2 * gone.count()), "at", "left_anti").select("at.*")
+    return firsts.select("at").join(small_if(gone, 3 * gone.count()), "at", "left_anti").select("at.*")
 
 
-def kept_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc`` and ``kept``, the numbers of its lines that stay, for documents with any."""
-    return kept_lines(docs, id_col, text_col).groupBy("doc").agg(F.sort_array(F.collect_list("no")).alias("kept"))
+def kept_by_row(docs: DataFrame, row_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``row_col`` and ``kept``, the numbers of the lines that stay, for rows with any."""
+    return (kept_lines(docs, id_col, text_col, row_col).groupBy(F.col("row").alias(row_col))
+            .agg(F.sort_array(F.collect_list("no")).alias("kept")))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each text's repeated lines taken out; ids must be unique.
+    """``docs`` with each text's repeated lines taken out.
 
-    Lines without words stay, as do NULL texts and all documents, whatever is
-    left of them.
+    Lines without words stay, as do NULL texts and all rows, whatever is left of
+    them. Ids may be NULL or repeated; they only order the lines.
     """
-    kept = stored(kept_by_document(docs, id_col, text_col).select(F.col("doc").alias("_doc"), F.col("kept").alias("_kept")))
+    rows = numbered(docs)
+    kept = stored(kept_by_row(rows, "_row", id_col, text_col).withColumnRenamed("kept", "_kept"))
     kept = small_if(kept, kept.agg(F.coalesce(F.sum(1 + F.size("_kept")), F.lit(0))).first()[0])
     lines = F.filter(F.split(text_col, "\n"),
                      lambda line, i: F.array_contains(F.coalesce("_kept", F.array().cast("array<int>")), i)
                      | (F.trim(line) == ""))
-    return (docs.join(kept, F.col(id_col) == F.col("_doc"), "left")
+    return (rows.join(kept, "_row", "left")
             .withColumn(text_col, F.array_join(lines, "\n")).select(*docs.columns))

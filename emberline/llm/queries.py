@@ -17,6 +17,7 @@ from emberline.llm import (
     unigram_counts,
     uniform_shuffle,
 )
+from emberline.llm.tables import numbered
 from emberline.sources.tables import table_path
 
 #: Documents are dealt out to this many shards.
@@ -86,12 +87,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the number of its lines and of those that repeat earlier ones, and the lines that stay."""
-    docs = table(spark, tables_dir, "documents")
-    kept = line_dedup.kept_by_document(docs)
+    docs = numbered(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kept = line_dedup.kept_by_row(docs, "_row")
     spoken = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    counted = docs.select("doc_id", F.coalesce(F.size(spoken), F.lit(0)).alias("n_lines"))
+    counted = docs.select("_row", "doc_id", F.coalesce(F.size(spoken), F.lit(0)).alias("n_lines"))
     kept_lines = F.coalesce("kept", F.array().cast("array<int>"))
-    return (counted.join(kept, counted["doc_id"] == kept["doc"], "left")
+    return (counted.join(kept, "_row", "left")
             .select("doc_id", "n_lines", (F.col("n_lines") - F.size(kept_lines)).alias("n_removed"),
                     kept_lines.alias("kept_lines")))
 

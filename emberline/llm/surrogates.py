@@ -223,19 +223,21 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         rows = checked.withColumn("attempt", F.col("attempt") + taken.cast("int"))
 
 
-def replace_private(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def replace_private(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in place of private entities, and ``n_entities``, the different ones per text.
 
-    Texts without entities, NULL and empty ones stay as they are. Ids must be
-    unique. A column ``n_entities`` of ``docs`` is replaced.
+    Texts without entities, NULL and empty ones stay as they are. Texts meet their
+    surrogates by content, so no ids are needed. A column ``n_entities`` of ``docs``
+    is replaced.
     """
+    digest = F.sha2(F.col(text_col).cast("binary"), 256)
     entities = F.arrow_udf(_find, ENTITIES)(F.col(text_col))
-    found = stored(docs.select(F.col(id_col).alias("_doc"), F.explode(entities).alias("e")).select("_doc", "e.*"))
+    found = stored(docs.select(digest.alias("_digest"), F.explode(entities).alias("e")).select("_digest", "e.*"))
     assigned = assign_surrogates(found.select("kind", "entity").distinct(), key)
-    changes = (found.join(assigned, ["kind", "entity"]).groupBy("_doc")
-               .agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("_changes")))
+    changes = (found.join(assigned, ["kind", "entity"]).groupBy("_digest")
+               .agg(F.collect_set(F.struct("kind", "entity", "surrogate")).alias("_changes")))
     # Only texts with entities meet their surrogates; the others aren't shuffled.
     marked = docs.withColumn("n_entities", F.size(entities))
-    private = marked.where("n_entities > 0").join(changes, F.col(id_col) == F.col("_doc"))
+    private = marked.where("n_entities > 0").join(changes, digest == F.col("_digest"))
     changed = private.withColumn(text_col, F.arrow_udf(_replace, "string")(F.col(text_col), "_changes"))
     return marked.where("n_entities = 0").unionByName(changed.select(*marked.columns))

@@ -24,6 +24,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
+    """``df``, stored, with a number of its own for each row, also where ids are NULL or repeated."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 #: A table of at most this size may be copied to every task.
 SMALL_BYTES = 64 << 20
 

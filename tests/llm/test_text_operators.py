@@ -20,6 +20,7 @@ from emberline.llm import (
     main_text,
     neighbours,
     quality,
+    queries,
     simhash,
     surrogates,
     unigram_counts,
@@ -155,6 +156,28 @@ def test_repeated_lines_against_all_pairs(spark):
     assert line_dedup.without_repeated_lines(texts(spark, [])).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_keep_their_lines(spark, tmp_path):
+    line = "the harbour wall was mended before the winter"
+    rows = [(None, line), (None, "a second text"), (7, line + "\nsomething else"), (8, "once"), (8, "once"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = line_dedup.without_repeated_lines(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "-") for r in left) == [
+        (0, "-"), (0, "a second text"), (0, line), (7, "something else"), (8, "-"), (8, "once")]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_lines(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_lines"], r["n_removed"]) for r in found) == [
+        (0, 0, 0), (0, 1, 0), (0, 1, 0), (7, 2, 1), (8, 1, 0), (8, 1, 1)]
+
+
+def test_surrogates_in_rows_without_an_id_of_their_own(spark):
+    # Made-up addresses.
+    rows = [(None, "from 10.20.30.40"), (None, "to 10.20.30.41"), (3, "from 10.20.30.40"), (3, "at 10.20.30.42"), (None, "x")]
+    found = surrogates.replace_private(spark.createDataFrame(rows, "doc_id long, text string"), b"k").collect()
+    assert sorted((r["doc_id"] or 0, r["text"].split()[0], r["n_entities"]) for r in found) == [
+        (0, "from", 1), (0, "to", 1), (0, "x", 0), (3, "at", 1), (3, "from", 1)]
+    assert not any("10.20.30.4" in r["text"] for r in found)
+
+
 def test_benchmark_spans_against_all_windows(spark):
     rng = random.Random(9)
     items = [prose(rng, 40), prose(rng, 13), "Short ITEM, here", "one", "", None, prose(rng, 60)]
