@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from emberline.llm import (
     bpe,
     contamination,
@@ -130,6 +131,15 @@ def test_simhash_groups(spark, odd_texts):
     assert simhash.simhash_groups(texts(spark, [])).count() == 0
 
 
+def test_one_row_stays_of_each_group_of_near_copies(spark):
+    rng = random.Random(11)
+    a, b, c, d = (prose(rng, 40) for _ in range(4))
+    rows = [(None, a), (5, a), (5, a), (9, a), (None, b), (None, c), (None, c), (6, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == sorted([(5, a), (0, b), (0, c), (6, d)])
+
+
 def test_repeated_lines_against_all_pairs(spark):
     rng = random.Random(7)
     base = [[rng.choice("abcdefghijklmnopqrstuvwxyz") * 3 + str(rng.randrange(40)) for _ in range(30)] for _ in range(12)]
