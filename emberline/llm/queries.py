@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import (
+    backoff,
     bpe,
     contamination,
     line_dedup,
     main_text,
     neighbours,
+    periodic_runs,
     quality,
     simhash,
     surrogates,
     unigram_counts,
     uniform_shuffle,
+    vector_codes,
 )
-from emberline.llm.tables import numbered
+from emberline.llm.tables import numbered, small_if, stored
 from emberline.sources.tables import table_path
 
 #: Documents are dealt out to this many shards.
@@ -114,3 +119,37 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     text = main_text.main_text(main_text.learn_article(pages), F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """Number, longest one and digests of the periodic stretches of ``docs``, and of the texts without repetitions."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.runs", "periodic.collapsed")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+    exponent = F.floor(1000 * F.col("length") / F.col("period")).cast("long")
+    return found.select("doc_id", "n_runs", "start", "length", "period", exponent.alias("exponent_milli"),
+                        "runs_sha256", "collapsed_sha256")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's code, how far it is off, and how far those of its label are off together."""
+    coded, books = vector_codes.compressed(table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded.select("vec_id", "label", "compressed.code", "compressed.error"))
+    by_label = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    text = books.text() if books else ""
+    return (coded.join(small_if(by_label, 2 * by_label.count()), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.lit(hashlib.sha256(text.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is by a language model that hasn't seen a fifth of the documents."""
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores, tokens = backoff.katz_scores(table(spark, tables_dir, "documents"), ~held)
+    return scores.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
