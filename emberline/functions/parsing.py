@@ -81,3 +81,14 @@ def utc_time(ts: Column) -> Column:
 def iso_date(col: Column) -> Column:
     """``yyyy-MM-dd`` text, surrounding white space removed; NULL if it does not parse."""
     return F.try_to_date(strip_space(col), "yyyy-MM-dd")
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON value, white space around it aside.
+
+    Spark's JSON functions ignore what follows a complete value. Put into an array, a
+    text that ends too early or goes on too long changes that array's length or breaks it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed & F.try_parse_json(text).isNotNull(), F.lit(False))

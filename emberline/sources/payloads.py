@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.functions.parsing import (
-    epoch_ms_to_date, file_day, iso_date, parse_number,
+    epoch_ms_to_date, file_day, is_one_json_value, iso_date, parse_number,
 )
 
 
@@ -67,7 +67,7 @@ def valid_aqi_readings(lines: DataFrame) -> DataFrame:
 
 def _observation_array(body: str) -> Column:
     """The parsed observations of a JSON array; NULL for any other text, which would parse in part."""
-    whole = F.json_array_length(body).isNotNull() & F.col(body).rlike(r"(?s)^\s*\[.*\]\s*$")
+    whole = F.col(body).rlike(r"^\s*\[") & is_one_json_value(F.col(body))
     return F.when(whole, F.from_json(body, schemas.AQI_OBSERVATION_ARRAY, {"mode": "PERMISSIVE"}))
 
 
