@@ -2,9 +2,9 @@
 
 Every replacing write goes to a fresh version folder under the warehouse root
 and then repoints the catalog table, so a job never overwrites the files it
-reads and readers never see a half-written table. Partitioned tables change one
-partition at a time: its new rows get a folder of their own, to which the catalog's
-partition is then pointed. Appends add files to the current version. Superseded
+reads and readers never see a half-written table. Tables stored in parts, and sets
+of tables that belong together, are changed by replacing one list of their parts'
+folders (:class:`TableSet`). Appends add files to the current version. Superseded
 folders stay, so running readers finish and a table can be set back; their owner
 clears them. Tables are external Parquet tables named ``<layer>.<table>``
 (layers ``raw``, ``analytics``, ``snapshot``).
@@ -13,9 +13,13 @@ clears them. Tables are external Parquet tables named ``<layer>.<table>``
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +29,8 @@ from emberline.operators.snapshot import snapshot_merge
 from emberline.session import checkpointed, warehouse_root
 
 
-# Partition column of type-2 histories, and its value for rows that are still open.
-_CLOSED, _OPEN = "closed_month", "open"
+# Folder prefix of a table's parts, and the part of a type-2 history for rows that are still open.
+_PART, _OPEN = "_part", "open"
 
 
 def _version() -> str:
@@ -72,7 +76,7 @@ class TableStore:
         self._create_database(name)
         if self.exists(name):
             new = self.spark.read.parquet(path).schema
-            if not self.partition_columns(name) and _types(self.read(name).schema) == _types(new):
+            if _types(self.read(name).schema) == _types(new):
                 # The table changes over in one step, so readers always find one.
                 self.spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)
@@ -80,7 +84,7 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {_quote(name)}")
         self.spark.catalog.createTable(name, path=path, source="parquet")
 
-    def _new_path(self, name: str) -> str:
+    def new_path(self, name: str) -> str:
         return posixpath.join(self.root, *name.split("."), _version())
 
     # ------------------------------------------------------------ writes
@@ -91,7 +95,7 @@ class TableStore:
 
         With ``skip_empty`` an empty result keeps the old table, and is returned.
         """
-        path = self._new_path(name)
+        path = self.new_path(name)
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         out.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
@@ -117,63 +121,12 @@ class TableStore:
         self.spark.catalog.refreshTable(name)
         return self.read(name)
 
-    # ------------------------------------------------- partitioned tables
-
-    def partition_columns(self, name: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
-
-    def create_partitioned(self, name: str, rows: DataFrame, part: str) -> None:
-        """Replace the table by ``rows``, stored by the text column ``part``."""
-        path = self._new_path(name)
-        rows.write.partitionBy(part).parquet(path)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        self._create_database(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        self.spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet "
-                       f"PARTITIONED BY (`{part}`) LOCATION '{path}'")
-        self.spark.catalog.recoverPartitions(name)
-
-    def replace_partitions(self, name: str, rows: DataFrame, part: str, values: Sequence[str]) -> None:
-        """Let ``rows`` be all rows of the partitions ``values``, in that order; others stay.
-
-        ``rows`` should be materialized. A partition left without rows goes.
-        """
-        path = self._new_path(name)
-        rows.write.partitionBy(part).parquet(path)
-        filled = {r[0] for r in rows.select(part).distinct().collect()}
-        for value in values:
-            table, spec = f"ALTER TABLE {_quote(name)}", f"PARTITION (`{part}` = '{value}')"
-            if value in filled:
-                folder = f"LOCATION '{posixpath.join(path, f'{part}={value}')}'"
-                self.spark.sql(f"{table} ADD IF NOT EXISTS {spec} {folder}")
-                self.spark.sql(f"{table} {spec} SET {folder}")
-            else:
-                self.spark.sql(f"{table} DROP IF EXISTS {spec}")
-        self.spark.catalog.refreshTable(name)
-
-    def upsert_by_month(self, name: str, batch: DataFrame, keys: Sequence[str], initial: DataFrame,
-                        date: str = "date") -> DataFrame:
-        """Upsert ``batch`` into a table stored by the month of its key column ``date``.
-
-        Only the months that hold batch keys are read, merged with :func:`upsert`
-        and written. A table not yet stored this way is laid out once, from its
-        current rows or from ``initial``. Returns the columns of ``batch``.
-        """
-        part, cols = "month_start", batch.columns
-        month = F.coalesce(F.date_format(F.trunc(date, "month"), "yyyy-MM-dd"), F.lit("none"))
-        if not self.exists(name) or self.partition_columns(name) != [part]:
-            source = self.read(name) if self.exists(name) else initial
-            self.create_partitioned(name, source.select(*cols).withColumn(part, month), part)
-        staged = checkpointed(batch.withColumn(part, month))
-        touched = sorted(r[0] for r in staged.select(part).distinct().collect())
-        if touched:
-            current = self.read(name).where(F.col(part).isin(touched))
-            self.replace_partitions(name, checkpointed(upsert(current, staged, keys)), part, touched)
-        return self.read(name).select(*cols)
+    # ---------------------------------------------------- tables in parts
 
     def start_snapshot(self, name: str, empty: DataFrame) -> None:
         """Begin the type-2 history ``name`` anew, without rows."""
-        self.create_partitioned(name, empty.withColumn(_CLOSED, F.lit(_OPEN)), _CLOSED)
+        history = TableSet(self, name)
+        history.publish(history.stage(HISTORY, empty, F.lit(_OPEN)))
 
     def merge_snapshot(self, name: str, source: DataFrame, key: Column,
                        run_ts, empty: DataFrame, updated_at: Column | None = None) -> DataFrame:
@@ -181,28 +134,126 @@ class TableStore:
 
         The history is stored by the month in which its rows were closed. Closed
         rows never take part in a merge, so only the open rows are read and
-        written again, and the months that gain closed rows. Those months change
-        first: if the job stops before the open rows do, running it again gives
-        the same history. ``empty`` is an empty history with the right columns,
-        used the first time; ``updated_at`` is as in :func:`snapshot_merge`.
-        Returns the whole history.
+        written again, and the months that gain closed rows. Readers see all of
+        that at once. ``empty`` is an empty history with the right columns, used the
+        first time; ``updated_at`` is as in :func:`snapshot_merge`. Returns the whole
+        history.
         """
-        cols = empty.columns
-        if not self.exists(name) or self.partition_columns(name) != [_CLOSED]:
+        history = TableSet(self, name)
+        if not history.has(HISTORY):
             self.start_snapshot(name, empty)
-        history = self.read(name)
         month = F.coalesce(F.date_format("valid_to", "yyyy-MM"), F.lit(_OPEN))
-        merged = checkpointed(snapshot_merge(history.where(F.col(_CLOSED) == _OPEN).select(*cols),
-                                             source, key, run_ts, updated_at).withColumn(_CLOSED, month))
-        closed = merged.where(F.col(_CLOSED) != _OPEN)
-        months = sorted(r[0] for r in closed.select(_CLOSED).distinct().collect())
-        rows = merged
-        if months:
-            earlier = history.where(F.col(_CLOSED).isin(months)).join(
-                closed.select("scd_id", "valid_to"), ["scd_id", "valid_to"], "left_anti")
-            rows = checkpointed(merged.unionByName(earlier))
-        self.replace_partitions(name, rows, _CLOSED, [*months, _OPEN])
-        return self.read(name).select(*cols)
+        merged = checkpointed(snapshot_merge(history.read(HISTORY, [_OPEN]), source, key, run_ts, updated_at))
+        closed = merged.where("valid_to IS NOT NULL")
+        months = sorted(r[0] for r in closed.select(month).distinct().collect())
+        # A run that is repeated closes the same rows again.
+        earlier = history.read(HISTORY, months).join(
+            closed.select("scd_id", "valid_to"), ["scd_id", "valid_to"], "left_anti")
+        history.publish(history.stage(HISTORY, merged.unionByName(earlier), month, [*months, _OPEN]))
+        return history.read(HISTORY)
+
+    def history(self, name: str) -> DataFrame:
+        """All rows of the type-2 history ``name``."""
+        return TableSet(self, name).read(HISTORY)
+
+
+#: What the part lists call a stored history.
+HISTORY = "history"
+
+
+@dataclass(frozen=True)
+class Change:
+    """New parts of a table, written but not published, and the parts that they replace (None: all)."""
+
+    table: str
+    replaced: frozenset[str] | None
+    parts: tuple[tuple[str, str | None, str | None, str], ...]
+
+
+class TableSet:
+    """Tables that change together, each stored in parts.
+
+    A catalog table lists the folder of every part. New parts get new folders, and
+    publishing replaces the list in one step: whoever reads a table sees all changes
+    of a job or none, and a job that stops before leaves everything as it was. One job
+    at a time may write to a set.
+    """
+
+    _LIST = "table string, part string, path string, schema string"
+
+    def __init__(self, store: TableStore, name: str):
+        self.store, self.name = store, name
+
+    def _parts(self) -> list[tuple]:
+        return [tuple(r) for r in self.store.read(self.name).collect()] if self.store.exists(self.name) else []
+
+    def has(self, table: str) -> bool:
+        return any(row[0] == table for row in self._parts())
+
+    def folders(self, table: str) -> dict[str, str]:
+        """The folder of each part of a table."""
+        return {part: path for name, part, path, _ in self._parts() if name == table and path}
+
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The published rows of a table, or of some of its parts."""
+        found = [row for row in self._parts() if row[0] == table]
+        schema = T.StructType.fromJson(json.loads(found[0][3]))
+        wanted = None if parts is None else set(parts)
+        paths = [path for _, part, path, _ in found if path and (wanted is None or part in wanted)]
+        spark = self.store.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def stage(self, table: str, rows: DataFrame, part: Column, replaced: Iterable[str] | None = None) -> Change:
+        """Write ``rows`` as parts named by the text ``part``. They take the place of the parts ``replaced``, or of all."""
+        path, schema = self.store.new_path(f"{self.name}.{table}"), rows.schema
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        written = self.store.spark.read.schema(f"{_PART} string").parquet(path).distinct().collect()
+        parts = [(table, name, posixpath.join(path, f"{_PART}={name}"), schema.json()) for (name,) in written]
+        return Change(table, None if replaced is None else frozenset(replaced),
+                      (*parts, (table, None, None, schema.json())))
+
+    def publish(self, *changes: Change) -> None:
+        """Let readers see all ``changes``, in one step."""
+        parts = self._parts()
+        for change in changes:
+            # The row without a part only keeps the table's schema.
+            stays = lambda row: row[0] != change.table or (
+                change.replaced is not None and row[1] is not None and row[1] not in change.replaced)
+            parts = [*filter(stays, parts), *change.parts]
+        self.store.overwrite(self.name, self.store.spark.createDataFrame(parts, self._LIST).coalesce(1))
+
+
+def month_of(date: str) -> Column:
+    """Name of the part for a date's month."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+
+
+def newer_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key ``current`` doesn't have from a later source, by the columns ``order``."""
+    later = current.where(F.col(order[0]).isNotNull()).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.struct(*order).alias("_order"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return batch.join(later, same & (F.col("_order") > F.struct(*order)), "left_anti")
+
+
+def stage_upsert(tables: TableSet, table: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str],
+                 initial: DataFrame, date: str = "date") -> Change:
+    """Upsert ``batch`` into a table stored by the month of its key column ``date``, not yet published.
+
+    Only months that hold batch keys are read and written. The table keeps the
+    columns ``order``, which say how new each row's source was: a batch row never
+    replaces one from a later source. The first time the table is laid out from
+    ``initial``, whose rows give way to any batch.
+    """
+    batch = checkpointed(batch)
+    touched = None
+    if tables.has(table):
+        touched = [r[0] for r in batch.select(month_of(date)).distinct().collect()]
+        current = tables.read(table, touched)
+    else:
+        current = initial.unionByName(batch.limit(0), allowMissingColumns=True)
+    rows = upsert(current, newer_rows(current, batch, keys, order), keys)
+    return tables.stage(table, rows, month_of(date), touched)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -600,7 +600,7 @@ def site_register_history(spark, tables_dir):
         store.merge_snapshot(SNAPSHOT_SITES, listed.where(F.col("run_ts") == F.lit(run_ts)).drop("run_ts"),
                              F.col("site_id"), run_ts, empty, updated_at=F.col("changed_at"))
     version = F.md5(F.concat_ws("|", "site_id", F.col("valid_from").cast("string")))
-    return store.read(SNAPSHOT_SITES).select(*columns[:-1], "updated_at", "valid_from", "valid_to",
+    return store.history(SNAPSHOT_SITES).select(*columns[:-1], "updated_at", "valid_from", "valid_to",
                                              version.alias("scd_id"))
 
 

@@ -54,14 +54,14 @@ def test_snapshots_follow_passing_checks_and_close_removed_keys(spark):
     ok = nightly.build_analytics(spark, store, *_inputs(spark, days), D(2024, 1, 2),
                                  dt.datetime(2024, 1, 3, 4, 20), report)
     assert ok
-    hist = store.read(nightly.SNAPSHOT_HISTORICAL)
+    hist = store.history(nightly.SNAPSHOT_HISTORICAL)
     assert hist.where(F.col("valid_to").isNull()).count() == 4
 
     report = nightly.Report([])
     ok = nightly.build_analytics(spark, store, *_inputs(spark, days[1:]), D(2024, 1, 2),
                                  dt.datetime(2024, 1, 4, 4, 20), report)
     assert ok
-    hist = store.read(nightly.SNAPSHOT_HISTORICAL)
+    hist = store.history(nightly.SNAPSHOT_HISTORICAL)
     closed = hist.where(F.col("valid_to").isNotNull()).select("city", "date", "valid_to").collect()
     assert sorted((r["city"], r["date"], r["valid_to"]) for r in closed) == [
         ("A", D(2024, 1, 1), dt.datetime(2024, 1, 4, 4, 20)),

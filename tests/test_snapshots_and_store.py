@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from emberline.operators.snapshot import empty_history, snapshot_merge
-from emberline.operators.store import TableStore
+from emberline.operators.store import HISTORY, TableSet, TableStore
 from emberline.plans import snapshots
 
 D = dt.date
@@ -78,27 +78,51 @@ def test_store_replace_keeps_old_when_empty_and_append_aligns(spark):
     assert sorted(map(tuple, appended.collect()), key=repr) == [(1, "x"), (2, None)]
 
 
-def test_partition_scoped_upsert_equals_full_upsert(spark, data_root):
+def test_upsert_by_month_equals_full_upsert(spark, data_root):
     import os
 
     from emberline import schemas
-    from emberline.operators.store import reject_repeated_keys, upsert
+    from emberline.operators.store import reject_repeated_keys, stage_upsert, upsert
     from emberline.plans import ingest
     from emberline.sources.tables import Tables
 
     t = Tables(spark, os.path.join(data_root, "odd"))
-    store = TableStore(spark)
-    key = list(schemas.WEATHER_KEY)
-    batch = reject_repeated_keys(ingest.weather_increment_batch(
-        t.weather_payloads, t.locations).select(*schemas.WEATHER_COLUMNS), key)
-    # A non-partitioned table first, as a backfill leaves it; the upsert lays it out by month.
-    store.overwrite("raw.test_weather", t.weather_days)
-    got = store.upsert_by_month("raw.test_weather", batch, key, initial=t.weather_days)
-    assert store.partition_columns("raw.test_weather") == ["month_start"]
-    want = upsert(t.weather_days.select(*schemas.WEATHER_COLUMNS), batch, key)
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    again = store.upsert_by_month("raw.test_weather", batch, key, initial=t.weather_days)
-    assert again.count() == want.count()
+    spark.sql("DROP TABLE IF EXISTS raw.test_set")
+    tables, key = TableSet(TableStore(spark), "raw.test_set"), list(schemas.WEATHER_KEY)
+    columns = [*schemas.WEATHER_COLUMNS, "fetched_at"]
+    batch = reject_repeated_keys(ingest.weather_increment_batch(t.weather_payloads, t.locations).select(*columns), key)
+    change = stage_upsert(tables, "weather", batch, key, ["fetched_at"], initial=t.weather_days)
+    assert not tables.has("weather")  # written, but not published
+    tables.publish(change)
+    rows = lambda df: sorted((tuple(r) for r in df.select(*schemas.WEATHER_COLUMNS).collect()), key=repr)
+    want = rows(upsert(t.weather_days.select(*schemas.WEATHER_COLUMNS), batch, key))
+    assert rows(tables.read("weather")) == want
+    # The same batch again rewrites its months to the same rows, and older values replace nothing.
+    before = tables.folders("weather")
+    older = batch.withColumns({"fetched_at": F.col("fetched_at") - F.expr("INTERVAL 1 DAY"), "temp_max": F.lit(99.0)})
+    for repeated in (batch, older):
+        tables.publish(stage_upsert(tables, "weather", repeated, key, ["fetched_at"], initial=t.weather_days))
+        assert rows(tables.read("weather")) == want
+    changed = {r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()}
+    assert {part for part, folder in tables.folders("weather").items() if folder != before[part]} == changed
+
+
+def test_readers_see_all_tables_of_a_set_change_at_once(spark):
+    spark.sql("DROP TABLE IF EXISTS raw.test_pair")
+    tables = TableSet(TableStore(spark), "raw.test_pair")
+    first, second = (spark.createDataFrame([(i, f"m{i % 2}", run) for i in range(4)], "id int, m string, run int") for run in (1, 2))
+    tables.publish(tables.stage("a", first, F.col("m")), tables.stage("b", first, F.col("m")))
+    reader = tables.read("a")
+    changes = [tables.stage(name, second.where("m = 'm1'"), F.col("m"), ["m1"]) for name in ("a", "b")]
+    runs = lambda df: sorted((r["id"], r["run"]) for r in df.collect())
+    # Nothing changes until both are published; who began to read before goes on with the old rows.
+    assert runs(tables.read("a")) == runs(tables.read("b")) == [(i, 1) for i in range(4)]
+    tables.publish(*changes)
+    assert runs(tables.read("a")) == runs(tables.read("b")) == [(0, 1), (1, 2), (2, 1), (3, 2)]
+    assert runs(reader) == [(i, 1) for i in range(4)]
+    # A part left without rows goes; the table keeps its columns.
+    tables.publish(tables.stage("a", second.limit(0), F.col("m")))
+    assert tables.read("a").columns == ["id", "m", "run"] and tables.read("a").count() == 0
 
 
 def test_partition_scoped_snapshot_equals_full_replay(spark):
@@ -129,14 +153,12 @@ def test_snapshot_merge_leaves_other_months_and_closes_all_rows(spark):
     empty = empty_history(spark, run1.schema)
     store.merge_snapshot(name, run1, daily_key(), T(2024, 1, 2), empty)
     store.merge_snapshot(name, run1.where("city = 'A'"), daily_key(), T(2024, 1, 3), empty)
-    assert store.partition_columns(name) == ["closed_month"]
-    files = lambda: {r[0] for r in store.read(name).where("closed_month = '2024-01'")
-                     .select(F.input_file_name()).collect()}
-    january = files()
+    folder = lambda: TableSet(store, name).folders(HISTORY)["2024-01"]
+    january = folder()
     # A source without rows leaves only closed ones, and January's file as it is.
     last = store.merge_snapshot(name, run1.limit(0), daily_key(), T(2024, 2, 5), empty)
     assert {(r["city"], r["valid_to"]) for r in last.collect()} == {("A", T(2024, 2, 5)), ("B", T(2024, 1, 3))}
-    assert last.count() == 2 and files() == january and january
+    assert last.count() == 2 and folder() == january
 
 
 def test_site_register_history(spark, tmp_path):
