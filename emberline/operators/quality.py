@@ -22,3 +22,11 @@ def check_unique(df: DataFrame, model: str, cols: Sequence[str] = ("city", "date
     """Key values (NULL a value) that occur more than once, with their ``row_count``."""
     dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
     return dup.select(F.lit(model).alias("model"), *cols, "row_count")
+
+
+def check_keys(df: DataFrame, cols: Sequence[str] = ("city", "date")) -> dict[str, int]:
+    """Rows with a NULL in each of ``cols``, and under ``repeated`` the key values that occur
+    more than once, from one pass over ``df``."""
+    keys = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return keys.agg(*[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(c) for c in cols],
+                    F.count_if(F.col("_n") > 1).alias("repeated")).first().asDict()

@@ -95,16 +95,20 @@ def weather_backfill(payloads: DataFrame, locations: DataFrame, as_of: _dt.date,
     return newest.select(*schemas.WEATHER_COLUMNS)
 
 
+def recent_weather(payloads: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of each fetch for the UTC date of its ``fetched_at`` and the day before."""
+    fetch_day = utc_date(F.col("fetched_at"))
+    return read_weather_payloads(payloads, locations).where(
+        F.col("date").between(F.date_sub(fetch_day, 1), fetch_day))
+
+
 def weather_increment_batch(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """Rounded rows for yesterday and today of each fetch; the newest fetch wins per key.
 
     A fetch contributes only the UTC date of its ``fetched_at`` and the day
     before. A key held twice by its newest fetch fails the job.
     """
-    flat = read_weather_payloads(payloads, locations)
-    fetch_day = utc_date(F.col("fetched_at"))
-    recent = flat.where(F.col("date").between(F.date_sub(fetch_day, 1), fetch_day))
-    rounded = recent.withColumns({c: round_half_even(F.col(c), 2) for c in WEATHER_ROUNDED})
+    rounded = recent_weather(payloads, locations).withColumns({c: round_half_even(F.col(c), 2) for c in WEATHER_ROUNDED})
     newest = newest_fetch_per_key(rounded, list(schemas.WEATHER_KEY))
     return newest
 

@@ -9,6 +9,7 @@ and return the table as read back.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from emberline.operators.snapshot import empty_history
 from emberline.operators.spatial import box_match, radius_match
 from emberline.operators.store import TableStore
 from emberline.plans import forecast as fc
-from emberline.plans import ingest, models, nightly, snapshots
+from emberline.plans import ingest, models, nightly, nightly_ingest, snapshots
 from emberline.plans.nightly import (
     AQI_FORECAST, AQI_FORECAST_WITH_POLLUTANT, FIRE_ACTUAL_AND_FORECAST_VIEW, FIRE_FORECAST,
     FORECAST_ANALYTICS, HISTORICAL_ANALYTICS, RAW_AQI, RAW_FIRE, RAW_WEATHER, REALTIME_ANALYTICS,
@@ -37,6 +38,7 @@ from emberline.sources.tables import Tables
 from emberline.streaming import increments as streams
 
 AS_OF = DEFAULT_AS_OF
+log = logging.getLogger(__name__)
 
 
 BACKTEST_CUTOFFS = tuple(_dt.date(2025 + (5 + i) // 12, (5 + i) % 12 + 1, 1) for i in range(12))
@@ -203,6 +205,13 @@ def aqi_increment_stream(spark, tables_dir):
     return TableStore(spark).overwrite(RAW_AQI, table)
 
 
+def nightly_ingest_log(spark, tables_dir):
+    """Apply all new fetches to the nightly raw tables and tell what each night changed."""
+    tables = nightly_ingest.nightly_tables(spark, tables_dir)
+    nightly_ingest.apply_new_fetches(tables, _t(spark, tables_dir))
+    return nightly_ingest.ingest_log(tables)
+
+
 # ---------------------------------------------------------------- forecasts
 
 
@@ -495,12 +504,11 @@ def _model_frames(t: Tables, as_of: _dt.date) -> dict[str, DataFrame]:
     ft = _forecast_transform(t)
     return {
         "historical_transform": ht,
-        # The analytics add columns to the transform's rows, which the checks don't read.
-        "historical_analytics": ht,
+        "historical_analytics": models.historical_analytics(ht),
         "realtime_analytics": models.realtime_analytics(t.weather_days, t.aqi_days,
                                                         t.fire_days, as_of),
         "forecast_transform": ft,
-        "forecast_analytics": ft,
+        "forecast_analytics": models.forecast_analytics(ft),
     }
 
 
@@ -538,11 +546,21 @@ def _filtered(t: Tables, cond_weather, cond_aqi, cond_fire):
 
 
 def _snapshot(spark, name: str, runs: list[tuple[DataFrame, _dt.datetime]], key) -> DataFrame:
-    """Begin a stored history anew and merge each nightly run's table into it."""
+    """Begin a stored history anew and merge each nightly run's table into it.
+
+    The model checks run on each table first. Failures don't stop the merge; they are
+    logged, and all results are kept in the table ``<name>_checks``.
+    """
     store, empty = TableStore(spark), empty_history(spark, runs[0][0].schema)
+    sources = [(checkpointed(source), run_ts) for source, run_ts in runs]
+    report = nightly.Report([])
+    for source, run_ts in sources:
+        if not nightly.report_checks(report, {f"{name.split('.')[-1]} of {run_ts:%Y-%m-%d}": source}):
+            log.warning("model checks failed for %s, run of %s; see %s_checks", name, run_ts, name)
+    store.overwrite(f"{name}_checks", report.frame(spark))
     store.start_snapshot(name, empty)
-    for source, run_ts in runs:
-        history = store.merge_snapshot(name, checkpointed(source), key, run_ts, empty)
+    for source, run_ts in sources:
+        history = store.merge_snapshot(name, source, key, run_ts, empty)
     return history
 
 

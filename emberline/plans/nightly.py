@@ -14,23 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.operators.quality import check_not_null, check_unique
+from emberline.operators.quality import check_keys
 from emberline.operators.snapshot import empty_history
-from emberline import schemas
-from emberline.session import checkpointed
-from emberline.operators.store import TableStore, reject_repeated_keys
+from emberline.operators.store import TableStore
 from emberline.plans import forecast as fc
-from emberline.plans import ingest, models, snapshots
+from emberline.plans import models, nightly_ingest, snapshots
 
 RAW_WEATHER = "raw.weather_days"
 RAW_AQI = "raw.aqi_days"
 RAW_FIRE = "raw.fire_days"
-# The nightly run's own raw tables, which no backfill or single increment writes.
-NIGHTLY_WEATHER = "nightly.weather_days"
-NIGHTLY_AQI = "nightly.aqi_days"
-NIGHTLY_FIRE = "nightly.fire_days"
-# Observation fetches whose peaks earlier runs have appended.
-NIGHTLY_AQI_FETCHES = "nightly.aqi_fetches"
 FIRE_FORECAST = "analytics.fire_forecast"
 FIRE_ACTUAL_AND_FORECAST_VIEW = "fire_actual_and_forecast"
 AQI_FORECAST = "analytics.aqi_forecast"
@@ -75,6 +67,19 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
+def report_checks(report: Report, models_by_name: dict[str, DataFrame]) -> bool:
+    """Add the NULL and uniqueness checks of each model's city and date; returns whether all pass."""
+    passed = True
+    for name, df in models_by_name.items():
+        found = check_keys(df)
+        repeated = found.pop("repeated")
+        for column, nulls in found.items():
+            report.add("not_null", f"{name}.{column}", nulls, nulls == 0)
+        report.add("unique", f"{name}(city, date)", repeated, repeated == 0)
+        passed &= not repeated and not any(found.values())
+    return passed
+
+
 def build_analytics(spark: SparkSession, store: TableStore, weather: DataFrame, aqi: DataFrame,
                     fire: DataFrame, fire_runs: DataFrame, aqi_runs: DataFrame,
                     as_of: _dt.date, run_ts: _dt.datetime, report: Report) -> bool:
@@ -96,17 +101,7 @@ def build_analytics(spark: SparkSession, store: TableStore, weather: DataFrame,
     checked = {"historical_transform": transform, "historical_analytics": hist,
                "realtime_analytics": realtime, "forecast_transform": ftransform,
                "forecast_analytics": fanalytics}
-    passed = True
-    for name, df in checked.items():
-        keys = df.select("city", "date")
-        for row in check_not_null(keys, name).collect():
-            ok = bool(row["passed"])
-            passed &= ok
-            report.add("not_null", f"{name}.{row['column_name']}", row["null_count"], ok)
-        repeated = check_unique(keys, name).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        passed &= repeated == 0
-        report.add("unique", f"{name}(city, date)", repeated, repeated == 0)
-
+    passed = report_checks(report, checked)
     if not passed:
         report.add("snapshot", "all", None, False, "skipped: a model check failed")
         return False
@@ -119,40 +114,19 @@ def build_analytics(spark: SparkSession, store: TableStore, weather: DataFrame,
     return True
 
 
-def _stored_or(store: TableStore, name: str, initial: DataFrame) -> DataFrame:
-    """The stored table, created from ``initial`` the first time."""
-    if not store.exists(name):
-        return store.overwrite(name, initial)
-    return store.read(name)
-
-
 def nightly(spark: SparkSession, store: TableStore, tables, as_of: _dt.date,
             run_ts: _dt.datetime | None = None) -> DataFrame:
     """One nightly run over the landed payloads and stored tables of ``tables``."""
     report = Report([])
     run_ts = run_ts or nightly_run_ts(as_of)
 
-    # Increments: append AQI peaks; upsert weather and fire city-days.
-    _stored_or(store, NIGHTLY_AQI, tables.aqi_days)
-    fetches = tables.aqi_observation_payloads
-    if store.exists(NIGHTLY_AQI_FETCHES):
-        fetches = fetches.join(store.read(NIGHTLY_AQI_FETCHES), "fetch_id", "left_anti")
-    new_rows = checkpointed(ingest.peak_fetch_rows(fetches))
-    aqi = store.append(NIGHTLY_AQI, new_rows.drop("fetch_id"))
-    store.append(NIGHTLY_AQI_FETCHES, new_rows.select("fetch_id"))
-    report.add("append", NIGHTLY_AQI, _count(aqi), None)
-    # Raw weather and fire tables are partitioned by month; an upsert rewrites
-    # only the months its batch touches.
-    weather_batch = reject_repeated_keys(
-        ingest.weather_increment_batch(tables.weather_payloads, tables.locations)
-        .select(*schemas.WEATHER_COLUMNS), list(schemas.WEATHER_KEY))
-    weather = store.upsert_by_month(NIGHTLY_WEATHER, weather_batch, list(schemas.WEATHER_KEY),
-                                    initial=tables.weather_days)
-    report.add("upsert", NIGHTLY_WEATHER, _count(weather), None)
-    fire_rows = ingest.fire_increment_rows(tables.fire_current_pages)
-    fire = store.upsert_by_month(NIGHTLY_FIRE, fire_rows.select(*schemas.FIRE_DAYS.fieldNames()),
-                                 list(schemas.FIRE_KEY), initial=tables.fire_days)
-    report.add("upsert", NIGHTLY_FIRE, _count(fire), None)
+    # Increments: only fetches that no earlier run has applied, all three tables at once.
+    own = nightly_ingest.nightly_tables(spark, tables.base_dir)
+    nightly_ingest.apply_new_fetches(own, tables)
+    weather, aqi, fire = nightly_ingest.raw_tables(own)
+    for step, name, table in (("append", nightly_ingest.AQI, aqi), ("upsert", nightly_ingest.WEATHER, weather),
+                              ("upsert", nightly_ingest.FIRE, fire)):
+        report.add(step, name, _count(table), None)
 
     # Forecasts: fire first, then AQI from the newest fire forecast.
     fire_fc = store.overwrite(FIRE_FORECAST, fc.fire_forecast(fire, as_of), skip_empty=True,

@@ -1,30 +1,122 @@
-"""The nightly sequence over the smallest table folder writes every stage's table."""
+"""The nightly sequence and its ingest: every stage's table is written, each fetch applied once."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from emberline.operators.store import TableStore
-from emberline.plans import jobs, nightly
+import pytest
+from pyspark.sql import functions as F
+
+from emberline import schemas
+from emberline.operators.store import TableSet, TableStore
+from emberline.plans import jobs, nightly, nightly_ingest
+
+D, UTC = dt.date, dt.timezone.utc
 
 
 def test_nightly_run_writes_each_stage(spark, data_root):
-    report = jobs.nightly_run(spark, os.path.join(data_root, "sf0.001"))
+    folder = os.path.join(data_root, "sf0.001")
+    report = jobs.nightly_run(spark, folder)
     steps = {(r["step"], r["target"]): r for r in report.collect()}
-    for target in (nightly.NIGHTLY_AQI, nightly.NIGHTLY_WEATHER, nightly.NIGHTLY_FIRE):
-        assert steps[next(k for k in steps if k[1] == target)]["rows"] > 0
-    assert steps[("forecast", nightly.FIRE_FORECAST)]["rows"] > 0
-    assert steps[("forecast", nightly.AQI_FORECAST_WITH_POLLUTANT)]["rows"] > 0
+    for step in (("append", "aqi_days"), ("upsert", "weather_days"), ("upsert", "fire_days"),
+                 ("forecast", nightly.FIRE_FORECAST), ("forecast", nightly.AQI_FORECAST_WITH_POLLUTANT)):
+        assert steps[step]["rows"] > 0
     assert ("snapshot", "all") in steps or ("snapshot", nightly.SNAPSHOT_HISTORICAL) in steps
-    store = TableStore(spark)
-    fire = store.read(nightly.NIGHTLY_FIRE)
-    assert "month_start" in fire.columns
     assert spark.table(nightly.FIRE_ACTUAL_AND_FORECAST_VIEW).count() > 0
 
 
-def test_second_run_appends_no_observation_again(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    jobs.nightly_run(spark, tables)
-    before = TableStore(spark).read(nightly.NIGHTLY_AQI).count()
-    jobs.nightly_run(spark, tables)
-    assert TableStore(spark).read(nightly.NIGHTLY_AQI).count() == before
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_all_nights_equal_the_increments_and_folders_do_not_mix(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, folder)
+        log = rows(jobs.nightly_ingest_log(spark, folder))
+        tables = nightly_ingest.nightly_tables(spark, folder)
+        increments = jobs.weather_increment, jobs.aqi_increment, jobs.fire_increment
+        for table, increment in zip(nightly_ingest.raw_tables(tables), increments):
+            assert rows(table) == rows(increment(spark, folder))
+        before = tables.folders(nightly_ingest.WEATHER)
+        assert rows(jobs.nightly_ingest_log(spark, folder)) == log
+        assert tables.folders(nightly_ingest.WEATHER) == before
+
+
+class Landed:
+    """Made-up tables of one city; fetches can be added to them."""
+
+    base_dir = "made up"
+
+    def __init__(self, spark):
+        self.spark, self.aqi, self.weather, self.fire = spark, [], [], []
+
+    def __getattr__(self, name):
+        kept = {"aqi_observation_payloads": self.aqi, "weather_payloads": self.weather, "fire_current_pages": self.fire,
+                "locations": [("Elmford", 1.0, 2.0)], "fire_days": [(D(2026, 6, 1), "Elmford", 9, 1.0, 1.0, 1.0, None, None, None)]}
+        return self.spark.createDataFrame(kept.get(name, []), schemas.TABLES[name])
+
+    def fetch(self, number, day, hour, warmth, fires, fetch_date=None, page=0, more=False):
+        at, date = dt.datetime(2026, 6, day, hour, tzinfo=UTC), D(2026, 6, day)
+        self.aqi.append((number, "Elmford", at, f'[{{"DateObserved": "{date} ", "ParameterName": "O3", "AQI": {number}}}]'))
+        measures = {src: [warmth, warmth] for src, _ in schemas.WEATHER_MEASURES}
+        self.weather.append((number, "Elmford", at, 0.0, 0.0, {"time": [str(date - dt.timedelta(1)), str(date)], **measures}))
+        self.page(number, at, fetch_date or date, page, more, fires)
+
+    def page(self, number, at, date, page, more, fires):
+        when = int(dt.datetime.combine(date, dt.time(1), UTC).timestamp() * 1000)
+        fire = {"attributes": {"attr_IncidentName": "x", "attr_CalculatedAcres": 1.0, "attr_FireDiscoveryDateTime": when}}
+        self.fire.append((number, "Elmford", date, at, page, None, more, [fire] * fires))
+
+
+@pytest.fixture
+def made_up(spark):
+    spark.sql("DROP TABLE IF EXISTS nightly.test_tables")
+    return Landed(spark), TableSet(TableStore(spark), "nightly.test_tables")
+
+
+def nights(tables):
+    return {(r["night"].day, r["feed"]): (r["fetches"], r["rows_written"], r["rows_new"])
+            for r in nightly_ingest.ingest_log(tables).collect()}
+
+
+def test_each_night_is_logged_and_late_fetches_replace_nothing_newer(made_up):
+    landed, tables = made_up
+    landed.fetch(1, 1, 4, 10.0, 1)
+    landed.fetch(2, 2, 4, 20.0, 2)
+    nightly_ingest.apply_new_fetches(tables, landed)
+    first = {(1, "aqi"): (1, 1, 1), (1, "weather"): (1, 2, 2), (1, "fire"): (1, 2, 1),
+             (2, "aqi"): (1, 1, 1), (2, "weather"): (1, 2, 1), (2, "fire"): (1, 2, 1)}
+    assert nights(tables) == first
+
+    # One fetch of the first night lands late, and of the third night's fire pages only the first.
+    landed.fetch(3, 1, 9, 15.0, 5)
+    landed.fetch(4, 3, 4, 30.0, 3, more=True)
+    nightly_ingest.apply_new_fetches(tables, landed)
+    weather, aqi, fire = nightly_ingest.raw_tables(tables)
+    assert {r["date"].day: r["temp_max"] for r in weather.collect()} == {31: 15.0, 1: 20.0, 2: 30.0, 3: 30.0}
+    assert sorted(r["aqi"] for r in aqi.collect()) == [1, 2, 3, 4]
+    assert {r["date"].day: r["incident_count"] for r in fire.collect()} == {31: 0, 1: 0, 2: 2}
+    # The first of June had come from the second night already.
+    assert nights(tables) == first | {(1, "aqi"): (2, 2, 2), (1, "weather"): (2, 3, 2), (1, "fire"): (2, 3, 1),
+                                      (3, "aqi"): (1, 1, 1), (3, "weather"): (1, 2, 1)}
+
+    landed.page(5, dt.datetime(2026, 6, 3, 4, tzinfo=UTC), D(2026, 6, 3), 1, False, 4)
+    nightly_ingest.apply_new_fetches(tables, landed)
+    assert nights(tables)[3, "fire"] == (1, 2, 1)
+    assert {r["date"].day: r["incident_count"] for r in nightly_ingest.raw_tables(tables)[2].collect()}[3] == 7
+
+
+def test_a_run_that_stops_before_publishing_changes_nothing(made_up, monkeypatch):
+    landed, tables = made_up
+    landed.fetch(1, 1, 4, 10.0, 1)
+    nightly_ingest.apply_new_fetches(tables, landed)
+    before, log = [rows(t) for t in nightly_ingest.raw_tables(tables)], nights(tables)
+    landed.fetch(2, 2, 4, 20.0, 2)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TableSet, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            nightly_ingest.apply_new_fetches(tables, landed)
+    assert [rows(t) for t in nightly_ingest.raw_tables(tables)] == before and nights(tables) == log
+    nightly_ingest.apply_new_fetches(tables, landed)
+    assert nightly_ingest.raw_tables(tables)[1].where(F.col("aqi") == 2).count() == 1
