@@ -196,10 +196,16 @@ class TableSet:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The published rows of a table, or of some of its parts."""
-        found = [row for row in self._parts() if row[0] == table]
-        schema = T.StructType.fromJson(json.loads(found[0][3]))
         wanted = None if parts is None else set(parts)
-        paths = [path for _, part, path, _ in found if path and (wanted is None or part in wanted)]
+        return self._rows([row for row in self._parts() if row[0] == table
+                           and (row[1] is None or wanted is None or row[1] in wanted)])
+
+    def staged(self, change: Change) -> DataFrame:
+        """The new rows of a change, also before it is published."""
+        return self._rows(change.parts)
+
+    def _rows(self, parts: Sequence[tuple]) -> DataFrame:
+        schema, paths = T.StructType.fromJson(json.loads(parts[0][3])), [path for _, _, path, _ in parts if path]
         spark = self.store.spark
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 

@@ -25,11 +25,13 @@ from emberline.operators.snapshot import empty_history
 from emberline.operators.spatial import box_match, radius_match
 from emberline.operators.store import TableStore
 from emberline.plans import forecast as fc
-from emberline.plans import ingest, models, nightly, nightly_ingest, snapshots
+from emberline.plans import (
+    calibration, ingest, models, nightly, nightly_ingest, rebuild, snapshots, weather_quarantine,
+)
 from emberline.plans.nightly import (
     AQI_FORECAST, AQI_FORECAST_WITH_POLLUTANT, FIRE_ACTUAL_AND_FORECAST_VIEW, FIRE_FORECAST,
     FORECAST_ANALYTICS, HISTORICAL_ANALYTICS, RAW_AQI, RAW_FIRE, RAW_WEATHER, REALTIME_ANALYTICS,
-    SNAPSHOT_FORECAST, SNAPSHOT_HISTORICAL, SNAPSHOT_REALTIME, SNAPSHOT_SITES,
+    REFUSED_WEATHER, SNAPSHOT_FORECAST, SNAPSHOT_HISTORICAL, SNAPSHOT_REALTIME, SNAPSHOT_SITES,
 )
 from emberline.session import checkpointed
 from emberline.settings import DEFAULT_AS_OF, FIRE_MODE_COLUMNS
@@ -212,9 +214,37 @@ def nightly_ingest_log(spark, tables_dir):
     return nightly_ingest.ingest_log(tables)
 
 
+def weather_batch_quarantine(spark, tables_dir):
+    """Judge every city's nightly weather batch, upsert the accepted ones and set the others aside."""
+    t = _t(spark, tables_dir)
+    deliveries = checkpointed(t.weather_redeliveries.distinct())
+    batches = checkpointed(weather_quarantine.weather_batches(deliveries, t.locations))
+    accepted, refused = weather_quarantine.split_deliveries(deliveries, batches)
+    store = TableStore(spark)
+    store.overwrite(REFUSED_WEATHER, refused)
+    store.overwrite(RAW_WEATHER, ingest.weather_increment(t.weather_days, accepted, t.locations))
+    return batches
+
+
+def rebuild_from_landing(spark, tables_dir, as_of=AS_OF):
+    """Rebuild the raw tables and the historical analytics from the landed feeds alone."""
+    return rebuild.rebuild_history(rebuild.rebuilt_tables(spark, tables_dir), _t(spark, tables_dir), as_of)
+
+
 # ---------------------------------------------------------------- forecasts
 
 
+def outlook_from_landing(spark, tables_dir, as_of=AS_OF):
+    """Forecast fires, air and risk from the landed feeds alone."""
+    return rebuild.rebuild_outlook(rebuild.rebuilt_tables(spark, tables_dir), _t(spark, tables_dir), as_of)
+
+
+def fire_aqi_calibration(spark, tables_dir):
+    """Per city, how strongly fires raised the AQI, next to the forecast's fixed weights."""
+    t = _t(spark, tables_dir)
+    return calibration.fire_aqi_calibration(checkpointed(calibration.fire_aqi_observations(t.aqi_days, t.fire_days)))
+
+
 def seasonal_numeric_forecast(spark, tables_dir, as_of=AS_OF):
     """365-day numeric fire forecast per city."""
     out = fc.seasonal_forecast(_t(spark, tables_dir).fire_days, as_of)

@@ -23,6 +23,8 @@ from emberline.plans import models, nightly_ingest, snapshots
 RAW_WEATHER = "raw.weather_days"
 RAW_AQI = "raw.aqi_days"
 RAW_FIRE = "raw.fire_days"
+# Deliveries of refused weather batches.
+REFUSED_WEATHER = "raw.refused_weather_deliveries"
 FIRE_FORECAST = "analytics.fire_forecast"
 FIRE_ACTUAL_AND_FORECAST_VIEW = "fire_actual_and_forecast"
 AQI_FORECAST = "analytics.aqi_forecast"

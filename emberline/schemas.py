@@ -137,6 +137,8 @@ TABLES = {
     "aqi_file_lines": AQI_FILE_LINES,
     "aqi_observation_payloads": AQI_OBSERVATION_PAYLOADS,
     "weather_payloads": WEATHER_PAYLOADS,
+    # As weather_payloads, as a faulty delivery left them.
+    "weather_redeliveries": WEATHER_PAYLOADS,
     "fire_history_pages": FIRE_HISTORY_PAGES,
     "fire_current_pages": FIRE_CURRENT_PAGES,
     "weather_days": WEATHER_DAYS,
