@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from emberline.plans import (
     calibration, ingest, models, nightly, nightly_ingest, rebuild, snapshots, weather_quarantine,
 )
 from emberline.plans.nightly import (
-    AQI_FORECAST, AQI_FORECAST_WITH_POLLUTANT, FIRE_ACTUAL_AND_FORECAST_VIEW, FIRE_FORECAST,
+    AQI_FORECAST, AQI_FORECAST_WITH_POLLUTANT, CITY_STATUS, FIRE_ACTUAL_AND_FORECAST_VIEW, FIRE_FORECAST,
     FORECAST_ANALYTICS, HISTORICAL_ANALYTICS, RAW_AQI, RAW_FIRE, RAW_WEATHER, REALTIME_ANALYTICS,
     REFUSED_WEATHER, SNAPSHOT_FORECAST, SNAPSHOT_HISTORICAL, SNAPSHOT_REALTIME, SNAPSHOT_SITES,
 )
@@ -37,6 +38,7 @@ from emberline.session import checkpointed
 from emberline.settings import DEFAULT_AS_OF, FIRE_MODE_COLUMNS
 from emberline.sources import payloads as src
 from emberline.sources.tables import Tables
+from emberline.streaming import city_status
 from emberline.streaming import increments as streams
 
 AS_OF = DEFAULT_AS_OF
@@ -207,6 +209,15 @@ def aqi_increment_stream(spark, tables_dir):
     return TableStore(spark).overwrite(RAW_AQI, table)
 
 
+def city_status_stream(spark, tables_dir):
+    """One row of current conditions per city, kept up to date as the three feeds land."""
+    checkpoint = streams.stream_checkpoint(spark, "city_status", tables_dir)
+    feeds = {name: streams.landed_table_stream(spark, tables_dir, name) for name in city_status.FEEDS}
+    # Each table folder has a stream, and so a table, of its own.
+    table = f"{CITY_STATUS}_{posixpath.basename(checkpoint)}"
+    return city_status.run_city_status(spark, feeds, _t(spark, tables_dir).locations, checkpoint, table)
+
+
 def nightly_ingest_log(spark, tables_dir):
     """Apply all new fetches to the nightly raw tables and tell what each night changed."""
     tables = nightly_ingest.nightly_tables(spark, tables_dir)

@@ -25,6 +25,7 @@ RAW_AQI = "raw.aqi_days"
 RAW_FIRE = "raw.fire_days"
 # Deliveries of refused weather batches.
 REFUSED_WEATHER = "raw.refused_weather_deliveries"
+CITY_STATUS = "analytics.city_status"
 FIRE_FORECAST = "analytics.fire_forecast"
 FIRE_ACTUAL_AND_FORECAST_VIEW = "fire_actual_and_forecast"
 AQI_FORECAST = "analytics.aqi_forecast"

@@ -50,14 +50,14 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
-def _epoch_path(root: str, name: str, epoch: int) -> str:
+def epoch_path(root: str, name: str, epoch: int) -> str:
     return posixpath.join(root, name, f"batch={epoch}")
 
 
-def _latest_epoch(spark: SparkSession, root: str, name: str, epoch: int) -> DataFrame | None:
+def latest_epoch(spark: SparkSession, root: str, name: str, epoch: int) -> DataFrame | None:
     """The state folder of the newest batch before ``epoch`` that wrote one."""
     for prev in range(epoch - 1, -1, -1):
-        df = _read_or_none(spark, _epoch_path(root, name, prev))
+        df = _read_or_none(spark, epoch_path(root, name, prev))
         if df is not None:
             return df
     return None
@@ -69,10 +69,10 @@ def _newest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     if every is None:
         return None
     last = every.agg(F.max("batch")).first()[0]
-    return None if last is None else spark.read.parquet(_epoch_path(root, name, last))
+    return None if last is None else spark.read.parquet(epoch_path(root, name, last))
 
 
-def _run(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
+def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool = True):
     query = (stream.writeStream.foreachBatch(batch_fn)
              .option("checkpointLocation", posixpath.join(checkpoint, "progress")))
@@ -113,13 +113,13 @@ def weather_stream_batch(spark: SparkSession, locations: DataFrame,
         # A fetch that lands again counts once, in this batch or after earlier ones.
         fresh = ingest.weather_increment_batch(batch.dropDuplicates(["fetch_id"]), locations) \
             .select(*WEATHER_STATE_COLUMNS)
-        prev = _latest_epoch(spark, checkpoint, "state", epoch)
+        prev = latest_epoch(spark, checkpoint, "state", epoch)
         if prev is not None:
             fresh = fresh.join(prev.select("fetch_id", *key), ["fetch_id", *key], "left_anti")
         merged = fresh if prev is None else prev.select(*WEATHER_STATE_COLUMNS).unionByName(fresh)
         winners = ingest.newest_fetch_per_key(merged, key)
         winners = reject_repeated_keys(winners, key)
-        winners.write.mode("overwrite").parquet(_epoch_path(checkpoint, "state", epoch))
+        winners.write.mode("overwrite").parquet(epoch_path(checkpoint, "state", epoch))
 
     return process
 
@@ -144,7 +144,7 @@ def fire_stream_batch(spark: SparkSession, checkpoint: str) -> Callable[[DataFra
     page_cols = schemas.FIRE_CURRENT_PAGES.fieldNames()
 
     def process(batch: DataFrame, epoch: int) -> None:
-        pending = _latest_epoch(spark, checkpoint, "pending", epoch)
+        pending = latest_epoch(spark, checkpoint, "pending", epoch)
         pages = batch.select(*page_cols)
         if pending is not None:
             pages = pending.select(*page_cols).unionByName(pages)
@@ -154,14 +154,14 @@ def fire_stream_batch(spark: SparkSession, checkpoint: str) -> Callable[[DataFra
         settled = pages.join(ready, fetch_key, "left_semi")
         rows = ingest.fire_increment_rows_with_owner(settled)
 
-        prev = _latest_epoch(spark, checkpoint, "owners", epoch)
+        prev = latest_epoch(spark, checkpoint, "owners", epoch)
         owners = rows if prev is None else prev.select(*FIRE_OWNER_COLUMNS).unionByName(rows)
         owners = owners.groupBy("city", "date").agg(
             F.max_by(F.struct(*FIRE_OWNER_COLUMNS), F.struct("fetch_date", "fetched_at"))
             .alias("_o")).select("_o.*")
 
-        waiting.write.mode("overwrite").parquet(_epoch_path(checkpoint, "pending", epoch))
-        owners.write.mode("overwrite").parquet(_epoch_path(checkpoint, "owners", epoch))
+        waiting.write.mode("overwrite").parquet(epoch_path(checkpoint, "pending", epoch))
+        owners.write.mode("overwrite").parquet(epoch_path(checkpoint, "owners", epoch))
 
     return process
 
@@ -188,7 +188,7 @@ def aqi_stream_batch(spark: SparkSession, checkpoint: str) -> Callable[[DataFram
             earlier = done.where(F.col("batch") < epoch).select("fetch_id")
             peaks = peaks.join(earlier, "fetch_id", "left_anti")
         peaks.dropDuplicates(["fetch_id"]).write.mode("overwrite").parquet(
-            _epoch_path(checkpoint, "appended", epoch))
+            epoch_path(checkpoint, "appended", epoch))
 
     return process
 
@@ -199,7 +199,7 @@ def aqi_stream_batch(spark: SparkSession, checkpoint: str) -> Callable[[DataFram
 def run_weather_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
                        locations: DataFrame, checkpoint: str) -> DataFrame:
     """Process all landed weather payloads; returns the published table (``base`` if none landed)."""
-    query = _run(source, weather_stream_batch(spark, locations, checkpoint), checkpoint)
+    query = run_stream(source, weather_stream_batch(spark, locations, checkpoint), checkpoint)
     query.awaitTermination()
     return weather_stream_table(spark, base, checkpoint)
 
@@ -207,7 +207,7 @@ def run_weather_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
 def run_fire_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
                     checkpoint: str) -> DataFrame:
     """Process all landed current-fire pages; returns the published table."""
-    query = _run(source, fire_stream_batch(spark, checkpoint), checkpoint)
+    query = run_stream(source, fire_stream_batch(spark, checkpoint), checkpoint)
     query.awaitTermination()
     return fire_stream_table(spark, base, checkpoint)
 
@@ -224,6 +224,6 @@ def aqi_stream_table(spark: SparkSession, base: DataFrame, checkpoint: str) -> D
 def run_aqi_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
                    checkpoint: str) -> DataFrame:
     """Process all landed observation payloads; returns the stored table with the appends."""
-    query = _run(source, aqi_stream_batch(spark, checkpoint), checkpoint)
+    query = run_stream(source, aqi_stream_batch(spark, checkpoint), checkpoint)
     query.awaitTermination()
     return aqi_stream_table(spark, base, checkpoint)
