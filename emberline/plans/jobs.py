@@ -24,10 +24,10 @@ from emberline.operators.quality import check_not_null, check_unique
 from emberline.operators.running import running_totals, sort_nulls_last
 from emberline.operators.snapshot import empty_history
 from emberline.operators.spatial import box_match, radius_match
-from emberline.operators.store import TableStore
+from emberline.operators.store import TableSet, TableStore
 from emberline.plans import forecast as fc
 from emberline.plans import (
-    calibration, ingest, models, nightly, nightly_ingest, rebuild, snapshots, weather_quarantine,
+    calibration, history_refresh, ingest, models, nightly, nightly_ingest, rebuild, snapshots, weather_quarantine,
 )
 from emberline.plans.nightly import (
     AQI_FORECAST, AQI_FORECAST_WITH_POLLUTANT, CITY_STATUS, FIRE_ACTUAL_AND_FORECAST_VIEW, FIRE_FORECAST,
@@ -514,6 +514,14 @@ def historical_analytics(spark, tables_dir):
     return TableStore(spark).overwrite(HISTORICAL_ANALYTICS, df).orderBy("city", "date")
 
 
+def historical_analytics_refresh(spark, tables_dir):
+    """Publish the history of the stored tables, apply all fetches, and redo the city-months they change."""
+    tables = TableSet(TableStore(spark), nightly_ingest.nightly_tables(spark, tables_dir).name + "_history")
+    history_refresh.publish_history(tables, _t(spark, tables_dir))
+    nightly_ingest.apply_new_fetches(tables, _t(spark, tables_dir))
+    return history_refresh.refresh_history(tables)
+
+
 def realtime_analytics(spark, tables_dir, as_of=AS_OF):
     """Write the latest-day analytics table."""
     t = _t(spark, tables_dir)

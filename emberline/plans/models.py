@@ -100,12 +100,17 @@ def historical_transform(weather_days: DataFrame, aqi_days: DataFrame,
     return joined.select(*HISTORICAL_TRANSFORM_COLUMNS)
 
 
-def historical_analytics(transform: DataFrame) -> DataFrame:
+def historical_analytics(transform: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Daily flags, running fire totals, running pollutant-day counts, tiers and scores.
 
     Running values follow each city's rows by date, site name and pollutant
     (NULLs last); the pollutant count restarts per (city, pollutant).
+
+    ``transform`` may hold some months only. ``openings`` then has the totals before each:
+    ``before_incidents`` and ``before_acres`` per city, year and month, and ``before_rows``
+    per ``parameter`` besides.
     """
+    period = [] if openings is None else ["year", "month"]
     df = transform.withColumnRenamed("parameter", "aqi_parameter")
     df = df.withColumns({
         **X.weather_flags(),
@@ -118,14 +123,23 @@ def historical_analytics(transform: DataFrame) -> DataFrame:
     tie_break = [c for c in df.columns if c not in ("city", "date", "site_name", "aqi_parameter")]
     within = sort_nulls_last(["site_name", "aqi_parameter"] + tie_break)
     daily = df
-    df = running_totals(df, ["city"], "date", within,
+    df = running_totals(df, ["city", *period], "date", within,
                         sums={"cumulative_incidents": F.col("incident_count"),
                               "cumulative_wildfire_area": F.col("total_acres")})
     # Identical rows pair their lower running sums with their lower counts.
     within_param = sort_nulls_last(["site_name"] + tie_break
                                    + ["cumulative_incidents", "cumulative_wildfire_area"])
-    df = running_totals(df, ["city", "aqi_parameter"], "date", within_param,
+    df = running_totals(df, ["city", "aqi_parameter", *period], "date", within_param,
                         sums={}, counts=["days_in_aqi_parameter_type"], source=daily)
+    if openings is not None:
+        before = openings.select(*[F.col(c).alias(f"_{c}") for c in ("city", *period, "parameter")],
+                                 "before_rows", "before_incidents", "before_acres")
+        df = df.join(before, [F.col(c).eqNullSafe(F.col(f"_{k}")) for c, k in
+                              (("city", "city"), ("year", "year"), ("month", "month"), ("aqi_parameter", "parameter"))])
+        df = df.withColumns({
+            "days_in_aqi_parameter_type": F.col("days_in_aqi_parameter_type") + F.col("before_rows"),
+            "cumulative_incidents": F.col("cumulative_incidents") + F.col("before_incidents"),
+            "cumulative_wildfire_area": F.col("cumulative_wildfire_area") + F.col("before_acres")})
     df = df.withColumn("cumulative_high_impact_area", X.cumulative_high_impact_area(
         F.col("cumulative_incidents"), F.col("cumulative_wildfire_area")))
     return df.select(*HISTORICAL_ANALYTICS_COLUMNS)
