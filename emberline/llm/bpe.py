@@ -164,6 +164,12 @@ def tokenizer(source: str) -> Bpe:
     return Bpe(source)
 
 
+@cache
+def pieces(source: str) -> dict[int, bytes]:
+    """The bytes of each token, once for each worker."""
+    return token_bytes(source)
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -189,6 +195,23 @@ def encoder(path: str | None = None):
     return F.arrow_udf(encode, "binary")
 
 
+def coder(path: str | None = None):
+    """UDF from a text to its token ``ids``, packed as :func:`encoder` does, and the ``text`` that they decode to.
+
+    One UDF for both takes half the workers, each of which holds a vocabulary.
+    """
+    source = _source(path)
+
+    def code(texts: pa.Array) -> pa.Array:
+        bpe, table = tokenizer(source), pieces(source)
+        ids = [bpe.encode(t.as_py() or "") for t in texts]
+        back = (b"".join(map(table.__getitem__, memoryview(i).cast("I"))).decode(errors="replace") for i in ids)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.string(), size=len(ids))],
+                                          ["ids", "text"])
+
+    return F.arrow_udf(code, "struct<ids: binary, text: string>")
+
+
 def decoder(path: str | None = None):
     """Function from a column of packed token ids to their text.
 

@@ -46,10 +46,10 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    coded = table(spark, tables_dir, "documents").select("doc_id", bpe.encoder()("text").alias("ids"))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(bpe.decoder()("ids").cast("binary"), 256).alias("decoded_sha256"))
+    coded = table(spark, tables_dir, "documents").select("doc_id", bpe.coder()("text").alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -79,6 +79,11 @@ def test_token_ids_equal_the_library(spark, odd_texts):
         text = odd[row["doc_id"]] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert row["back"] == text
+    for row in texts(spark, odd).select("doc_id", bpe.coder()("text").alias("coded")).collect():
+        text = odd[row["doc_id"]] or ""
+        assert np.frombuffer(row["coded"]["ids"], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert row["coded"]["text"] == text
+    assert texts(spark, odd).limit(0).select(bpe.coder()("text")).count() == 0
 
 
 def test_unigram_counts_equal_the_library(spark, odd_texts):
