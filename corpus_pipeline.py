@@ -37,9 +37,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's token ids, and whether they decode to the text again."""
-    coded = docs.withColumn("token_ids", bpe.encoder()("text"))
-    return (coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("decodes", bpe.decoder()("token_ids") == F.coalesce("text", F.lit(""))))
+    row = F.struct(*docs.columns).alias("row")
+    coded = docs.select(row, bpe.coder()("text").alias("coded"))
+    return coded.select(
+        "row.*", F.col("coded.ids").alias("token_ids"), (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("coded.text") == F.coalesce("row.text", F.lit(""))).alias("decodes"))
 
 
 STAGES = [
