@@ -4,7 +4,9 @@ An exact set-similarity join on the lines' sets of five-word shingles, the
 tokens here. With every set's tokens in one order, rarest first, two sets of
 Jaccard similarity 0.8 or more share a token among the first fifth of each, so
 only lines that do are compared, and only if their sizes and that token's places
-leave room for enough common tokens.
+leave room for enough common tokens. A bitmap of each set's tokens rules out most of
+the rest before any set is sent to another: sets differ in as many tokens at least as
+their bitmaps do in bits.
 """
 
 from __future__ import annotations
@@ -20,13 +22,47 @@ SHINGLE = 5
 RARITY_GROUPS = 4096
 #: Least Jaccard similarity of repeated lines, in tenths.
 TENTHS = 8
+#: A line's number is its row's place in the corpus, then so many bits for its place in the text.
+LINE_BITS = 28
+#: 64-bit words of a set's bitmap; a power of two.
+BITMAP = 4
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, row_col: str) -> DataFrame:
-    """Place and hashed lower-cased words of each line that isn't blank."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.col(row_col).alias("row"),
-                        F.posexplode(F.split(F.lower(text_col), "\n")).alias("no", "line"))
-    return lines.where(F.trim("line") != "").select("doc", "row", "no", _word_hashes(F.col("line")).alias("words"))
+def corpus_places(docs: DataFrame, id_col: str, row_col: str) -> DataFrame:
+    """``row`` and ``place``, its number in order of id (NULL first), then row, without gaps."""
+    ordered = stored(docs.select(F.col(id_col).alias("doc"), F.col(row_col).alias("row")).repartitionByRange("doc", "row")
+                     .sortWithinPartitions("doc", "row").select("row", F.monotonically_increasing_id().alias("id")))
+    # The upper bits of these ids are the partition, the lower ones the place in it.
+    part = F.shiftright("id", 33)
+    before, starts = 0, []
+    for number, rows in ordered.groupBy(part.alias("part")).count().orderBy("part").collect():
+        starts.append((number, before))
+        before += rows
+    starts = F.broadcast(docs.sparkSession.createDataFrame(starts, "part long, start long"))
+    return ordered.join(starts, part == F.col("part")).select(
+        "row", (F.col("start") + F.col("id").bitwiseAND((1 << 33) - 1)).alias("place"))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """Number ``at`` and hashed lower-cased words of each line of ``place`` and ``text`` that isn't blank."""
+    lines = texts.select("place", F.posexplode(F.split(F.lower("text"), "\n")).alias("no", "line"))
+    return lines.where(F.trim("line") != "").select(_at("place", "no").alias("at"), _word_hashes(F.col("line")).alias("words"))
+
+
+def _at(place: str, no: str) -> Column:
+    return F.shiftleft(F.col(place), LINE_BITS).bitwiseOR(F.col(no).cast("long"))
+
+
+def _no(at: str) -> Column:
+    return F.col(at).bitwiseAND((1 << LINE_BITS) - 1).cast("int")
+
+
+def _bitmap(tokens: str) -> list[Column]:
+    """Words in which each token sets one bit."""
+    bit = lambda t: F.shiftrightunsigned(t, BITMAP.bit_length() - 1).bitwiseAND(63).cast("int")
+    own = lambda k: F.filter(tokens, lambda t: t.bitwiseAND(BITMAP - 1) == k)
+    return [F.aggregate(own(k), F.lit(0).cast("long"), lambda bits, t: bits.bitwiseOR(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), bit(t)))).alias(f"bits_{k}") for k in range(BITMAP)]
 
 
 def _word_hashes(line: Column) -> Column:
@@ -71,40 +107,46 @@ def _may_match(a: str, b: str) -> Column:
     return _enough(rest, F.col(f"{a}_n"), F.col(f"{b}_n"))
 
 
+def _may_be_close(a: str, b: str) -> Column:
+    """Whether two sets can be similar enough, going by the bits in which their bitmaps differ."""
+    differ = sum(F.bit_count(F.col(f"{a}_bits_{k}").bitwiseXOR(F.col(f"{b}_bits_{k}"))) for k in range(BITMAP))
+    total = F.col(f"{a}_n") + F.col(f"{b}_n")
+    # Sets that differ in d tokens have (total - d) / 2 in common.
+    return (total - differ) * (10 + TENTHS) >= 2 * total * TENTHS
+
+
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The later lines, as ``at``, of those pairs whose sets are similar enough."""
     pairs = stored(pairs.distinct())
     count = pairs.count()
     ends = pairs.select(F.col("earlier").alias("at")).unionAll(pairs.select("later")).distinct()
-    sets = sets.join(small_if(ends, 6 * count), "at", "left_semi")
+    sets = sets.join(small_if(ends, 2 * count), "at", "left_semi")
     first = sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("a"))
     second = sets.select(F.col("at").alias("later"), F.col("tokens").alias("b"))
-    both = first.join(small_if(pairs, 6 * count), "earlier").join(second, "later")
+    both = first.join(small_if(pairs, 2 * count), "earlier").join(second, "later")
     common = F.size(F.array_intersect("a", "b"))
     return both.where(_enough(common, F.size("a"), F.size("b"))).select(F.col("later").alias("at")).distinct()
 
 
-def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
-    """``doc``, ``row`` and ``no`` (from 0) of the lines that stay, blank ones not listed.
+def kept_by_row(docs: DataFrame, row_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``row_col`` and ``kept``, the numbers (from 0) of the lines that stay, for rows with any; blank ones aren't listed.
 
     Lines count in order of document id, NULL first, then row, then place. A line
     goes if its tokens are those, or nearly those, of an earlier line; no two
     lines that stay are that similar. Case doesn't matter. ``row_col`` holds a
-    stored number of its own for each row, as ids may be NULL or repeated; without
-    it rows are numbered here.
+    stored number of its own for each row, as ids may be NULL or repeated.
     """
-    if row_col is None:
-        row_col = "_row"
-        docs = numbered(docs.select(id_col, text_col), row_col)
-    lines = _lines(docs, id_col, text_col, row_col)
+    places = stored(corpus_places(docs, id_col, row_col))
+    placed = small_if(places, 2 * places.count())
+    texts = docs.select(F.col(row_col).alias("row"), F.col(text_col).alias("text")).join(placed, "row").select("place", "text")
+    lines = _lines(texts)
     levels = rarity_levels(lines)
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, n - F.ceil(n * TENTHS / 10).cast("int") + 1)
     # Equal sets first: one line stands for all of them. Sets under four tokens have no other matches.
     firsts = stored(token_sets(lines, levels)
                     .groupBy(F.xxhash64("tokens").alias("h"), F.hash("tokens").alias("i"))
-                    .agg(F.min(F.struct(F.struct("doc", "row", "no").alias("at"), n.alias("n"),
-                                        F.when(n > 3, prefix).alias("prefix"))).alias("line"))
+                    .agg(F.min(F.struct("at", n.alias("n"), F.when(n > 3, prefix).alias("prefix"))).alias("line"))
                     .select("line.*"))
     tokens = firsts.select(F.posexplode("prefix").alias("place", "token"), "at", "n").select("token", "at", "n", "place")
     # In large groups of near copies almost all lines match the first one with the
@@ -113,32 +155,28 @@ def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lead = {f"lead_{c}": F.first(c).over(by_token) for c in ("at", "n", "place")}
     meeting = stored(tokens.withColumns(lead).where("at <> lead_at").withColumnsRenamed(
         {"at": "line_at", "n": "line_n", "place": "line_place"}))
-    needed = stored(meeting.select("line_at").unionAll(meeting.select("lead_at")).distinct()
-                    .groupBy(F.col("line_at.row").alias("row")).agg(F.collect_list("line_at.no").alias("wanted")))
+    needed = stored(meeting.select(F.col("line_at").alias("at")).unionAll(meeting.select("lead_at")).distinct()
+                    .groupBy(F.shiftright("at", LINE_BITS).alias("place")).agg(F.collect_list(_no("at")).alias("wanted")))
     size = needed.agg(F.coalesce(F.sum(1 + F.size("wanted")), F.lit(0))).first()[0]
-    wanted = (docs.select(F.col(id_col).alias("doc"), F.col(row_col).alias("row"), text_col)
-              .join(small_if(needed, size), "row")
-              .select("doc", "row", "wanted", F.split(F.lower(text_col), "\n").alias("lines"))
-              .select("doc", "row", F.explode(F.transform("wanted", lambda no: F.struct(
+    wanted = (texts.join(small_if(needed, size), "place")
+              .select("place", "wanted", F.split(F.lower("text"), "\n").alias("lines"))
+              .select("place", F.explode(F.transform("wanted", lambda no: F.struct(
                   no.alias("no"), F.get("lines", no).alias("line")))).alias("line"))
-              .select(F.struct("doc", "row", "line.no").alias("at"), _word_hashes(F.col("line.line")).alias("words")))
+              .select("place", "line.no", "line.line")
+              .select(_at("place", "no").alias("at"), _word_hashes(F.col("line")).alias("words")))
     sets = stored(token_sets(wanted, levels))
     led = meeting.where(_may_match("lead", "line")).select(F.col("lead_at").alias("earlier"), F.col("line_at").alias("later"))
     gone = stored(_matches(led, sets))
-    rest = stored(meeting.select("token", F.col("line_at").alias("at"), "line_n", "line_place")
-                  .join(small_if(gone, 3 * gone.count()), "at", "left_anti"))
-    side = lambda name: rest.select("token", *[F.col(c).alias(f"{name}_{c.removeprefix('line_')}")
-                                               for c in ("at", "line_n", "line_place")])
-    others = (side("a").join(side("b"), "token").where("a_at < b_at").where(_may_match("a", "b"))
+    rest = (meeting.select("token", F.col("line_at").alias("at"), F.col("line_n").alias("n"), F.col("line_place").alias("place"))
+            .join(small_if(gone, gone.count()), "at", "left_anti"))
+    rest = stored(rest.join(sets.select("at", *_bitmap("tokens")), "at"))
+    side = lambda name: rest.select("token", *[F.col(c).alias(f"{name}_{c}") for c in rest.columns if c != "token"])
+    others = (side("a").join(side("b"), "token").where("a_at < b_at").where(_may_match("a", "b") & _may_be_close("a", "b"))
               .select(F.col("a_at").alias("earlier"), F.col("b_at").alias("later")))
     gone = stored(gone.unionAll(_matches(others, sets)))
-    return firsts.select("at").join(small_if(gone, 3 * gone.count()), "at", "left_anti").select("at.*")
-
-
-def kept_by_row(docs: DataFrame, row_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row_col`` and ``kept``, the numbers of the lines that stay, for rows with any."""
-    return (kept_lines(docs, id_col, text_col, row_col).groupBy(F.col("row").alias(row_col))
-            .agg(F.sort_array(F.collect_list("no")).alias("kept")))
+    kept = firsts.select("at").join(small_if(gone, gone.count()), "at", "left_anti")
+    return (kept.groupBy(F.shiftright("at", LINE_BITS).alias("place")).agg(F.sort_array(F.collect_list(_no("at"))).alias("kept"))
+            .join(placed, "place").select(F.col("row").alias(row_col), "kept"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

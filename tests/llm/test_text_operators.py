@@ -155,7 +155,7 @@ def test_repeated_lines_against_all_pairs(spark):
             line[rng.choice([0, 1, 28, 29])] = f"new{rng.randrange(1000)}"
         lines.append(" ".join(line[: rng.choice([3, 12, 30, 30])]))
     rows = ["\n".join(lines[i:i + 3]) for i in range(0, 150, 3)] + [None, "", "\n\n"]
-    kept = {(r["doc"], r["no"]) for r in line_dedup.kept_lines(texts(spark, rows)).collect()}
+    kept = {(r["doc_id"], no) for r in line_dedup.kept_by_row(texts(spark, rows), "doc_id").collect() for no in r["kept"]}
 
     def tokens(line):
         words = line.lower().split(" ")
