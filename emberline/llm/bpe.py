@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Encoded words that a worker remembers before it starts afresh, and the letters of the
+#: longest one, so they take some 40 MB at most.
+REMEMBERED, LONGEST_REMEMBERED = 150_000, 40
 #: Pairs of tokens whose test result it remembers.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -51,7 +52,9 @@ class Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.encode(word)
+        ids = self.encode(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 
