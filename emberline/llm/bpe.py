@@ -10,8 +10,10 @@ proportion to its length.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
@@ -167,12 +169,6 @@ def tokenizer(source: str) -> Bpe:
     return Bpe(source)
 
 
-@cache
-def pieces(source: str) -> dict[int, bytes]:
-    """The bytes of each token, once for each worker."""
-    return token_bytes(source)
-
-
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -201,16 +197,22 @@ def encoder(path: str | None = None):
 def coder(path: str | None = None):
     """UDF from a text to its token ``ids``, packed as :func:`encoder` does, and the ``text`` that they decode to.
 
-    One UDF for both takes half the workers, each of which holds a vocabulary.
+    One UDF for both takes half the workers, each of which holds a vocabulary. It lets
+    go of it when its task ends, as Spark keeps workers for later stages.
     """
     source = _source(path)
 
-    def code(texts: pa.Array) -> pa.Array:
-        bpe, table = tokenizer(source), pieces(source)
-        ids = [bpe.encode(t.as_py() or "") for t in texts]
-        back = (b"".join(map(table.__getitem__, memoryview(i).cast("I"))).decode(errors="replace") for i in ids)
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.string(), size=len(ids))],
-                                          ["ids", "text"])
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe, table = Bpe(source), token_bytes(source)
+        for texts in batches:
+            ids = [bpe.encode(t.as_py() or "") for t in texts]
+            back = (b"".join(map(table.__getitem__, memoryview(i).cast("I"))).decode(errors="replace") for i in ids)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.string(), size=len(ids))],
+                                             ["ids", "text"])
+        # It refers to itself, so it would stay until Python looks for such cycles.
+        bpe.known.clear()
+        del bpe
+        gc.collect()
 
     return F.arrow_udf(code, "struct<ids: binary, text: string>")
 
