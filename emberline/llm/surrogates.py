@@ -27,7 +27,8 @@ from emberline.llm.tables import stored
 #: What is looked for, in this order where kinds overlap.
 KINDS = {
     "secret": r"""(?<=["'=:\s])(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{20,}|sk-[\w-]{20,}|(?=[a-f]*\d)[0-9a-f]{32,128})(?!\w)""",
-    "email": r"[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+",
+    # Starting only where a run of such characters starts keeps long runs without an @ cheap.
+    "email": r"(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|\.\d)",
@@ -89,12 +90,10 @@ def _luhn(digits: str) -> int:
 def surrogate(kind: str, entity: str, key: bytes, attempt: int) -> str:
     """The surrogate of a canonical entity at a given attempt."""
     seed = hashlib.blake2b(f"{kind}\0{entity}\0{attempt}".encode(), key=key).digest()
-    stream = int.from_bytes(hashlib.shake_256(seed).digest(2 * len(entity) + 16), "little")
+    stream = iter(memoryview(hashlib.shake_256(seed).digest(4 * (len(entity) + attempt + 16))).cast("I"))
 
     def draw(n: int) -> int:
-        nonlocal stream
-        stream, got = divmod(stream, n)
-        return got
+        return next(stream) % n
 
     script = unicodedata.name(entity[0], "").split(" ")[0] if kind in NAME_ENDS else ""
     if script == "LATIN" or script in LETTERS:
