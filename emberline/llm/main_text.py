@@ -13,6 +13,8 @@ their attributes taken away, so that pages without such help are read by the tex
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -28,7 +30,7 @@ FIT_PAGES = 2_000
 #: Pages read at a time.
 CHUNK = 200
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
-                 r""".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
+                 r""".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)""", re.S | re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link "
              "q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold others.
@@ -47,6 +49,9 @@ OUTSIDE_WORDS = set("ad ads advert advertisement banner breadcrumb comment comme
                     "recommended related respond reply share sharing sidebar social sponsor sponsored subscribe tags "
                     "toolbar widget".split())
 ARTICLE_WORDS = set("article articlebody body content entry main post story text".split())
+#: A class name with one of these tells how its element is set up, not what it is for: share-enabled, no-sidebar.
+SETTING_WORDS = set("disabled enabled has hide is no off on show with without".split())
+ROLE = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
 
 
 @dataclass
@@ -65,6 +70,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """A page's block elements in page order; node 0 is the page. Inline elements are part of their block."""
     nodes, open_nodes, links, last = [Node("page")], [0], 0, 0
+    open_tags: Counter[str] = Counter()
     piece: list[str] = []
     order = 0
 
@@ -94,20 +100,24 @@ def parse(html: str) -> list[Node]:
             continue
         close_piece()
         if ends:
-            at = next((k for k in range(len(open_nodes) - 1, 0, -1) if nodes[open_nodes[k]].tag == tag), None)
-            if at:
-                del open_nodes[at:]
+            # An end tag closes all that is open inside its element; without one it means nothing.
+            closed = open_tags[tag] > 0
+            while closed:
+                inner = nodes[open_nodes.pop()].tag
+                open_tags[inner] -= 1
+                closed = inner != tag
             continue
         links = 0
         if tag in SIBLINGS or tag in ENDS_PARAGRAPH:
             ended = SIBLINGS.get(tag, "").split() + ["p"] * (tag in ENDS_PARAGRAPH)
             if len(open_nodes) > 1 and nodes[open_nodes[-1]].tag in ended:
-                open_nodes.pop()
+                open_tags[nodes[open_nodes.pop()].tag] -= 1
         parent = open_nodes[-1]
         nodes.append(Node(tag, match[4] or "", parent, nodes[parent].depth + 1))
         nodes[parent].children.append(len(nodes) - 1)
         if tag not in VOID and not (match[4] or "").endswith("/"):
             open_nodes.append(len(nodes) - 1)
+            open_tags[tag] += 1
     piece.append(html[last:])
     close_piece()
     return nodes
@@ -115,12 +125,34 @@ def parse(html: str) -> list[Node]:
 
 def purposes(node: Node) -> tuple[bool, bool]:
     """Whether an element's name or attributes say that it holds the article, or something else."""
-    words = set(re.findall(r"[a-z]+", re.sub(r"""\b(?:href|src|style|content)\s*=\s*(?:"[^"]*"|'[^']*'|\S+)""", "",
-                                             node.attributes, flags=re.I).lower())) if node.attributes else set()
+    words: set[str] = set()
+    for value in ROLE.findall(node.attributes):
+        for name in value.strip("\"'").split():
+            parts = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) | {name.lower()}
+            words |= parts if parts.isdisjoint(SETTING_WORDS) else set()
     outside = node.tag in OUTSIDE or bool(words & OUTSIDE_WORDS)
     return not outside and (node.tag in ARTICLE or bool(words & ARTICLE_WORDS)), outside
 
 
+def said_purposes(nodes: list[Node], articles: Callable[[Node, bool], bool] = lambda node, said: said) -> np.ndarray:
+    """For each node whether it or an element around it says to hold the article, and whether something else.
+
+    The headline in an article's own header belongs to the article, the rest of that header doesn't.
+    """
+    said = np.zeros((len(nodes), 2))
+    # What is said around the header that a node lies in.
+    around = np.zeros((len(nodes), 2))
+    for i, node in enumerate(nodes[1:], 1):
+        up = node.parent
+        around[i] = said[up] if node.tag == "header" else around[up]
+        if node.tag == "h1" and around[i, 0] > around[i, 1]:
+            said[i] = around[i]
+        else:
+            inside, outside = purposes(node)
+            said[i] = max(said[up, 0], articles(node, inside)), max(said[up, 1], outside)
+    return said
+
+
 def describe(nodes: list[Node], blind: bool = False) -> np.ndarray:
     """The numbers of each node. ``blind`` hides what elements' names and attributes say of their purpose."""
     n = len(nodes)
@@ -134,12 +166,10 @@ def describe(nodes: list[Node], blind: bool = False) -> np.ndarray:
     for i in range(n - 1, 0, -1):
         for total in (chars, linked, commas, size, paragraphs):
             total[nodes[i].parent] += total[i]
-    said = np.zeros((n, 2))
+    said = np.zeros((n, 2)) if blind else said_purposes(nodes)
     x = np.zeros((n, 18))
     place = np.zeros(n)
     for i, node in enumerate(nodes):
-        if i:
-            said[i] = said[node.parent] if blind else np.maximum(said[node.parent], purposes(node))
         for k, child in enumerate(node.children):
             place[child] = k
         up = max(node.parent, 0)
@@ -174,7 +204,15 @@ def choose(nodes: list[Node], odds: np.ndarray) -> np.ndarray:
     return taken
 
 
-def extract(htmls: list[str | None], trees: BoostedTrees) -> list[str]:
+class PlainRule:
+    """Log-odds for tables in which no page marks its article: running text that no element says to be something else."""
+
+    def log_odds(self, x: np.ndarray) -> np.ndarray:
+        inside, outside, own_text, linked, paragraph, heading = x[:, [0, 1, 4, 6, 11, 12]].T
+        return 2 * inside - 9 * outside + 2 * paragraph + heading + (own_text > np.log(100)) - 4 * linked - 1
+
+
+def extract(htmls: list[str | None], trees: BoostedTrees | PlainRule) -> list[str]:
     """The main text of each page."""
     pages = [parse(html or "") for html in htmls]
     odds = trees.log_odds(np.vstack([describe(nodes) for nodes in pages]))
@@ -204,11 +242,8 @@ def with_inset(html: str) -> str:
 def teaching_rows(html: str | None, blind: bool) -> tuple[np.ndarray, np.ndarray] | None:
     """A page's numbers and labels, if it marks its article."""
     nodes = parse((html or "") if blind else with_inset(html or ""))
-    inside, outside = np.zeros(len(nodes), dtype=bool), np.zeros(len(nodes), dtype=bool)
-    for i, node in enumerate(nodes[1:], 1):
-        says_outside = purposes(node)[1]
-        outside[i] = outside[node.parent] or says_outside
-        inside[i] = not outside[i] and (inside[node.parent] or node.tag in ARTICLE)
+    said = said_purposes(nodes, lambda node, _: node.tag in ARTICLE)
+    inside = said[:, 0] > said[:, 1]
     spoken = np.array([bool(node.texts or node.children) for node in nodes])
     return (describe(nodes, blind)[spoken], inside[spoken]) if inside.any() else None
 
@@ -232,14 +267,16 @@ def learn_article(pages: DataFrame, html_col: str = "html", pages_used: int = FI
 
 
 def main_text(trees: BoostedTrees | None, html: Column) -> Column:
-    """The article's blocks in page order, joined by a space; empty for NULL, for no text and without trees."""
-    if trees is None:
-        return F.lit("")
+    """The article's blocks in page order, joined by a space; empty for NULL and for no text.
+
+    Without trees a plain rule chooses the blocks.
+    """
+    odds = trees or PlainRule()
 
     def texts(htmls: pa.Array) -> pa.Array:
         found = []
         for at in range(0, len(htmls), CHUNK):
-            found += extract(htmls[at:at + CHUNK].to_pylist(), trees)
+            found += extract(htmls[at:at + CHUNK].to_pylist(), odds)
         return pa.array(found, pa.string())
 
     return F.arrow_udf(texts, "string")(html)
