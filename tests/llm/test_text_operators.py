@@ -312,3 +312,52 @@ def test_main_text_of_pages(spark):
     assert found[900] == found[901] == ""
     assert all(found[i] == f"Wall & harbour {a} {b} more" for i, (a, b) in enumerate(parts))
     assert main_text.learn_article(pages.limit(0)) is None
+
+
+#: Page layouts around a headline and two paragraphs; the last two have no element made for articles.
+LAYOUTS = {
+    "article": '<nav><a href="/">Home</a></nav><article><h1>{0}</h1><p>{1}</p><p>{2}</p></article><footer>(c) us</footer>',
+    "own header": '<main class="no-sidebar"><header><h1>{0}</h1><p>By A. Writer</p></header><p>{1}</p><p>{2}</p></main>'
+                  '<aside><p>Read on</p></aside>',
+    "section": '<article><h1>{0}</h1><section><p>{1}</p></section><p>{2}</p><div class="post-comments"><p>So true!</p></div></article>',
+    "setting": '<ul class="menu"><li><a href="/">Home</a></li></ul><div class="post share-enabled"><h1>{0}</h1><p>{1}</p><p>{2}</p></div>'
+               '<div class="related-posts"><p>Read on</p></div>',
+    "id": '<div id="top-nav"><a href="/">Home</a></div><div id="content"><h1>{0}</h1><p>{1}</p><p>{2}</p></div>'
+          '<div id="siteFooter"><p>(c) us</p></div>',
+}
+
+
+@pytest.mark.parametrize("marked", [True, False])
+def test_main_text_of_several_layouts(spark, marked):
+    rng = random.Random(12)
+    rows = [(i, name, [prose(rng, 6), prose(rng, rng.randint(30, 90)), prose(rng, 40)]) for i, name in enumerate([*LAYOUTS] * 20)]
+    pages = spark.createDataFrame([(i, f"<html><body>{LAYOUTS[name].format(*parts)}</body></html>") for i, name, parts in rows],
+                                  "page_id long, html string")
+    # Where no page marks its article, a plain rule has to do.
+    trees = main_text.learn_article(pages if marked else pages.where("html not like '%<article%' and html not like '%<main%'"))
+    assert (trees is not None) == marked
+    found = {r[0]: r[1] for r in pages.select("page_id", main_text.main_text(trees, F.col("html"))).collect()}
+    wrong = [(name, found[i]) for i, name, parts in rows if found[i] != " ".join(parts)]
+    assert not wrong, wrong[0]
+
+
+def test_very_long_inputs_take_time_in_proportion():
+    # Each takes hours if the time grows with the square of the length.
+    for html in ("<div>" * 100_000 + "</p>" * 100_000, "<!-" * 300_000):
+        assert len(main_text.parse(html)) <= 100_001
+    assert surrogates.occurrences("a1" * 500_000) == []
+    key = "sk-" + "a" * 1_000_000
+    assert len(surrogates.surrogate("secret", key, b"k", 0)) == len(key)
+
+
+def test_neighbours_answers_are_full_on_small_tables(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(22, 64))
+    # An opposite vector shares no cell with the first one.
+    x[21] = -x[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=21, probes=12).collect()
+    for i in (0, 20):
+        mine = [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == i), key=lambda r: r["rank"])]
+        assert mine == [v for v in np.argsort(-(x @ x[i])).tolist() if v != i]
+    assert neighbours.nearest(vectors.limit(1), F.lit(True)).count() == 0
