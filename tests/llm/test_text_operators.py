@@ -213,6 +213,30 @@ def test_benchmark_spans_against_all_windows(spark):
                     hit.update(range(k, k + len(window)))
                     ids |= owners
         assert (row["n_words"], row["n_hit"], {s["item_id"] for s in row["spans"]}) == (len(words), len(hit), ids)
+    assert contamination.benchmark_spans(texts(spark, []), table).count() == 0
+    clean = contamination.benchmark_spans(texts(spark, rows), table.limit(0)).collect()
+    assert len(clean) == len(rows) and not any(r["n_hit"] or r["spans"] for r in clean)
+
+
+def test_windows_of_a_passage_that_many_texts_share(spark):
+    rng = random.Random(14)
+    items = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3)]
+    # Overlapping halves of one item, and twelve words of another, which is one too few.
+    shared = items[0].split()
+    rows = [f"{prose(rng, 9)} {' '.join(shared[k:k + 20])}! {' '.join(items[1].split()[:12])} x" for k in range(0, 40, 2)] * 3
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.benchmark_spans(texts(spark, rows), table).collect()
+    assert len(found) == 60 and all(r["n_hit"] == 20 and {s["item_id"] for s in r["spans"]} == {"0"} for r in found)
+
+
+def test_contaminated_documents_leave_and_columns_stay(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = texts(spark, ["clean", item, None, item + " and" * 500])
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [
+        (0, "clean", "x", "y", "z"), (2, None, "x", "y", "z"), (3, item + " and" * 500, "x", "y", "z")]
 
 
 def test_neighbours_recall_and_ties(spark):
