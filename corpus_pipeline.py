@@ -31,8 +31,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
-    found = contamination.benchmark_spans(docs, queries.table(spark, sf_dir, "benchmark"))
-    return found.where(~contamination.is_contaminated()).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    found = contamination.benchmark_spans(rows, queries.table(spark, sf_dir, "benchmark"), text_col="row.text")
+    return found.where(~contamination.is_contaminated()).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
