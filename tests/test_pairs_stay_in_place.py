@@ -1,4 +1,4 @@
-"""Days with many readings near many cities: their pairs are reduced where they are made."""
+"""Days with many readings or fires near many cities: their pairs are reduced where they are made."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from emberline import schemas
+from emberline.operators.daily import daily_fire_totals
 from emberline.plans import ingest
 
 AS_OF = dt.date(2026, 7, 1)
@@ -27,8 +28,17 @@ def _readings(spark, path, locations):
     return ingest.aqi_backfill(lines, locations, AS_OF), {("A", "Mill", "O3", 90.0, "1"), ("B", "Mill", "O3", 90.0, "1")}
 
 
+def _fires(spark, path, locations):
+    fire = lambda i, acres: {"attributes": {"IRWINID": i, "INCIDENT": i, "GIS_ACRES": acres, "DATE_CUR": "20260601", "FIRE_YEAR_INT": 2026},
+                             "extent": {"xmin": -110.0, "ymin": 40.0, "xmax": -109.9, "ymax": 40.1}}
+    pages = _stored(spark, path, "fire_history_pages", [(1, dt.datetime(2026, 7, 1), False, [fire("x", 2.0), fire("y", 3.0)])])
+    matched = ingest.matched_fire_features(pages, locations, AS_OF)
+    return daily_fire_totals(matched, "irwin_id", "gis_acres", "incident", "agency", "source"), {("A", 2, 5.0, "x"), ("B", 2, 5.0, "x")}
+
+
 @pytest.mark.parametrize("made, columns", [
-    (_readings, ("city", "site_name", "parameter", "aqi", "aqsid"))])
+    (_readings, ("city", "site_name", "parameter", "aqi", "aqsid")),
+    (_fires, ("city", "incident_count", "total_acres", "most_common_incident"))])
 def test_pairs_are_reduced_before_any_exchange(spark, tmp_path, capsys, made, columns):
     locations = _stored(spark, tmp_path, "locations", [("A", 40.0, -110.0), ("B", 40.2, -110.1), ("C", 10.0, 10.0)])
     result, expected = made(spark, tmp_path, locations)
