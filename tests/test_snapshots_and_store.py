@@ -178,3 +178,10 @@ def test_site_register_history(spark, tmp_path):
         (1, 1, T(2024, 1, 5)), (4, 5, None), (2, 1, None), (3, 1, T(2024, 1, 11)), (10, 1, None), (7, 2, None)}
     ids = {r["row_id"]: r["scd_id"] for r in got}
     assert len(got) == 6 and ids[3] == ids[10] and len(set(ids.values())) == 5
+
+
+def test_a_single_part_is_written_from_where_its_rows_lie(spark, tmp_path):
+    tables = TableSet(TableStore(spark, str(tmp_path)), "snapshot.written_in_place")
+    change = tables.stage("t", spark.range(30).repartition(3), F.lit("open"), gather=False)
+    assert len(tables.staged(change).inputFiles()) == 3
+    assert tables.staged(change).count() == 30
