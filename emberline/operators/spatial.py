@@ -94,6 +94,43 @@ def radius_match(points: DataFrame, locations: DataFrame, km: float = AQI_RADIUS
 # --------------------------------------------------------------------- box
 
 
+#: Level of extents up to ``2**-3`` degrees across; the next level is 0.
+SMALL_EXTENT = -3
+
+
+def _box_grid(degrees: float) -> tuple[Column, Column]:
+    """How far extents of ``_level`` reach, and the edge of that level's cells."""
+    # Slightly wider than an extent of the level, so rounding never loses a match.
+    reach = F.pow(F.lit(2.0), F.col("_level")) * 1.000001
+    return reach, (reach + 2 * degrees) / F.when(F.col("_level") == SMALL_EXTENT, F.lit(4.0)).otherwise(F.lit(1.0))
+
+
+def city_box_cells(locations: DataFrame, degrees: float) -> DataFrame:
+    """Each city once for every cell, of any level, that may hold an extent touching its box."""
+    levels = math.ceil(math.log2(360 + 2 * degrees)) + 1
+    reach, size = _box_grid(degrees)
+    return (locations.select("city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
+            .withColumn("_level", F.explode(F.array(*map(F.lit, (SMALL_EXTENT, *range(levels + 1))))))
+            .withColumn("_cy", F.explode(_cell_range(
+                F.col("_clat") - degrees - reach, F.col("_clat") + degrees, size)))
+            .withColumn("_cx", F.explode(_cell_range(
+                F.col("_clon") - degrees - reach, F.col("_clon") + degrees, size))))
+
+
+def extent_cells(features: DataFrame, degrees: float) -> DataFrame:
+    """Features that have an extent, with the level and cell that it belongs to."""
+    _, size = _box_grid(degrees)
+    left, right = (clip(F.col(c), -180.0 - degrees, 180.0 + degrees) for c in ("xmin", "xmax"))
+    low, high = (clip(F.col(c), -90.0 - degrees, 90.0 + degrees) for c in ("ymin", "ymax"))
+    across = F.greatest(right - left, high - low)
+    level = F.when(across <= 2.0 ** SMALL_EXTENT, F.lit(SMALL_EXTENT)).otherwise(
+        F.ceil(F.log2(F.greatest(across, F.lit(1.0)))).cast("int"))
+    return (features.where(F.col("xmin").isNotNull() & F.col("ymin").isNotNull()
+                           & F.col("xmax").isNotNull() & F.col("ymax").isNotNull())
+            .withColumn("_level", level)
+            .withColumns({"_cy": _cell(low, size), "_cx": _cell(left, size)}))
+
+
 def box_match(features: DataFrame, locations: DataFrame,
               degrees: float = FIRE_BOX_DEGREES) -> DataFrame:
     """Pair each feature extent with every city whose ``±degrees`` box it touches.
@@ -104,30 +141,14 @@ def box_match(features: DataFrame, locations: DataFrame,
     An extent is keyed by the cell of its lower-left corner, on the grid of the
     first level that it fits: at level ``n`` extents are up to ``2**n`` degrees
     across. Each city covers, at every level, the cells of its box widened that
-    far down and to the left. What of an extent lies beyond all cities' boxes
-    doesn't count for its level.
+    far down and to the left. Most extents are small, so their level has finer
+    cells: few cities that share a cell with a fire are then out of its reach. What
+    of an extent lies beyond all cities' boxes doesn't count for its level.
     """
-    levels = math.ceil(math.log2(360 + 2 * degrees)) + 1
-    locs = locations.select("city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
     touches = ((F.col("ymin") <= F.col("_clat") + degrees)
                & (F.col("ymax") >= F.col("_clat") - degrees)
                & (F.col("xmin") <= F.col("_clon") + degrees)
                & (F.col("xmax") >= F.col("_clon") - degrees))
-    # Slightly wider than an extent of the level, so rounding never loses a match.
-    reach = F.pow(F.lit(2.0), F.col("_level")) * 1.000001
-    size = reach + 2 * degrees
-    city_cells = (locs.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-                  .withColumn("_cy", F.explode(_cell_range(
-                      F.col("_clat") - degrees - reach, F.col("_clat") + degrees, size)))
-                  .withColumn("_cx", F.explode(_cell_range(
-                      F.col("_clon") - degrees - reach, F.col("_clon") + degrees, size))))
-
-    left, right = (clip(F.col(c), -180.0 - degrees, 180.0 + degrees) for c in ("xmin", "xmax"))
-    low, high = (clip(F.col(c), -90.0 - degrees, 90.0 + degrees) for c in ("ymin", "ymax"))
-    across = F.greatest(right - left, high - low, F.lit(1.0))
-    keyed = (features.where(F.col("xmin").isNotNull() & F.col("ymin").isNotNull()
-                            & F.col("xmax").isNotNull() & F.col("ymax").isNotNull())
-             .withColumn("_level", F.ceil(F.log2(across)).cast("int"))
-             .withColumns({"_cy": _cell(low, size), "_cx": _cell(left, size)}))
-    matched = keyed.join(city_cells, ["_level", "_cy", "_cx"], "inner").where(touches)
+    matched = extent_cells(features, degrees).join(
+        city_box_cells(locations, degrees), ["_level", "_cy", "_cx"], "inner").where(touches)
     return matched.drop("_level", "_cy", "_cx", "_clat", "_clon")

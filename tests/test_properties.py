@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emberline import schemas
 from emberline.operators.daily import fill_calendar
 from emberline.functions.features import haversine_km
-from emberline.operators.spatial import box_match, radius_match
+from emberline.operators.spatial import box_match, city_box_cells, extent_cells, radius_match
 from emberline.plans import forecast as fc
 from emberline.plans import models
 
@@ -158,3 +158,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == local
+
+
+def test_small_fires_meet_few_cities_out_of_reach(spark):
+    """Cities and fires all over 10 by 10 degrees: most that share a cell also match."""
+    at = lambda i, n: (30.0 + 10.0 * (i // n) / n, -110.0 + 10.0 * (i % n) / n)
+    cities = spark.createDataFrame([(str(i), *at(i, 20)) for i in range(400)], "city string, lat double, lon double")
+    fires = spark.createDataFrame([(i, x, y, x + 0.02, y + 0.02) for i in range(225) for y, x in [at(i, 15)]],
+                                  "id int, xmin double, ymin double, xmax double, ymax double")
+    compared = extent_cells(fires, 1.0).join(city_box_cells(cities, 1.0), ["_level", "_cy", "_cx"]).count()
+    assert compared < 2 * box_match(fires, cities, 1.0).count()
