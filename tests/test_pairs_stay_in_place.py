@@ -49,3 +49,14 @@ def test_pairs_are_reduced_before_any_exchange(spark, tmp_path, capsys, made, co
     pairs = next(i for i, line in enumerate(plan) if "Join" in line and "_cy" in line)
     after = [line for line in reversed(plan[:pairs]) if "Exchange" in line or "Aggregate" in line]
     assert all("HashAggregate" in line for line in after[:2]), after[:2]
+
+
+def test_more_cities_mean_fewer_days_to_a_task(spark, tmp_path):
+    locations = _stored(spark, tmp_path, "locations", [(f"City {i}", 40.0, -110.0) for i in range(3000)])
+    pages = spark.createDataFrame([], schemas.TABLES["fire_history_pages"])
+    matched = ingest.matched_fire_features(pages, locations, AS_OF, days=400)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert matched.select("*").rdd.getNumPartitions() >= 400
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
