@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.operators.store import TableStore
-from emberline.plans import nightly
+from emberline.plans import models, nightly
 
 D = dt.date
 
@@ -77,3 +77,11 @@ def test_failed_check_skips_snapshots(spark):
     assert not ok
     assert steps[("unique", "historical_transform(city, date)")]["rows"] == 1
     assert steps[("snapshot", "all")]["passed"] is False
+
+
+def test_columns_that_break_ties_are_shuffled_once(spark, capsys):
+    weather, aqi, fire = _inputs(spark, [D(2024, 1, 1), D(2024, 1, 2)])[:3]
+    capsys.readouterr()
+    models.historical_analytics(models.historical_transform(weather, aqi, fire)).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Window [" in line and "_c_aqi_parameter" in line]
+    assert sorts and not any("apparent_temp_min" in line for line in sorts)
