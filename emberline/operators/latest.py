@@ -4,32 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-
-def _default(dtype: T.DataType) -> Column:
-    """A non-NULL stand-in value of the type, used only inside sort keys."""
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, T.DateType):
-        return F.lit("0001-01-01").cast("date")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit("0001-01-01 00:00:00").cast(dtype)
-    return F.lit(0).cast(dtype)
-
-
-def null_smallest_key(df: DataFrame, cols: Sequence[str]) -> list[Column]:
-    """Sort key parts ordering each column with NULL below every value, holding no NULL."""
-    parts = []
-    for c in cols:
-        default = _default(df.schema[c].dataType)
-        parts += [F.col(c).isNotNull(), F.coalesce(F.col(c), default)]
-    return parts
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -39,9 +15,7 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     remaining columns in table order (NULL lowest) is kept, so the choice is
     deterministic.
     """
-    others = [c for c in df.columns if c not in keys]
-    rest = [c for c in others if c != order]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.struct(*null_smallest_key(df, [order] + rest)))
-        .alias("_row"))
+    others = [order, *[c for c in df.columns if c not in keys and c != order]]
+    # NULL is the smallest value of a struct's field, so the row is its own sort key and shuffled once.
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row"))
     return picked.select(*keys, "_row.*").select(*df.columns)
