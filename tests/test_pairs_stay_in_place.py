@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 
 from emberline import schemas
+from emberline.operators import daily
 from emberline.operators.daily import daily_fire_totals
+from emberline.operators.latest import latest_version
+from emberline.operators.spatial import radius_match
 from emberline.plans import ingest
 
 AS_OF = dt.date(2026, 7, 1)
@@ -51,6 +54,31 @@ def test_pairs_are_reduced_before_any_exchange(spark, tmp_path, capsys, made, co
     assert all("HashAggregate" in line for line in after[:2]), after[:2]
 
 
+def test_readings_that_no_city_can_need_are_left_out_early(spark, tmp_path, monkeypatch):
+    locations = _stored(spark, tmp_path, "locations", [("A", 40.0, -110.0), ("B", 40.2, -110.1)])
+    day = dt.date(2026, 6, 1)
+    at_one_spot = [("1", None, "O3", 90.0), ("1", None, "CO", 80.0), ("1", "Mill", "CO", 70.0), ("1", "Mill", "CO", 60.0)]
+    readings = spark.createDataFrame([(day, *r, 40.1, -110.0) for r in at_one_spot],
+                                     "date date, aqsid string, site_name string, parameter string, aqi double, latitude double, longitude double")
+    met = []
+    monkeypatch.setattr(daily, "radius_match", lambda points, *a, **k: met.append(points.count()) or radius_match(points, *a, **k))
+    peaks = daily.city_peak_readings(readings, locations, 60.0)
+    assert {tuple(r) for r in peaks.select("city", "site_name", "parameter", "aqi").collect()} == {
+        ("A", "Mill", "O3", 90.0), ("B", "Mill", "O3", 90.0)}
+    assert met == [2]
+
+
+def test_newest_rows_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([("A", 1, None, 5.0), ("A", 1, "x", None), ("A", 0, "z", 9.0), (None, None, None, 1.0)],
+                                 "city string, run int, text string, measure double")
+    newest = latest_version(rows, ["city"], "run")
+    assert {tuple(r) for r in newest.collect()} == {("A", 1, "x", None), (None, None, None, 1.0)}
+    capsys.readouterr()
+    newest.explain()
+    partial = next(line for line in capsys.readouterr().out.splitlines() if "partial_" in line)
+    assert partial.count("measure#") == 1
+
+
 def test_more_cities_mean_fewer_days_to_a_task(spark, tmp_path):
     locations = _stored(spark, tmp_path, "locations", [(f"City {i}", 40.0, -110.0) for i in range(3000)])
     pages = spark.createDataFrame([], schemas.TABLES["fire_history_pages"])
