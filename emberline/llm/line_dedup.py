@@ -44,9 +44,9 @@ def corpus_places(docs: DataFrame, id_col: str, row_col: str) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Number ``at`` and hashed lower-cased words of each line of ``place`` and ``text`` that isn't blank."""
+    """Number ``at`` and lower-cased ``line``, each line of ``place`` and ``text`` that isn't blank."""
     lines = texts.select("place", F.posexplode(F.split(F.lower("text"), "\n")).alias("no", "line"))
-    return lines.where(F.trim("line") != "").select(_at("place", "no").alias("at"), _word_hashes(F.col("line")).alias("words"))
+    return lines.where(F.trim("line") != "").select(_at("place", "no").alias("at"), "line")
 
 
 def _at(place: str, no: str) -> Column:
@@ -71,17 +71,27 @@ def _word_hashes(line: Column) -> Column:
 
 def _shingles(words: str) -> Column:
     """Hashes of each run of five words. ``words`` is a column, so runs don't hash the words again."""
-    runs = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE)]))
-    return F.slice(runs, 1, F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
+    return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE)]))
+
+
+def _each_shingle(lines: DataFrame) -> DataFrame:
+    """The hashes of :func:`_shingles` over all ``lines``, one a row.
+
+    Without functions on array elements Spark compiles all of it, which takes far less time.
+    """
+    words = lines.select(F.split("line", " ").alias("words"))
+    runs = words.select("words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE, F.lit(0)))).alias("i"))
+    word = lambda k: F.get("words", F.col("i") + k)
+    return runs.select(F.xxhash64(*[F.when(word(k).isNotNull(), F.xxhash64(word(k))) for k in range(SHINGLE)]).alias("token"))
 
 
 def rarity_levels(lines: DataFrame) -> Column:
-    """For each group of tokens the binary order of magnitude of its count over all lines."""
-    counts = (lines.select(F.explode(_shingles("words")).alias("token"))
-              .groupBy(F.col("token").bitwiseAND(RARITY_GROUPS - 1).alias("g")).count().collect())
+    """For each group of tokens the binary order of magnitude of its count over all lines, in a token's top bits."""
+    counts = (_each_shingle(lines).groupBy(F.col("token").bitwiseAND(RARITY_GROUPS - 1).alias("g")).count().collect())
     levels = [0] * RARITY_GROUPS
     for group, count in counts:
-        levels[group] = count.bit_length()
+        levels[group] = count.bit_length() << 57
     return F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<bigint>")
 
 
@@ -90,10 +100,11 @@ def token_sets(lines: DataFrame, levels: Column) -> DataFrame:
 
     def ranked(token: Column) -> Column:
         level = F.get(levels, token.bitwiseAND(RARITY_GROUPS - 1).cast("int"))
-        return F.shiftleft(level, 57).bitwiseOR(F.shiftrightunsigned(token, 7))
+        return level.bitwiseOR(F.shiftrightunsigned(token, 7))
 
+    words = lines.withColumn("words", _word_hashes(F.col("line"))).drop("line")
     tokens = F.sort_array(F.array_distinct(F.transform(_shingles("words"), ranked)))
-    return lines.withColumn("tokens", tokens).drop("words")
+    return words.withColumn("tokens", tokens).drop("words")
 
 
 def _enough(common: Column, a: Column, b: Column) -> Column:
@@ -163,7 +174,7 @@ def kept_by_row(docs: DataFrame, row_col: str, id_col: str = "doc_id", text_col:
               .select("place", F.explode(F.transform("wanted", lambda no: F.struct(
                   no.alias("no"), F.get("lines", no).alias("line")))).alias("line"))
               .select("place", "line.no", "line.line")
-              .select(_at("place", "no").alias("at"), _word_hashes(F.col("line")).alias("words")))
+              .select(_at("place", "no").alias("at"), "line"))
     sets = stored(token_sets(wanted, levels))
     led = meeting.where(_may_match("lead", "line")).select(F.col("lead_at").alias("earlier"), F.col("line_at").alias("later"))
     gone = stored(_matches(led, sets))
